@@ -12,10 +12,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomscope.plans import reports, views
-from roomscope.session import work_dir
+from roomscope.plans import feed, reports, storage, views
+from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
+from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
+from roomscope.sources.store import current_path, publish
 
 
 def store_root(spark: SparkSession, tables_dir: str) -> str:
@@ -179,3 +182,88 @@ def property_type_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.listing_preview(_records(spark, tables_dir))
+
+
+# --- listing feed -------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.listing_feed(spark, tables_dir)
+
+
+def parse_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the feed, store valid and quarantined messages as two tables, return both."""
+    parsed = feed.parse_feed(_feed(spark, tables_dir))
+    root = store_root(spark, tables_dir)
+    valid_path = publish(parsed.where("status = 'valid'").drop("payload"), f"{root}/feed_valid")
+    quarantine_path = publish(
+        parsed.where("status = 'quarantined'").select("feed_id", "received_at", "source", "payload", "reason"),
+        f"{root}/feed_quarantine",
+    )
+    valid = spark.read.parquet(valid_path).select(*feed.PARSED_COLUMNS)
+    quarantined = spark.read.parquet(quarantine_path).select(
+        "feed_id", "received_at", F.lit("quarantined").alias("status"), "reason",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("id", "string"), ("op", "string"), ("updated_at", "timestamp"), ("price", "double"),
+           ("bedrooms", "long")]],
+    )
+    return valid.unionByName(quarantined)
+
+
+def feed_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_quality_by_source(_feed(spark, tables_dir))
+
+
+def merge_feed_into_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the valid feed messages to the records and store the merged table as a new version."""
+    merged = feed.merge_feed_into_records(_records(spark, tables_dir), _feed(spark, tables_dir))
+    path = publish(merged, f"{store_root(spark, tables_dir)}/merged_records")
+    return spark.read.parquet(path)
+
+
+def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.late_revisions(feed.valid_messages(feed.parse_feed(_feed(spark, tables_dir))))
+
+
+# --- stored reports and JSON round trips --------------------------------------------
+
+
+def refresh_listing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.refresh_listing_reports(_listings(spark, tables_dir), store_root(spark, tables_dir))
+
+
+def refresh_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fails before writing anything when the records table is missing."""
+    records = _records(spark, tables_dir)
+    return storage.refresh_top_cities(records, store_root(spark, tables_dir))
+
+
+def store_and_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listings = _listings(spark, tables_dir)
+    return storage.store_and_read_report(
+        reports.city_prices(listings), reports.property_review_scores(listings),
+        run_folder(spark, "reports"), "query_3",
+    )
+
+
+def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks stored reports against a fresh computation; stores them first if none are stored."""
+    root = store_root(spark, tables_dir)
+    if current_path(spark, f"{root}/price_review_counts") is None:
+        refresh_listing_reports(spark, tables_dir)
+    return storage.report_totals_check(_listings(spark, tables_dir), root)
+
+
+def export_listing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = write_listing_json(_records(spark, tables_dir), f"{store_root(spark, tables_dir)}/listing_export")
+    return read_listing_json(spark, path)
+
+
+def export_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = write_listing_sample(_records(spark, tables_dir), f"{store_root(spark, tables_dir)}/listing_sample",
+                                [F.col("id").asc()], n=50)
+    return read_listing_json(spark, path)
+
+
+def read_listing_json_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.read_listing_json_layouts(_records(spark, tables_dir), run_folder(spark, "json_layouts"))

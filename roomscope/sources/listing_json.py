@@ -18,7 +18,7 @@ def is_multiline_json(spark: SparkSession, path: str) -> bool:
     line (splittable); an indented array must be parsed whole per file.
     """
     first = (
-        spark.read.text(path)
+        spark.read.option("recursiveFileLookup", "true").text(path)
         .where(F.length(F.trim("value")) > 0)
         .limit(1)
         .collect()
@@ -35,7 +35,7 @@ def read_listing_json(spark: SparkSession, path: str, multiline: bool | None = N
     A missing path raises ``AnalysisException`` (PATH_NOT_FOUND) before any
     work.  ``multiline=None`` looks at the first line to choose the layout.
     """
-    reader = spark.read.schema(NESTED_SCHEMA)
+    reader = spark.read.schema(NESTED_SCHEMA).option("recursiveFileLookup", "true")
     reader.json(path)  # fails fast on a missing path, before the layout probe
     if multiline is None:
         multiline = is_multiline_json(spark, path)

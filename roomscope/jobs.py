@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import feed, reports, storage, views
+from roomscope.plans import feed, generate, reports, storage, views
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
@@ -267,3 +267,41 @@ def export_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_listing_json_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_listing_json_layouts(_records(spark, tables_dir), run_folder(spark, "json_layouts"))
+
+
+# --- synthetic listings -------------------------------------------------------------
+
+GENERATOR_SEED = 42
+
+
+def _bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.price_bands(spark, tables_dir)
+
+
+def generate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many synthetic listings as the records table holds, drawn from the price bands."""
+    n = _records(spark, tables_dir).count()
+    return generate.generate_listings(spark, _bands(spark, tables_dir), n, GENERATOR_SEED)
+
+
+def generate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return generate.generate_prices(_records(spark, tables_dir), _bands(spark, tables_dir), GENERATOR_SEED)
+
+
+def generate_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return generate.generate_amenities(_records(spark, tables_dir), GENERATOR_SEED)
+
+
+def generate_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = store_root(spark, tables_dir)
+    return generate.generate_listing_files(
+        spark, _bands(spark, tables_dir), f"{root}/generated_listings", f"{root}/generated_sample",
+        GENERATOR_SEED,
+    )
+
+
+def listing_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of records failing each domain rule; the failing rows are stored for review."""
+    failures = generate.domain_failures(_records(spark, tables_dir), _bands(spark, tables_dir))
+    publish(generate.failing_rows(failures), f"{store_root(spark, tables_dir)}/domain_failures")
+    return generate.listing_domain_check(failures)

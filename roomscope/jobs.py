@@ -19,6 +19,7 @@ from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
 from roomscope.sources.store import current_path, publish
+from roomscope.streaming import feed_stream
 
 
 def store_root(spark: SparkSession, tables_dir: str) -> str:
@@ -305,3 +306,58 @@ def listing_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     failures = generate.domain_failures(_records(spark, tables_dir), _bands(spark, tables_dir))
     publish(generate.failing_rows(failures), f"{store_root(spark, tables_dir)}/domain_failures")
     return generate.listing_domain_check(failures)
+
+
+# --- the feed as a stream -------------------------------------------------------------
+# Each job streams the feed files of ``tables_dir`` to the end (availableNow) from a
+# fresh checkpoint, then returns the final result read back from its sinks.
+
+
+def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
+    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/ingest", f"{run}/checkpoints/ingest"))
+    return f"{run}/ingest"
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_ingest_feed")
+    return feed_stream.read_ingested(spark, _ingest(spark, tables_dir, run))
+
+
+def _run_record_upserts(spark: SparkSession, tables_dir: str) -> str:
+    run = run_folder(spark, "stream_upsert_records")
+    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    query = feed_stream.start_record_upserts(raw, _records(spark, tables_dir), f"{run}/records",
+                                             f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/records"
+
+
+def stream_upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.current_records(spark, _run_record_upserts(spark, tables_dir))
+
+
+def stream_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.stored_top_cities(spark, _run_record_upserts(spark, tables_dir))
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_hourly_arrivals")
+    valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
+    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    feed_stream.wait_all(feed_stream.start_hourly_arrivals(raw, valid, f"{run}/hourly", f"{run}/checkpoints"))
+    return feed_stream.read_hourly_arrivals(spark, f"{run}/hourly").orderBy("window_start", "source")
+
+
+def stream_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_daily_prices")
+    valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
+    feed_stream.start_daily_prices(valid, f"{run}/daily", f"{run}/checkpoints/daily").awaitTermination()
+    return feed_stream.read_result(spark, f"{run}/daily").orderBy("day", F.col("property_type").asc_nulls_last())
+
+
+def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_late_revisions")
+    valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
+    feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/checkpoints/late").awaitTermination()
+    return spark.read.parquet(f"{run}/late").orderBy("feed_id")

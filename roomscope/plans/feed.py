@@ -68,7 +68,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def classify(messages: DataFrame) -> DataFrame:
     """Validate each message; add status, reason and the parsed fields.
 
-    Output columns: feed_id, received_at, source, payload, status, reason,
+    Output columns: the input's columns, then status, reason,
     id, op, updated_at, price, bedrooms, and the record fields name, host,
     city, property_type, room_type, amenities (parsed for every row; only
     meaningful for valid upserts).
@@ -114,7 +114,7 @@ def classify(messages: DataFrame) -> DataFrame:
         return F.when(valid, c)
 
     return parsed.select(
-        "feed_id", "received_at", "source", "payload",
+        *messages.columns,
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
         if_valid(F.col("_id")).alias("id"),
@@ -166,30 +166,46 @@ def valid_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "valid")
 
 
-def apply_messages(records: DataFrame, messages: DataFrame) -> DataFrame:
-    """Apply valid upserts and deletes to nested records by id; the latest revision wins.
+REVISION_COLUMNS = NESTED_COLUMNS + ["op", "updated_at", "feed_id"]
 
-    The base rows enter as revisions older than every message, and one
-    ``latest_per_key`` over base and messages picks each id's winner by
-    (updated_at, feed_id): a single shuffle by id, with a partial top-1 on
-    each map task.  Winning deletes remove the id.  Because the winner is a
-    maximum, applying the same messages again, or in any grouping or order,
-    gives the same table.
-    """
-    base = records.dropDuplicates(["id"]).select(
+
+def base_revisions(records: DataFrame) -> DataFrame:
+    """Records as revisions older than any message: one per id, op upsert, no time or feed id."""
+    return records.dropDuplicates(["id"]).select(
         *NESTED_COLUMNS,
         F.lit("upsert").alias("op"),
         F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(None).cast("long").alias("feed_id"),
     )
-    revisions = messages.select(*NESTED_COLUMNS, "op", "updated_at", "feed_id")
-    latest = latest_per_key(
-        base.unionByName(revisions), ["id"],
+
+
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each id's winning revision, deletes included: greatest (updated_at, feed_id), NULL oldest.
+
+    One ``latest_per_key``: a single shuffle by id with a partial top-1 on
+    each map task.  The winner is a maximum, so repeated or reordered
+    revisions give the same result.
+    """
+    return latest_per_key(
+        revisions.select(*REVISION_COLUMNS), ["id"],
         [F.col("updated_at").desc_nulls_last(), F.col("feed_id").desc_nulls_last()],
     )
+
+
+def surviving_records(latest: DataFrame) -> DataFrame:
+    """Records whose winning revision is an upsert (winning deletes remove the id)."""
     return latest.where(F.col("op") == "upsert").select(*NESTED_COLUMNS)
 
 
+def apply_messages(records: DataFrame, messages: DataFrame) -> DataFrame:
+    """Apply valid upserts and deletes to nested records by id; the latest revision wins.
+
+    The base rows enter as revisions older than every message.  Applying the
+    same messages again, or in any grouping or order, gives the same table.
+    """
+    return surviving_records(latest_revisions(base_revisions(records).unionByName(messages.select(*REVISION_COLUMNS))))
+
+
 def merge_feed_into_records(records: DataFrame, feed: DataFrame) -> DataFrame:
     """Nested records after applying every valid message of the raw feed."""
     return apply_messages(records, valid_messages(parse_feed(feed)))
@@ -214,7 +230,7 @@ def late_revisions(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same rules in DuckDB SQL, over listing_feed and listing_records.
 
-_PARSED_CTE = r"""
+PARSED_CTE = r"""
 firsts AS (
   SELECT * FROM listing_feed
   QUALIFY row_number() OVER (PARTITION BY payload ORDER BY feed_id) = 1
@@ -256,12 +272,12 @@ firsts AS (
   FROM r
 )"""
 
-PARSE_LISTING_FEED_SQL = "WITH" + _PARSED_CTE + """
+PARSE_LISTING_FEED_SQL = "WITH" + PARSED_CTE + """
 SELECT feed_id, received_at, status, reason, id, op, updated_at, price, bedrooms
 FROM parsed ORDER BY feed_id
 """
 
-FEED_QUALITY_BY_SOURCE_SQL = "WITH" + _PARSED_CTE + """,
+FEED_QUALITY_BY_SOURCE_SQL = "WITH" + PARSED_CTE + """,
 kept AS (
   SELECT source, coalesce(reason, 'valid') AS outcome, count(*) AS messages FROM parsed GROUP BY ALL
 ), redelivered AS (
@@ -275,7 +291,7 @@ SELECT * FROM redelivered WHERE messages > 0
 ORDER BY source, outcome
 """
 
-STREAM_LATE_REVISIONS_SQL = "WITH" + _PARSED_CTE + """,
+STREAM_LATE_REVISIONS_SQL = "WITH" + PARSED_CTE + """,
 v AS (SELECT * FROM parsed WHERE status = 'valid'),
 w AS (
   SELECT feed_id, id, updated_at,
@@ -286,7 +302,7 @@ w AS (
 SELECT * FROM w WHERE newer_updated_at > updated_at ORDER BY feed_id
 """
 
-MERGE_FEED_INTO_RECORDS_SQL = "WITH" + _PARSED_CTE + """,
+MERGE_FEED_INTO_RECORDS_SQL = "WITH" + PARSED_CTE + """,
 msgs AS (
   SELECT id,
          json_extract_string(j, '$.name') AS name,

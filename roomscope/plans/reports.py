@@ -386,7 +386,7 @@ def top_cities_by_property_type(records: DataFrame, k: int = 5) -> DataFrame:
     return _top_cities(groups, k, ["name"])
 
 
-def _top_cities_sql(source: str, name_expr: str, country: bool = False) -> str:
+def top_cities_sql(source: str, name_expr: str, country: bool = False) -> str:
     select_cols = f"{name_expr} AS name" + (", city.country AS country" if country else "")
     fields = "'name': name" + (", 'country': country" if country else "") + ", 'avg_price': avg_price"
     sort = "rk, name IS NULL, name" + (", country IS NULL, country" if country else "")
@@ -407,7 +407,7 @@ ORDER BY property_type NULLS LAST
 """
 
 
-TOP_CITIES_BY_PROPERTY_TYPE_SQL = _top_cities_sql("listing_records", "city.name")
+TOP_CITIES_BY_PROPERTY_TYPE_SQL = top_cities_sql("listing_records", "city.name")
 
 
 def top_cities_by_country(records: DataFrame, k: int = 5) -> DataFrame:
@@ -418,7 +418,7 @@ def top_cities_by_country(records: DataFrame, k: int = 5) -> DataFrame:
     return _top_cities(groups, k, ["name", "country"])
 
 
-TOP_CITIES_BY_COUNTRY_SQL = _top_cities_sql("listing_records", "city.name", country=True)
+TOP_CITIES_BY_COUNTRY_SQL = top_cities_sql("listing_records", "city.name", country=True)
 
 
 def flat_top_cities(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -429,7 +429,7 @@ def flat_top_cities(listings: DataFrame, k: int = 5) -> DataFrame:
     return _top_cities(groups, k, ["name"])
 
 
-FLAT_TOP_CITIES_SQL = _top_cities_sql("rental_listings", "city")
+FLAT_TOP_CITIES_SQL = top_cities_sql("rental_listings", "city")
 
 # ---------------------------------------------------------------------------
 # hosts and listing history

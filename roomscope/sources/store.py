@@ -9,7 +9,10 @@ version in place.  Old versions stay on disk until an operator prunes them.
 Layout under ``location``::
 
     versions/<version>/part-*     data of one store
-    commits/part-*.parquet        (version, committed_at, rows)
+    commits/part-*.parquet        (version, committed_at, rows, mark)
+
+``mark`` is an optional number a writer attaches to a version, such as the
+last stream batch folded into it.
 """
 
 from __future__ import annotations
@@ -28,30 +31,37 @@ def _new_version() -> str:
 
 
 def publish(df: DataFrame, location: str, fmt: str = "parquet",
-            options: dict[str, str] | None = None, rows: int | None = None) -> str:
+            options: dict[str, str] | None = None, rows: int | None = None,
+            mark: int | None = None) -> str:
     """Write ``df`` as a new version of the dataset at ``location``; return its path."""
     spark = df.sparkSession
     version = _new_version()
     path = f"{location.rstrip('/')}/versions/{version}"
     df.write.format(fmt).options(**(options or {})).save(path)
     commit = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc), rows)],
-        "version string, committed_at timestamp, rows long",
+        [(version, _dt.datetime.now(_dt.timezone.utc), rows, mark)],
+        "version string, committed_at timestamp, rows long, mark long",
     )
     commit.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/commits")
     return path
 
 
-def current_path(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest committed version, or None if nothing was stored."""
+def current_commit(spark: SparkSession, location: str) -> tuple[str, int | None] | None:
+    """(path, mark) of the newest committed version, or None if nothing was stored."""
     try:
         commits = spark.read.parquet(f"{location.rstrip('/')}/commits")
     except AnalysisException:
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
+    row = commits.agg(F.max(F.struct("version", "mark")).alias("c")).first()
+    if row is None or row["c"] is None:
         return None
-    return f"{location.rstrip('/')}/versions/{row['v']}"
+    return f"{location.rstrip('/')}/versions/{row['c']['version']}", row["c"]["mark"]
+
+
+def current_path(spark: SparkSession, location: str) -> str | None:
+    """Path of the newest committed version, or None if nothing was stored."""
+    commit = current_commit(spark, location)
+    return None if commit is None else commit[0]
 
 
 def read_published(spark: SparkSession, location: str, fmt: str = "parquet",

@@ -1,0 +1,74 @@
+"""Stateful streaming operators that Spark's built-in ones cannot express.
+
+Both keep one small state value per key in the state store and are
+Arrow-batched (``applyInPandasWithState``): every row of a key within a
+micro-batch reaches the same call, so "first" and "greatest so far" are
+decided over the whole batch, in feed order, not in arrival order inside a
+task.  Streaming ``dropDuplicates`` keeps whichever copy a task meets first,
+which is why redeliveries use ``flag_first`` instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _schema_with(df: DataFrame, extra: str) -> str:
+    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [extra])
+
+
+def flag_first(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: true on the row with the smallest ``order`` the first time a key is seen.
+
+    Every row is kept.  Later rows of a key, in the same or a later
+    micro-batch, get false.  The input must arrive in ``order`` across
+    micro-batches (a feed read in feed_id order does).
+    """
+
+    def mark(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        rows = rows.sort_values(order, kind="stable")
+        marks = [False] * len(rows)
+        if not state.exists:
+            marks[0] = True
+            state.update((True,))
+        rows[flag] = marks
+        yield rows
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        mark, _schema_with(df, f"`{flag}` boolean"), "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def newer_before(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among earlier rows (by ``order``) of the same key.
+
+    The state holds one value per key, the greatest seen so far, so a key's
+    history costs constant space however long the stream runs.
+    """
+
+    def running(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+        best = state.get[0] if state.exists else None
+        earlier = []
+        for v in rows[value]:
+            earlier.append(best)
+            if v is not None and not pd.isna(v) and (best is None or v > best):
+                best = v
+        rows[out] = pd.Series(earlier, dtype=rows[value].dtype)
+        if best is not None:
+            state.update((best,))
+        yield rows
+
+    value_type = df.schema[value].dataType.simpleString()
+    return df.groupBy(key).applyInPandasWithState(
+        running, _schema_with(df, f"`{out}` {value_type}"), f"best {value_type}", "append",
+        GroupStateTimeout.NoTimeout,
+    )

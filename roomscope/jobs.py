@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import feed, generate, reports, storage, views
+from roomscope.plans import approx, feed, generate, markets, reports, storage, views
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
@@ -361,3 +361,26 @@ def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
     feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/checkpoints/late").awaitTermination()
     return spark.read.parquet(f"{run}/late").orderBy("feed_id")
+
+
+# --- approximate reports and markets -----------------------------------------------
+
+
+def approx_distinct_hosts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_hosts_by_city(_listings(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(_listings(spark, tables_dir))
+
+
+def approx_top_amenity_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_amenity_strings(_listings(spark, tables_dir))
+
+
+def sampled_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_city_prices(_listings(spark, tables_dir))
+
+
+def host_market_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.host_market_components(_listings(spark, tables_dir))

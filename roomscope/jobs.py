@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import approx, feed, generate, markets, reports, storage, views
+from roomscope.plans import approx, feed, generate, markets, models, reports, storage, views
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
@@ -384,3 +384,22 @@ def sampled_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_market_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.host_market_components(_listings(spark, tables_dir))
+
+
+# --- learned models -----------------------------------------------------------------
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_model(_listings(spark, tables_dir))
+
+
+def review_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.review_score_model(_listings(spark, tables_dir))
+
+
+def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.location_clusters(_listings(spark, tables_dir))
+
+
+def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_anomaly_scores(_listings(spark, tables_dir))

@@ -68,25 +68,31 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def classify(messages: DataFrame) -> DataFrame:
     """Validate each message; add status, reason and the parsed fields.
 
-    Output columns: the input's columns, then status, reason,
-    id, op, updated_at, price, bedrooms, and the record fields name, host,
-    city, property_type, room_type, amenities (parsed for every row; only
+    Output columns: the input's columns, then status, reason, id, op,
+    updated_at, price, bedrooms, and the record fields name, host, city,
+    property_type, room_type, amenities (parsed for every row; only
     meaningful for valid upserts).
+
+    The payload is parsed once per row by a generator over a one-element
+    array.  Generator output cannot be replaced by its defining expression,
+    so a filter on the status that the optimizer moves around (for instance
+    below a grouping on the payload) reads the parsed value instead of
+    parsing the text again for every field it mentions.
     """
-    v = F.try_parse_json("payload")
-    parsed = messages.select("*", v.alias("_v")).select(
-        "*",
-        F.schema_of_variant("_v").alias("_top"),
-        _tag(F.col("_v"), "id").alias("_id_t"),
-        _tag(F.col("_v"), "op").alias("_op_t"),
-        _tag(F.col("_v"), "updated_at").alias("_ts_t"),
-        _tag(F.col("_v"), "price").alias("_price_t"),
-        _tag(F.col("_v"), "bedrooms").alias("_beds_t"),
-        F.try_variant_get("_v", "$.id", "string").alias("_id"),
-        F.try_variant_get("_v", "$.op", "string").alias("_op"),
-        F.try_variant_get("_v", "$.updated_at", "string").alias("_ts"),
-        F.try_variant_get("_v", "$.price", "string").alias("_price_s"),
-        F.try_variant_get("_v", "$.bedrooms", "string").alias("_beds_s"),
+    with_v = messages.select(*messages.columns, F.explode(F.array(F.try_parse_json("payload"))).alias("_v"))
+    v = F.col("_v")
+    parsed = with_v.select(
+        *messages.columns, "_v",
+        _tag(v, "id").alias("_id_t"),
+        _tag(v, "op").alias("_op_t"),
+        _tag(v, "updated_at").alias("_ts_t"),
+        _tag(v, "price").alias("_price_t"),
+        _tag(v, "bedrooms").alias("_beds_t"),
+        F.try_variant_get(v, "$.id", "string").alias("_id"),
+        F.try_variant_get(v, "$.op", "string").alias("_op"),
+        F.try_variant_get(v, "$.updated_at", "string").alias("_ts"),
+        F.try_variant_get(v, "$.price", "string").alias("_price_s"),
+        F.try_variant_get(v, "$.bedrooms", "string").alias("_beds_s"),
     )
     price_t, beds_t = F.col("_price_t"), F.col("_beds_t")
     ts_value = F.col("_ts").try_cast("timestamp")
@@ -99,7 +105,7 @@ def classify(messages: DataFrame) -> DataFrame:
         | ((beds_t == "STRING") & F.col("_beds_s").rlike(PLAIN_DIGITS))
     )
     reason = (
-        F.when(F.col("_v").isNull() | ~F.coalesce(F.col("_top").startswith("OBJECT"), F.lit(False)), "malformed")
+        F.when(v.isNull() | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), "malformed")
         .when(~F.coalesce((F.col("_id_t") == "STRING") & (F.col("_id") != ""), F.lit(False)), "missing_id")
         .when(~F.coalesce((F.col("_op_t") == "STRING") & F.col("_op").isin("upsert", "delete"), F.lit(False)),
               "bad_op")
@@ -109,25 +115,21 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(~F.coalesce(beds_ok, F.lit(False)), "bad_bedrooms")
     )
     valid = reason.isNull()
-
-    def if_valid(c: Column) -> Column:
-        return F.when(valid, c)
-
     return parsed.select(
         *messages.columns,
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
-        if_valid(F.col("_id")).alias("id"),
-        if_valid(F.col("_op")).alias("op"),
-        if_valid(ts_value).alias("updated_at"),
-        if_valid(F.col("_price_s").try_cast("double")).alias("price"),
-        if_valid(F.col("_beds_s").try_cast("decimal(38,0)").cast("long")).alias("bedrooms"),
-        F.try_variant_get("_v", "$.name", "string").alias("name"),
-        F.try_variant_get("_v", "$.host", HOST_TYPE.simpleString()).alias("host"),
-        F.try_variant_get("_v", "$.city", CITY_TYPE.simpleString()).alias("city"),
-        F.try_variant_get("_v", "$.property_type", "string").alias("property_type"),
-        F.try_variant_get("_v", "$.room_type", "string").alias("room_type"),
-        F.try_variant_get("_v", "$.amenities", "array<string>").alias("amenities"),
+        F.when(valid, F.col("_id")).alias("id"),
+        F.when(valid, F.col("_op")).alias("op"),
+        F.when(valid, ts_value).alias("updated_at"),
+        F.when(valid, F.col("_price_s").try_cast("double")).alias("price"),
+        F.when(valid, F.col("_beds_s").try_cast("decimal(38,0)").cast("long")).alias("bedrooms"),
+        F.try_variant_get(v, "$.name", "string").alias("name"),
+        F.try_variant_get(v, "$.host", HOST_TYPE.simpleString()).alias("host"),
+        F.try_variant_get(v, "$.city", CITY_TYPE.simpleString()).alias("city"),
+        F.try_variant_get(v, "$.property_type", "string").alias("property_type"),
+        F.try_variant_get(v, "$.room_type", "string").alias("room_type"),
+        F.try_variant_get(v, "$.amenities", "array<string>").alias("amenities"),
     )
 
 
@@ -170,8 +172,13 @@ REVISION_COLUMNS = NESTED_COLUMNS + ["op", "updated_at", "feed_id"]
 
 
 def base_revisions(records: DataFrame) -> DataFrame:
-    """Records as revisions older than any message: one per id, op upsert, no time or feed id."""
-    return records.dropDuplicates(["id"]).select(
+    """Records as revisions older than any message: op upsert, no time or feed id.
+
+    Copies of a record (rows equal in id are equal) need no separate
+    de-duplication: the per-id pick of the latest revision keeps one of them,
+    which saves a full shuffle of the records.
+    """
+    return records.select(
         *NESTED_COLUMNS,
         F.lit("upsert").alias("op"),
         F.lit(None).cast("timestamp").alias("updated_at"),

@@ -10,6 +10,7 @@ in a store kept per input folder, so a rerun replaces what an earlier run stored
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,11 +197,13 @@ def parse_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the feed, store valid and quarantined messages as two tables, return both."""
     parsed = feed.parse_feed(_feed(spark, tables_dir))
     root = store_root(spark, tables_dir)
-    valid_path = publish(parsed.where("status = 'valid'").drop("payload"), f"{root}/feed_valid")
-    quarantine_path = publish(
-        parsed.where("status = 'quarantined'").select("feed_id", "received_at", "source", "payload", "reason"),
-        f"{root}/feed_quarantine",
-    )
+    outputs = [
+        (parsed.where("status = 'valid'").drop("payload"), f"{root}/feed_valid"),
+        (parsed.where("status = 'quarantined'").select("feed_id", "received_at", "source", "payload", "reason"),
+         f"{root}/feed_quarantine"),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        valid_path, quarantine_path = pool.map(lambda o: publish(*o), outputs)
     valid = spark.read.parquet(valid_path).select(*feed.PARSED_COLUMNS)
     quarantined = spark.read.parquet(quarantine_path).select(
         "feed_id", "received_at", F.lit("quarantined").alias("status"), "reason",

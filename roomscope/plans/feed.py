@@ -20,10 +20,11 @@ The first failing rule is the row's quarantine reason; rows passing all are vali
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.operators.latest import latest_per_key
+from roomscope.operators.running import DEFAULT_BUCKET_WIDTH, max_before
 from roomscope.schemas import CITY_TYPE, HOST_TYPE, NESTED_COLUMNS
 
 REASONS = ["malformed", "missing_id", "bad_op", "bad_time", "bad_price", "bad_bedrooms"]
@@ -218,20 +219,17 @@ def merge_feed_into_records(records: DataFrame, feed: DataFrame) -> DataFrame:
     return apply_messages(records, valid_messages(parse_feed(feed)))
 
 
-def late_revisions(valid: DataFrame) -> DataFrame:
+def late_revisions(valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Valid messages that arrived after a newer revision of the same listing.
 
     For each message, the greatest updated_at among the same id's messages
-    with a smaller feed_id (a running maximum over a per-id window ordered by
-    feed_id); the message is late when that is greater than its own.
+    with a smaller feed_id (``max_before``, balanced even when one listing
+    has a huge number of messages); the message is late when that is greater
+    than its own.
     """
-    before = Window.partitionBy("id").orderBy("feed_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        valid.select("feed_id", "id", "updated_at", F.max("updated_at").over(before).alias("newer_updated_at"))
-        .where(F.col("newer_updated_at") > F.col("updated_at"))
-        .orderBy("feed_id")
-    )
-
+    seen = max_before(valid.select("feed_id", "id", "updated_at"), "id", "feed_id", "updated_at",
+                      "newer_updated_at", bucket_width)
+    return seen.where(F.col("newer_updated_at") > F.col("updated_at")).orderBy("feed_id")
 
 
 # ---------------------------------------------------------------------------

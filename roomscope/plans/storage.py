@@ -9,6 +9,7 @@ every report again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,23 @@ def refresh_listing_reports(listings: DataFrame, root: str) -> DataFrame:
     """Parse the listings once, store the six flat reports under their names, return row counts.
 
     The typed listings are written once as Parquet and every report reads that
-    copy, so the source (CSV or otherwise) is parsed a single time.
+    copy, so the source (CSV or otherwise) is parsed a single time.  Each
+    report becomes visible only when its own version is committed; a failure
+    part way leaves earlier versions readable and a rerun replaces all six.
     """
     spark = listings.sparkSession
     parsed_path = publish(conform_flat(listings), f"{root.rstrip('/')}/listings")
     parsed = spark.read.parquet(parsed_path)
-    counts = []
-    for name, build in FLAT_REPORTS:
+
+    def store(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
+        name, build = item
         path = publish(build(parsed), f"{root.rstrip('/')}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The six reports are independent jobs over the same typed table; submitting
+    # them together lets the scheduler fill the cluster with all of them.
+    with ThreadPoolExecutor(max_workers=len(FLAT_REPORTS)) as pool:
+        counts = list(pool.map(store, FLAT_REPORTS))
     return spark.createDataFrame(counts, "report string, rows long")
 
 

@@ -361,7 +361,7 @@ ORDER BY price DESC, number_of_reviews DESC
 # top cities per property type
 
 
-def _top_cities(groups: DataFrame, k: int, fields: list[str]) -> DataFrame:
+def rank_top_cities(groups: DataFrame, k: int, fields: list[str]) -> DataFrame:
     """Per property type, the groups in the ``k`` highest dense ranks of avg_price.
 
     Elements are ordered by rank, then by their fields with NULL last.
@@ -383,7 +383,7 @@ def top_cities_by_property_type(records: DataFrame, k: int = 5) -> DataFrame:
     groups = records.groupBy(F.col("city.name").alias("name"), "property_type").agg(
         F.avg(F.col("price").cast("double")).alias("avg_price")
     )
-    return _top_cities(groups, k, ["name"])
+    return rank_top_cities(groups, k, ["name"])
 
 
 def top_cities_sql(source: str, name_expr: str, country: bool = False) -> str:
@@ -415,7 +415,7 @@ def top_cities_by_country(records: DataFrame, k: int = 5) -> DataFrame:
     groups = records.groupBy(
         F.col("city.name").alias("name"), F.col("city.country").alias("country"), "property_type"
     ).agg(F.avg(F.col("price").cast("double")).alias("avg_price"))
-    return _top_cities(groups, k, ["name", "country"])
+    return rank_top_cities(groups, k, ["name", "country"])
 
 
 TOP_CITIES_BY_COUNTRY_SQL = top_cities_sql("listing_records", "city.name", country=True)
@@ -426,7 +426,7 @@ def flat_top_cities(listings: DataFrame, k: int = 5) -> DataFrame:
     groups = listings.groupBy(F.col("city").alias("name"), "property_type").agg(
         F.avg(F.col("price").cast("double")).alias("avg_price")
     )
-    return _top_cities(groups, k, ["name"])
+    return rank_top_cities(groups, k, ["name"])
 
 
 FLAT_TOP_CITIES_SQL = top_cities_sql("rental_listings", "city")

@@ -101,29 +101,50 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- record upserts: merge-on-read records store ----------------------------------------
 #
-# <root>/base   versioned table of winning revisions (tombstones kept), mark = last batch in it
-# <root>/log    append-only revisions, partitioned by batch_id
+# <root>/base        versioned table of winning revisions (tombstones kept), mark = last batch in it
+# <root>/log         append-only revisions, partitioned by batch_id
+# <root>/city_sums   versioned exact sums per (city name, property type), mark = last batch applied
+# <root>/top_cities  versioned top-cities report (JSON text), refreshed after each batch
 #
 # Appending a replayed batch again only repeats revisions, and the winner per
 # id is a maximum, so the current records are the same: no write is ever undone.
+# The sums carry the batch they include, so a replayed batch is not counted twice.
 
+SUM_TYPE = "decimal(38,10)"
 
-def init_records(records: DataFrame, root: str) -> None:
+
+def init_records(records: DataFrame, root: str, top_cities: bool = True) -> None:
     """Start the store from ``records`` unless it already has a base."""
-    if current_commit(records.sparkSession, f"{root}/base") is None:
-        publish(feed.base_revisions(records), f"{root}/base", mark=-1)
+    spark = records.sparkSession
+    if current_commit(spark, f"{root}/base") is None:
+        path = publish(feed.base_revisions(records), f"{root}/base", mark=-1)
+        if top_cities:
+            current = feed.latest_revisions(spark.read.parquet(path))
+            sums = _city_sums(_contributions(current, 1))
+            sums_path = publish(sums, f"{root}/city_sums", mark=-1)
+            publish(views.encode_top_cities(top_cities_from_sums(spark.read.parquet(sums_path))),
+                    f"{root}/top_cities", mark=-1)
 
 
-def current_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Each id's winning revision: the base, then log batches after its mark."""
-    path, mark = current_commit(spark, f"{root}/base")
-    base = spark.read.parquet(path).select(*feed.REVISION_COLUMNS)
+def _log_between(spark: SparkSession, root: str, after: int, before: int | None) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") > F.lit(mark))
-        base = base.unionByName(log.select(*feed.REVISION_COLUMNS))
+        log = spark.read.parquet(f"{root}/log")
     except AnalysisException:
-        pass
-    return feed.latest_revisions(base)
+        return None
+    kept = log.where(F.col("batch_id") > F.lit(after))
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < F.lit(before))
+    return kept.select(*feed.REVISION_COLUMNS)
+
+
+def current_revisions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
+    """Each id's winning revision: the base, then log batches after its mark (and before ``before_batch``)."""
+    path, mark = current_commit(spark, f"{root}/base")
+    revisions = spark.read.parquet(path).select(*feed.REVISION_COLUMNS)
+    log = _log_between(spark, root, mark, before_batch)
+    if log is not None:
+        revisions = revisions.unionByName(log)
+    return feed.latest_revisions(revisions)
 
 
 def current_records(spark: SparkSession, root: str) -> DataFrame:
@@ -135,26 +156,77 @@ def compact(spark: SparkSession, root: str, through_batch: int) -> None:
     publish(current_revisions(spark, root), f"{root}/base", mark=through_batch)
 
 
+def _contributions(revisions: DataFrame, sign: int) -> DataFrame:
+    """Signed per-listing contributions of upsert revisions to the (city, type) sums."""
+    upserts = revisions.where(F.col("op") == "upsert")
+    price = F.col("price").cast(SUM_TYPE)
+    return upserts.select(
+        F.col("city.name").alias("name"), "property_type",
+        (F.lit(sign) * F.coalesce(price, F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("price_sum"),
+        (F.lit(sign) * F.when(price.isNotNull(), 1).otherwise(0)).cast("long").alias("priced"),
+        F.lit(sign).cast("long").alias("listings"),
+    )
+
+
+def _city_sums(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("name", "property_type").agg(
+        F.sum("price_sum").cast(SUM_TYPE).alias("price_sum"),
+        F.sum("priced").alias("priced"), F.sum("listings").alias("listings"),
+    ).where(F.col("listings") > 0)
+
+
+def top_cities_from_sums(sums: DataFrame, k: int = 5) -> DataFrame:
+    """The top cities report from per-(city, type) sums: mean of priced listings, dense top ``k``."""
+    groups = sums.select(
+        "name", "property_type",
+        F.when(F.col("priced") > 0, (F.col("price_sum") / F.col("priced")).cast("double")).alias("avg_price"),
+    )
+    return reports.rank_top_cities(groups, k, ["name"])
+
+
+def update_city_sums(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Apply one batch's revisions to the (city, type) sums; None if this batch is already in them.
+
+    Only the ids the batch touches are looked up: their revision before the
+    batch is retracted and their revision after it is added, so the work per
+    batch follows the batch, not the table, apart from one filtered scan.
+    """
+    path, mark = current_commit(spark, f"{root}/city_sums")
+    if mark is not None and mark >= batch_id:
+        return None
+    touched = batch.select("id").distinct()
+    before = current_revisions(spark, root, before_batch=batch_id).join(touched, "id", "left_semi")
+    after = feed.latest_revisions(before.unionByName(batch.select(*feed.REVISION_COLUMNS)))
+    delta = _contributions(before, -1).unionByName(_contributions(after, 1))
+    previous = spark.read.parquet(path)
+    sums = _city_sums(previous.unionByName(delta))
+    sums_path = publish(sums, f"{root}/city_sums", mark=batch_id)
+    return spark.read.parquet(sums_path)
+
+
 def start_record_upserts(raw: DataFrame, records: DataFrame, root: str, checkpoint: str,
                          trigger: dict = ALL_AVAILABLE, compact_every: int = 10,
                          top_cities: bool = True) -> StreamingQuery:
-    """Apply each micro-batch's valid messages to the records store; optionally refresh top cities.
+    """Apply each micro-batch's valid messages to the records store and keep top cities current.
 
     Redeliveries need no state here: a redelivered payload is the same
     revision, so applying it twice changes nothing.
     """
-    init_records(records, root)
+    init_records(records, root, top_cities)
     spark = records.sparkSession
     messages = feed.classify(raw).where(F.col("status") == "valid").select(*feed.REVISION_COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
             f"{root}/log")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, root, batch_id)
         if top_cities:
-            report = reports.top_cities_by_property_type(current_records(spark, root))
-            publish(views.encode_top_cities(report), f"{root}/top_cities", mark=batch_id)
+            sums = update_city_sums(spark, root, spark.read.parquet(f"{root}/log").where(
+                F.col("batch_id") == batch_id).select(*feed.REVISION_COLUMNS), batch_id)
+            if sums is not None:
+                publish(views.encode_top_cities(top_cities_from_sums(sums)), f"{root}/top_cities", mark=batch_id)
+        base_mark = current_commit(spark, f"{root}/base")[1]
+        if compact_every and (batch_id + 1) % compact_every == 0 and base_mark < batch_id:
+            compact(spark, root, batch_id)
 
     return _start(messages, None, checkpoint, trigger, batch_fn=apply_batch)
 

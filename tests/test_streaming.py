@@ -111,3 +111,18 @@ def test_late_revision_state_across_batches(spark):
     feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late").awaitTermination()
     got = [(r["feed_id"], r["id"]) for r in spark.read.parquet(f"{run}/late").collect()]
     assert got == [(3, "a")]
+
+
+def test_top_cities_stay_current_across_batches_and_replays(spark):
+    d = tables("odd")
+    landing, names = split_feed(spark, d, 4)
+    run = tempfile.mkdtemp(prefix="topc-")
+    records = spark.read.parquet(f"{d}/listing_records.parquet")
+    for chunk in (names[:1], names[1:3], names[3:]):
+        publish_files(landing, chunk)
+        raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+        feed_stream.start_record_upserts(raw, records, f"{run}/records", f"{run}/ck", compact_every=2).awaitTermination()
+    assert_same(feed_stream.stored_top_cities(spark, f"{run}/records"), duck(d), feed_stream.STREAM_TOP_CITIES_SQL)
+    # Applying a batch that the sums already hold changes nothing.
+    log = spark.read.parquet(f"{run}/records/log").where("batch_id = 0").drop("batch_id")
+    assert feed_stream.update_city_sums(spark, f"{run}/records", log, 0) is None

@@ -136,15 +136,32 @@ def record_json_bytes() -> Column:
     return F.octet_length(F.to_json(F.struct(*NESTED_COLUMNS), {"ignoreNullFields": "false"})) + F.lit(1)
 
 
+BLOCK = 1024
+
+
+def _first_crossing(sizes: DataFrame, order: str, size: str, target: int, carried: int):
+    """(order value, running total) of the first row whose running total reaches ``target``, or None.
+
+    A running sum over an ordered window of ``sizes`` (a small table).
+    """
+    running = sizes.withColumn(
+        "run", F.lit(carried) + F.sum(size).over(
+            Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    hit = running.where(F.col("run") >= target).agg(F.min(F.struct(order, "run")).alias("h")).first()["h"]
+    return None if hit is None else (int(hit[order]), int(hit["run"]))
+
+
 def batches_to_target(spark: SparkSession, bands: DataFrame, seed: int, target_bytes: int,
                       batch: int) -> tuple[int, int]:
     """(number of whole batches, their JSON size): the fewest batches reaching ``target_bytes``.
 
     A one-batch pilot gives a first guess of the batch count.  Sizes are then
-    summed per batch in one distributed aggregate; a running total over the
-    per-batch sums (one row per batch) finds the first batch at which the
-    target is reached.  If the guess falls short, the next batches are
-    generated and the running total carries on.
+    summed per batch in one distributed aggregate and per block of 1,024
+    batches; a running total over the blocks finds the block where the target
+    is crossed, and a running total inside that block finds the batch.  Both
+    running totals cover small tables whatever the target.  If the guess
+    falls short, the next batches are generated and the total carries on.
     """
     pilot = generate_listings(spark, bands, batch, seed).agg(F.sum(record_json_bytes()).alias("b")).first()["b"]
     guess = max(1, -(-target_bytes // max(int(pilot), 1))) + 2
@@ -153,14 +170,15 @@ def batches_to_target(spark: SparkSession, bands: DataFrame, seed: int, target_b
         more = generate_listings(spark, bands, guess * batch, seed, start=start * batch, keep_sequence=True)
         per_batch = more.groupBy(F.floor(F.col("seq") / batch).alias("b")).agg(
             F.sum(record_json_bytes()).alias("size")
-        )
-        running = per_batch.withColumn(
-            "run", F.lit(carried) + F.sum("size").over(
-                Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-        hit = running.where(F.col("run") >= target_bytes).agg(F.min(F.struct("b", "run")).alias("h")).first()["h"]
-        if hit is not None:
-            return int(hit["b"]) + 1, int(hit["run"])
+        ).withColumn("block", F.floor(F.col("b") / BLOCK))
+        per_block = per_batch.groupBy("block").agg(F.sum("size").alias("size"))
+        block_hit = _first_crossing(per_block, "block", "size", target_bytes, carried)
+        if block_hit is not None:
+            block, through_block = block_hit
+            block_size = per_block.where(F.col("block") == block).first()["size"]
+            inside = per_batch.where(F.col("block") == block)
+            b, total = _first_crossing(inside, "b", "size", target_bytes, through_block - int(block_size))
+            return b + 1, total
         carried += int(per_batch.agg(F.sum("size")).first()[0])
         start += guess
         guess = max(1, guess // 2)

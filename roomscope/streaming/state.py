@@ -26,19 +26,34 @@ def flag_first(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFra
 
     Every row is kept.  Later rows of a key, in the same or a later
     micro-batch, get false.  The input must arrive in ``order`` across
-    micro-batches (a feed read in feed_id order does).
+    micro-batches (a feed read in feed_id order does).  A key's rows pass
+    through in chunks, so a key with very many rows is never held at once.
     """
 
     def mark(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        rows = rows.sort_values(order, kind="stable")
-        marks = [False] * len(rows)
-        if not state.exists:
-            marks[0] = True
+        # Rows stream through chunk by chunk; only the best candidate so far is held back.
+        seen = state.exists
+        best: pd.DataFrame | None = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            if seen:
+                yield chunk.assign(**{flag: False})
+                continue
+            pos = chunk[order].to_numpy().argmin()
+            candidate = chunk.iloc[[pos]]
+            rest = chunk.drop(chunk.index[pos])
+            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
+                if best is not None:
+                    rest = pd.concat([rest, best], ignore_index=True)
+                best = candidate
+            else:
+                rest = pd.concat([rest, candidate], ignore_index=True)
+            if not rest.empty:
+                yield rest.assign(**{flag: False})
+        if best is not None:
             state.update((True,))
-        rows[flag] = marks
-        yield rows
+            yield best.assign(**{flag: True})
 
     return df.groupBy(*keys).applyInPandasWithState(
         mark, _schema_with(df, f"`{flag}` boolean"), "seen boolean", "append", GroupStateTimeout.NoTimeout
@@ -49,7 +64,9 @@ def newer_before(df: DataFrame, key: str, order: str, value: str, out: str) -> D
     """Add ``out``: the greatest ``value`` among earlier rows (by ``order``) of the same key.
 
     The state holds one value per key, the greatest seen so far, so a key's
-    history costs constant space however long the stream runs.
+    history costs constant space however long the stream runs.  Within one
+    micro-batch a key's rows are sorted together, so micro-batch size (for
+    instance ``maxFilesPerTrigger``) bounds the rows held for one key.
     """
 
     def running(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

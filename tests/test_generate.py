@@ -111,3 +111,16 @@ def test_domain_check_matches_sql(spark):
         tables_dir = os.path.join(data_root(), folder)
         assert_same(jobs.listing_domain_check(spark, tables_dir), duck(tables_dir),
                     generate.LISTING_DOMAIN_CHECK_SQL)
+
+
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_target_search_across_blocks(spark, bands, monkeypatch, block):
+    monkeypatch.setattr(generate, "BLOCK", block)
+    batch, target = 20, 31_000
+    batches, total = generate.batches_to_target(spark, bands, 6, target, batch)
+    sizes = [
+        generate.generate_listings(spark, bands, batch, 6, start=i * batch).agg(
+            F.sum(generate.record_json_bytes())).first()[0]
+        for i in range(batches)
+    ]
+    assert sum(sizes) == total and total >= target and total - sizes[-1] < target

@@ -126,3 +126,20 @@ def test_top_cities_stay_current_across_batches_and_replays(spark):
     # Applying a batch that the sums already hold changes nothing.
     log = spark.read.parquet(f"{run}/records/log").where("batch_id = 0").drop("batch_id")
     assert feed_stream.update_city_sums(spark, f"{run}/records", log, 0) is None
+
+
+def test_flag_first_marks_smallest_across_chunks(spark):
+    # Made-up stream rows: one key with many copies in one micro-batch, arriving in no order.
+    landing = tempfile.mkdtemp(prefix="flag-")
+    rows = [(i, "hot" if i % 3 else f"k{i}") for i in [17, 4, 9, 30, 2, 11, 5, 26, 8, 1, 21, 14]]
+    spark.createDataFrame(rows, "o long, k string").repartition(4).write.parquet(f"{landing}/in")
+    stream = spark.readStream.schema("o long, k string").parquet(f"{landing}/in")
+    from roomscope.streaming.state import flag_first
+    flagged = flag_first(stream, ["k"], "o", "first")
+    q = flagged.writeStream.format("parquet").option("path", f"{landing}/out").option(
+        "checkpointLocation", f"{landing}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {(r["o"], r["k"], r["first"]) for r in spark.read.parquet(f"{landing}/out").collect()}
+    hot = sorted(o for o, k in rows if k == "hot")
+    assert len(got) == len(rows)
+    assert {(o, k) for o, k, f in got if f} == {(hot[0], "hot")} | {(o, k) for o, k in rows if k != "hot"}

@@ -59,9 +59,10 @@ def _country(seed: int, key: Column) -> Column:
     return F.concat(choice(seed, "country:head", key, _COUNTRY_HEADS), choice(seed, "country:tail", key, _COUNTRY_TAILS))
 
 
-def band_types(bands: DataFrame) -> list[str]:
-    """The property types of the price band table, sorted (the table is small and fixed)."""
-    return sorted(r["property_type"] for r in bands.select("property_type").distinct().collect())
+def numbered_bands(bands: DataFrame) -> DataFrame:
+    """Price bands with ``type_index`` 1..n in property-type order (one row per type)."""
+    types = bands.select("property_type", "low_price", "high_price").dropDuplicates(["property_type"])
+    return types.withColumn("type_index", F.row_number().over(Window.orderBy("property_type")))
 
 
 def price_draw(seed: int, key: Column, low: Column, high: Column) -> Column:
@@ -82,11 +83,13 @@ def generate_listings(spark: SparkSession, bands: DataFrame, n: int, seed: int,
                       start: int = 0, keep_sequence: bool = False) -> DataFrame:
     """``n`` nested listings (rows ``start`` .. ``start + n - 1`` of the seed's sequence).
 
-    Property types are uniform over the price band table's types; prices are
-    drawn from the chosen type's band.  The band table is promised to be a
-    handful of fixed rows, so it is joined by broadcast.
+    Property types are uniform over the price band table's types: each row
+    draws a type number and joins the numbered bands on it, so the type list
+    never passes through the driver; adaptive execution broadcasts the bands
+    when they are measured to be small.
     """
-    types = band_types(bands)
+    numbered = numbered_bands(bands)
+    n_types = numbered.count()
     seq = F.col("seq")
     rows = spark.range(start, start + n).withColumnRenamed("id", "seq").select(
         "seq",
@@ -101,11 +104,11 @@ def generate_listings(spark: SparkSession, bands: DataFrame, n: int, seed: int,
         ).alias("host"),
         F.struct(_place(seed, "city", seq).alias("name"), _country(seed, seq).alias("country")).alias("city"),
         uniform_int(seed, "bedrooms", seq, MIN_BEDROOMS, MAX_BEDROOMS).alias("bedrooms"),
-        choice(seed, "property_type", seq, types).alias("property_type"),
+        uniform_int(seed, "property_type", seq, 1, n_types).cast("int").alias("type_index"),
         choice(seed, "room_type", seq, ROOM_TYPES).alias("room_type"),
         amenities_draw(seed, seq).alias("amenities"),
     )
-    priced = rows.join(F.broadcast(bands.select("property_type", "low_price", "high_price")), "property_type", "left")
+    priced = rows.join(numbered, "type_index")
     out = priced.select(
         "seq", "id", "name", "host", "city",
         price_draw(seed, F.col("seq"), F.col("low_price"), F.col("high_price")).alias("price"),
@@ -121,8 +124,7 @@ def generate_prices(records: DataFrame, bands: DataFrame, seed: int) -> DataFram
     what else is in the input.
     """
     listings = records.select("id", "property_type").dropDuplicates(["id"])
-    banded = listings.join(F.broadcast(bands.select("property_type", "low_price", "high_price")),
-                           "property_type", "left")
+    banded = listings.join(bands.select("property_type", "low_price", "high_price"), "property_type", "left")
     return banded.select("id", price_draw(seed, F.col("id"), F.col("low_price"), F.col("high_price")).alias("price"))
 
 
@@ -215,7 +217,7 @@ DOMAIN_RULES = ["price", "type", "room", "bedrooms", "rate", "amenities", "ids",
 def domain_failures(records: DataFrame, bands: DataFrame) -> DataFrame:
     """Every record with one boolean column per rule: true where the rule fails."""
     banded = records.join(
-        F.broadcast(bands.select("property_type", "low_price", "high_price", F.lit(True).alias("_banded"))),
+        bands.select("property_type", "low_price", "high_price", F.lit(True).alias("_banded")),
         "property_type", "left",
     )
     price, am, rate = F.col("price"), F.col("amenities"), F.col("host.response_rate")

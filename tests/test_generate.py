@@ -52,7 +52,7 @@ def test_generated_rows_pass_domain_check(spark, bands):
 
 def test_rough_uniformity(spark, bands):
     df = generate.generate_listings(spark, bands, 6000, seed=9)
-    for col, values in [("property_type", generate.band_types(bands)), ("room_type", generate.ROOM_TYPES),
+    for col, values in [("property_type", [r[0] for r in bands.select("property_type").collect()]), ("room_type", generate.ROOM_TYPES),
                         ("bedrooms", [1, 2, 3, 4, 5])]:
         counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}
         assert set(counts) == set(values)

@@ -118,3 +118,10 @@ def test_markets_sql_on_small_tables(spark):
     d = os.path.join(data_root(), "sf0.01")
     listings = spark.read.parquet(f"{d}/rental_listings.parquet")
     assert_same(markets.host_market_components(listings), duck(d), markets.HOST_MARKET_COMPONENTS_SQL)
+
+
+def test_sampled_city_prices_whole_sample_is_exact(listings):
+    from roomscope.plans import reports
+
+    full = approx.sampled_city_prices(listings, fraction=1.0).select("city", "average_price", "number_of_listings")
+    assert full.collect() == reports.city_prices(listings).collect()

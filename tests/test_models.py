@@ -74,3 +74,35 @@ def test_anomaly_scores(spark):
     got = {r["id"]: r for r in models.price_anomaly_scores(df).collect()}
     assert got["9"]["is_anomaly"] and not any(got[str(i)]["is_anomaly"] for i in range(5))
     assert got["9"]["score"] == max(r["score"] for r in got.values())
+
+
+def lower_median(values):
+    values = sorted(values)
+    return values[math.ceil(0.5 * len(values)) - 1]
+
+
+def test_anomaly_scores_match_brute_force(spark, listings):
+    current = latest_listing_snapshot(listings).where("price > 0").select(
+        "id", "price", *models.PEER_KEYS).collect()
+    groups, broad = {}, {}
+    for r in current:
+        lp = math.log(r["price"])
+        groups.setdefault(tuple(r[k] for k in models.PEER_KEYS), []).append(lp)
+        broad.setdefault((r["property_type"], r["room_type"]), []).append(lp)
+
+    def stats(values):
+        med = lower_median(values)
+        return med, lower_median([abs(v - med) for v in values]), len(values)
+
+    fine_stats = {k: stats(v) for k, v in groups.items()}
+    broad_stats = {k: stats(v) for k, v in broad.items()}
+    want = {}
+    for r in current:
+        med, mad, n = fine_stats[tuple(r[k] for k in models.PEER_KEYS)]
+        if n < models.MIN_PEERS or mad <= 0:
+            med, mad, _ = broad_stats[(r["property_type"], r["room_type"])]
+        want[r["id"]] = abs(math.log(r["price"]) - med) / max(1.4826 * mad, models.MIN_LOG_SPREAD)
+    got = {r["id"]: r["score"] for r in models.price_anomaly_scores(listings).collect()}
+    assert set(got) == set(want)
+    for key, score in want.items():
+        assert got[key] == pytest.approx(score, rel=1e-6, abs=1e-9)

@@ -58,12 +58,11 @@ def _is_integer(tag: Column) -> Column:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Drop redeliveries: per payload text keep only the row with the smallest feed_id.
 
-    A grouped ``min`` over a (feed_id, received_at, source) struct: map-side
-    partial aggregation folds repeats of a hot payload before the shuffle.
+    ``row_number() <= 1`` per payload is planned with a WindowGroupLimit on
+    each map task, so repeats of a hot payload are folded before the shuffle.
     """
-    return feed.groupBy("payload").agg(
-        F.min(F.struct("feed_id", "received_at", "source")).alias("first")
-    ).select("first.feed_id", "first.received_at", "first.source", "payload")
+    return latest_per_key(feed.select("feed_id", "received_at", "source", "payload"), ["payload"],
+                          [F.col("feed_id").asc()])
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -78,7 +77,8 @@ def classify(messages: DataFrame) -> DataFrame:
     array.  Generator output cannot be replaced by its defining expression,
     so a filter on the status that the optimizer moves around (for instance
     below a grouping on the payload) reads the parsed value instead of
-    parsing the text again for every field it mentions.
+    parsing the text again for every field it mentions, and the rules
+    themselves are evaluated once per row.
     """
     with_v = messages.select(*messages.columns, F.explode(F.array(F.try_parse_json("payload"))).alias("_v"))
     v = F.col("_v")
@@ -116,7 +116,7 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(~F.coalesce(beds_ok, F.lit(False)), "bad_bedrooms")
     )
     valid = reason.isNull()
-    return parsed.select(
+    out = parsed.select(
         *messages.columns,
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
@@ -132,6 +132,10 @@ def classify(messages: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.room_type", "string").alias("room_type"),
         F.try_variant_get(v, "$.amenities", "array<string>").alias("amenities"),
     )
+    # Re-emit the finished columns through a generator as well: a filter on the
+    # status then stays above the rules instead of being pushed beneath them
+    # and evaluating the whole rule chain a second time.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def parse_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = feed.parse_feed(_feed(spark, tables_dir))
     root = store_root(spark, tables_dir)
     outputs = [
-        (parsed.where("status = 'valid'").drop("payload"), f"{root}/feed_valid"),
+        (feed.with_record_fields(feed.valid_messages(parsed)).drop("payload"), f"{root}/feed_valid"),
         (parsed.where("status = 'quarantined'").select("feed_id", "received_at", "source", "payload", "reason"),
          f"{root}/feed_quarantine"),
     ]

@@ -20,7 +20,7 @@ The first failing rule is the row's quarantine reason; rows passing all are vali
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope.operators.latest import latest_per_key
@@ -32,6 +32,8 @@ REASONS = ["malformed", "missing_id", "bad_op", "bad_time", "bad_price", "bad_be
 # updated_at must look like 2025-06-01T03:08:44Z (fraction optional, Z or a zero offset).
 ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# Text of valid JSON that opens with a brace, after JSON whitespace, is an object.
+OBJECT_TEXT = r"^[ \t\n\r]*\{"
 PLAIN_DIGITS = r"^[0-9]+$"
 
 _INTEGER_TAGS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -40,6 +42,7 @@ _NUMBER_TAGS = _INTEGER_TAGS + ["FLOAT", "DOUBLE"]
 PARSED_COLUMNS = [
     "feed_id", "received_at", "status", "reason", "id", "op", "updated_at", "price", "bedrooms",
 ]
+PARSED_PAYLOAD = "parsed_payload"
 
 
 def _tag(v: Column, field: str) -> Column:
@@ -69,9 +72,9 @@ def classify(messages: DataFrame) -> DataFrame:
     """Validate each message; add status, reason and the parsed fields.
 
     Output columns: the input's columns, then status, reason, id, op,
-    updated_at, price, bedrooms, and the record fields name, host, city,
-    property_type, room_type, amenities (parsed for every row; only
-    meaningful for valid upserts).
+    updated_at, price, bedrooms, and ``parsed_payload`` (the payload as
+    VARIANT, from which ``with_record_fields`` takes the record fields where
+    they are needed).
 
     The payload is parsed once per row by a generator over a one-element
     array.  Generator output cannot be replaced by its defining expression,
@@ -106,7 +109,7 @@ def classify(messages: DataFrame) -> DataFrame:
         | ((beds_t == "STRING") & F.col("_beds_s").rlike(PLAIN_DIGITS))
     )
     reason = (
-        F.when(v.isNull() | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), "malformed")
+        F.when(v.isNull() | ~F.col("payload").rlike(OBJECT_TEXT), "malformed")
         .when(~F.coalesce((F.col("_id_t") == "STRING") & (F.col("_id") != ""), F.lit(False)), "missing_id")
         .when(~F.coalesce((F.col("_op_t") == "STRING") & F.col("_op").isin("upsert", "delete"), F.lit(False)),
               "bad_op")
@@ -125,6 +128,24 @@ def classify(messages: DataFrame) -> DataFrame:
         F.when(valid, ts_value).alias("updated_at"),
         F.when(valid, F.col("_price_s").try_cast("double")).alias("price"),
         F.when(valid, F.col("_beds_s").try_cast("decimal(38,0)").cast("long")).alias("bedrooms"),
+        v.alias(PARSED_PAYLOAD),
+    )
+    # Re-emit the finished columns through a generator as well: a filter on the
+    # status then stays above the rules instead of being pushed beneath them
+    # and evaluating the whole rule chain a second time.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
+
+
+def with_record_fields(messages: DataFrame) -> DataFrame:
+    """Replace ``parsed_payload`` by the record fields name, host, city, property_type, room_type, amenities.
+
+    Nested values are read from their JSON values (absent fields NULL, extra
+    fields ignored).  Apply it after filtering to the messages that need
+    them: the nested casts cost more than the validation itself.
+    """
+    v = F.col(PARSED_PAYLOAD)
+    return messages.select(
+        *[c for c in messages.columns if c != PARSED_PAYLOAD],
         F.try_variant_get(v, "$.name", "string").alias("name"),
         F.try_variant_get(v, "$.host", HOST_TYPE.simpleString()).alias("host"),
         F.try_variant_get(v, "$.city", CITY_TYPE.simpleString()).alias("city"),
@@ -132,10 +153,6 @@ def classify(messages: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.room_type", "string").alias("room_type"),
         F.try_variant_get(v, "$.amenities", "array<string>").alias("amenities"),
     )
-    # Re-emit the finished columns through a generator as well: a filter on the
-    # status then stays above the rules instead of being pushed beneath them
-    # and evaluating the whole rule chain a second time.
-    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -151,21 +168,24 @@ def parse_listing_feed(feed: DataFrame) -> DataFrame:
 def feed_quality_by_source(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per source, how many messages were redelivered, valid, or quarantined for each reason.
 
-    Redeliveries per source are the source's rows minus its first deliveries;
-    both sides are small grouped counts, so no row-level join is needed.
+    One grouped count runs over every raw row (outcome NULL: the source's
+    total) together with the first deliveries (outcome: valid or the
+    reason); a window over that small result turns each total into the
+    redelivery count (total minus first deliveries).  The parsed feed is
+    referenced once, so payloads are parsed once.
     """
     parsed = parse_feed(feed) if parsed is None else parsed
-    kept = parsed.select("source", F.coalesce("reason", F.lit("valid")).alias("outcome"))
-    kept_counts = kept.groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("messages"))
-    totals = feed.groupBy("source").agg(F.count(F.lit(1)).alias("total"))
-    kept_totals = kept.groupBy("source").agg(F.count(F.lit(1)).alias("kept"))
-    redelivered = (
-        totals.join(kept_totals, "source", "left")
-        .select("source", F.lit("redelivery").alias("outcome"),
-                (F.col("total") - F.coalesce("kept", F.lit(0))).alias("messages"))
-        .where(F.col("messages") > 0)
+    everything = feed.select("source", F.lit(None).cast("string").alias("outcome")).unionByName(
+        parsed.select("source", F.coalesce("reason", F.lit("valid")).alias("outcome")))
+    counts = everything.groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    first = F.sum(F.when(F.col("outcome").isNotNull(), F.col("n"))).over(Window.partitionBy("source"))
+    is_total = F.col("outcome").isNull()
+    out = counts.select(
+        "source",
+        F.when(is_total, F.lit("redelivery")).otherwise(F.col("outcome")).alias("outcome"),
+        F.when(is_total, F.col("n") - F.coalesce(first, F.lit(0))).otherwise(F.col("n")).alias("messages"),
     )
-    return kept_counts.unionByName(redelivered).orderBy("source", "outcome")
+    return out.where(F.col("messages") > 0).orderBy("source", "outcome")
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:
@@ -220,7 +240,7 @@ def apply_messages(records: DataFrame, messages: DataFrame) -> DataFrame:
 
 def merge_feed_into_records(records: DataFrame, feed: DataFrame) -> DataFrame:
     """Nested records after applying every valid message of the raw feed."""
-    return apply_messages(records, valid_messages(parse_feed(feed)))
+    return apply_messages(records, with_record_fields(valid_messages(parse_feed(feed))))
 
 
 def late_revisions(valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -72,7 +72,7 @@ def start_ingest(raw: DataFrame, out_root: str, checkpoint_root: str,
                  trigger: dict = ALL_AVAILABLE) -> list[StreamingQuery]:
     """Write first deliveries to ``<out>/valid`` and ``<out>/quarantined`` (file sinks, exactly once)."""
     first = parsed_stream(raw).where("first_delivery")
-    valid = first.where(F.col("status") == "valid").select(*VALID_SINK_COLUMNS)
+    valid = feed.with_record_fields(first.where(F.col("status") == "valid")).select(*VALID_SINK_COLUMNS)
     quarantined = first.where(F.col("status") == "quarantined").select(
         "feed_id", "received_at", "source", "payload", "reason")
     return [
@@ -214,7 +214,8 @@ def start_record_upserts(raw: DataFrame, records: DataFrame, root: str, checkpoi
     """
     init_records(records, root, top_cities)
     spark = records.sparkSession
-    messages = feed.classify(raw).where(F.col("status") == "valid").select(*feed.REVISION_COLUMNS)
+    messages = feed.with_record_fields(feed.classify(raw).where(F.col("status") == "valid")).select(
+        *feed.REVISION_COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(

@@ -21,10 +21,11 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomscope.plans import feed, reports, views
-from roomscope.schemas import FEED_SCHEMA
+from roomscope.schemas import CITY_TYPE, FEED_SCHEMA, HOST_TYPE
 from roomscope.sources.store import current_commit, publish, read_published
 from roomscope.streaming.state import flag_first, newer_before
 
@@ -66,6 +67,21 @@ def _start(df: DataFrame, sink: str | None, checkpoint: str, trigger: dict, mode
 
 VALID_SINK_COLUMNS = feed.PARSED_COLUMNS + [
     "source", "name", "host", "city", "property_type", "room_type", "amenities"]
+VALID_SINK_SCHEMA = T.StructType([
+    T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("id", T.StringType()), T.StructField("op", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()), T.StructField("price", T.DoubleType()),
+    T.StructField("bedrooms", T.LongType()), T.StructField("source", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("host", HOST_TYPE), T.StructField("city", CITY_TYPE),
+    T.StructField("property_type", T.StringType()), T.StructField("room_type", T.StringType()),
+    T.StructField("amenities", T.ArrayType(T.StringType())),
+])
+QUARANTINE_SINK_SCHEMA = T.StructType([
+    T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("source", T.StringType()), T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 def start_ingest(raw: DataFrame, out_root: str, checkpoint_root: str,
@@ -83,14 +99,13 @@ def start_ingest(raw: DataFrame, out_root: str, checkpoint_root: str,
 
 def read_valid_stream(spark: SparkSession, out_root: str) -> DataFrame:
     """The ingest's valid sink as a stream (its files in commit order)."""
-    schema = spark.read.parquet(f"{out_root}/valid").schema
-    return spark.readStream.schema(schema).parquet(f"{out_root}/valid")
+    return spark.readStream.schema(VALID_SINK_SCHEMA).parquet(f"{out_root}/valid")
 
 
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """Both ingest sinks as rows of the batch parser's output."""
-    valid = spark.read.parquet(f"{out_root}/valid").select(*feed.PARSED_COLUMNS)
-    quarantined = spark.read.parquet(f"{out_root}/quarantined").select(
+    valid = spark.read.schema(VALID_SINK_SCHEMA).parquet(f"{out_root}/valid").select(*feed.PARSED_COLUMNS)
+    quarantined = spark.read.schema(QUARANTINE_SINK_SCHEMA).parquet(f"{out_root}/quarantined").select(
         "feed_id", "received_at", F.lit("quarantined").alias("status"), "reason",
         *[F.lit(None).cast(t).alias(c) for c, t in
           [("id", "string"), ("op", "string"), ("updated_at", "timestamp"), ("price", "double"),

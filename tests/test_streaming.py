@@ -143,3 +143,22 @@ def test_flag_first_marks_smallest_across_chunks(spark):
     hot = sorted(o for o, k in rows if k == "hot")
     assert len(got) == len(rows)
     assert {(o, k) for o, k, f in got if f} == {(hot[0], "hot")} | {(o, k) for o, k in rows if k != "hot"}
+
+
+def test_feed_without_valid_messages(spark):
+    # Made-up feed: one cut-off payload and one without an id.
+    landing = tempfile.mkdtemp(prefix="bad-")
+    rows = [(1, "2025-06-01 00:00:00", "crawler", '{"id": "a", "op": "ups'),
+            (2, "2025-06-01 00:05:00", "crawler", '{"op": "upsert", "updated_at": "2025-06-01T00:00:00Z"}')]
+    spark.createDataFrame(rows, "feed_id long, ts string, source string, payload string").select(
+        "feed_id", F.to_timestamp("ts").alias("received_at"), "source", "payload").coalesce(1).write.parquet(
+        f"{landing}/staging/listing_feed_1.parquet")
+    publish_files(landing, ["listing_feed_1.parquet"])
+    run = tempfile.mkdtemp(prefix="bad-run-")
+    raw = feed_stream.read_feed_stream(spark, landing)
+    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in"))
+    got = sorted((r["feed_id"], r["reason"]) for r in feed_stream.read_ingested(spark, f"{run}/in").collect())
+    assert got == [(1, "malformed"), (2, "missing_id")]
+    valid = feed_stream.read_valid_stream(spark, f"{run}/in")
+    feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late").awaitTermination()
+    assert spark.read.schema("feed_id long").parquet(f"{run}/late").count() == 0

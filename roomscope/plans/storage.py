@@ -128,28 +128,37 @@ def report_totals_check(listings: DataFrame, root: str) -> DataFrame:
 # --- nested JSON round trips ------------------------------------------------------------
 
 
-def _json_text(df: DataFrame, pretty: bool) -> DataFrame:
+RECORDS_PER_ARRAY = 10_000
+
+
+def _json_text(df: DataFrame, pretty: bool, per_array: int) -> DataFrame:
+    """Records as JSON text, each tagged with the array it goes into.
+
+    An array holds up to ``per_array`` consecutive records of one input
+    partition (the row position inside the partition is the low 33 bits of
+    ``monotonically_increasing_id``).
+    """
     options = {"ignoreNullFields": "false"}
     if pretty:
         options["pretty"] = "true"
-    return df.select(
-        F.spark_partition_id().alias("_part"), F.to_json(F.struct(*NESTED_COLUMNS), options).alias("j")
-    )
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    array_id = F.spark_partition_id().cast("long") * F.lit(1 << 33) + F.floor(position / F.lit(per_array))
+    return df.select(array_id.alias("_array"), F.to_json(F.struct(*NESTED_COLUMNS), options).alias("j"))
 
 
-def write_json_arrays(df: DataFrame, path: str, indented: bool) -> None:
-    """Write ``df`` as JSON arrays, one array per input partition and one file per array.
+def write_json_arrays(df: DataFrame, path: str, indented: bool, per_array: int = RECORDS_PER_ARRAY) -> None:
+    """Write ``df`` as JSON arrays of at most ``per_array`` records, one array per file.
 
     ``indented`` writes a multi-line array (pretty-printed elements);
-    otherwise each array sits on one line.  Grouping by partition keeps every
-    array bounded by the partition size instead of pulling the table into one task.
+    otherwise each array sits on one line.  Bounding the array size keeps
+    every grouped value small, however large the table.
     """
     sep = ",\n" if indented else ","
     opening, closing = ("[\n", "\n]") if indented else ("[", "]")
-    arrays = _json_text(df, indented).groupBy("_part").agg(
+    arrays = _json_text(df, indented, per_array).groupBy("_array").agg(
         F.concat(F.lit(opening), F.array_join(F.collect_list("j"), sep), F.lit(closing)).alias("value")
     )
-    arrays.write.partitionBy("_part").text(path)
+    arrays.write.partitionBy("_array").text(path)
 
 
 def read_listing_json_layouts(records: DataFrame, folder: str) -> DataFrame:

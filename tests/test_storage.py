@@ -125,3 +125,12 @@ def test_read_listing_json_missing_path_fails(spark):
 def test_decode_inverts_encode(spark, odd):
     live = reports.top_cities_by_property_type(spark.read.parquet(f"{odd}/listing_records.parquet"))
     assert same_multiset(views.decode_top_cities(views.encode_top_cities(live)), live)
+
+
+def test_small_arrays_round_trip(spark, odd):
+    records = spark.read.parquet(f"{odd}/listing_records.parquet").select(*NESTED_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="arrays-")
+    storage.write_json_arrays(records.repartition(3), f"{folder}/indented", indented=True, per_array=100)
+    storage.write_json_arrays(records, f"{folder}/array", indented=False, per_array=7)
+    assert same_multiset(read_listing_json(spark, f"{folder}/indented"), records)
+    assert same_multiset(read_listing_json(spark, f"{folder}/array"), records)

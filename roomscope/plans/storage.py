@@ -39,17 +39,22 @@ def conform_flat(listings: DataFrame) -> DataFrame:
     return listings.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLAT_SCHEMA.fields])
 
 
-def refresh_listing_reports(listings: DataFrame, root: str) -> DataFrame:
+def refresh_listing_reports(listings: DataFrame, root: str, materialize: bool = True) -> DataFrame:
     """Parse the listings once, store the six flat reports under their names, return row counts.
 
-    The typed listings are written once as Parquet and every report reads that
-    copy, so the source (CSV or otherwise) is parsed a single time.  Each
-    report becomes visible only when its own version is committed; a failure
-    part way leaves earlier versions readable and a rerun replaces all six.
+    With ``materialize`` the typed listings are written once as Parquet and
+    every report reads that copy, so a text source (CSV) is parsed a single
+    time.  A source that is already typed Parquet can pass
+    ``materialize=False`` and let each report prune its own columns from it.
+    Each report becomes visible only when its own version is committed; a
+    failure part way leaves earlier versions readable and a rerun replaces
+    all six.
     """
     spark = listings.sparkSession
-    parsed_path = publish(conform_flat(listings), f"{root.rstrip('/')}/listings")
-    parsed = spark.read.parquet(parsed_path)
+    if materialize:
+        parsed = spark.read.parquet(publish(conform_flat(listings), f"{root.rstrip('/')}/listings"))
+    else:
+        parsed = conform_flat(listings)
 
     def store(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item

@@ -134,3 +134,10 @@ def test_small_arrays_round_trip(spark, odd):
     storage.write_json_arrays(records, f"{folder}/array", indented=False, per_array=7)
     assert same_multiset(read_listing_json(spark, f"{folder}/indented"), records)
     assert same_multiset(read_listing_json(spark, f"{folder}/array"), records)
+
+
+def test_refresh_without_copy_gives_same_counts(spark, odd):
+    listings = spark.read.parquet(f"{odd}/rental_listings.parquet")
+    a = storage.refresh_listing_reports(listings, tempfile.mkdtemp(prefix="r1-")).collect()
+    b = storage.refresh_listing_reports(listings, tempfile.mkdtemp(prefix="r2-"), materialize=False).collect()
+    assert a == b

@@ -354,8 +354,8 @@ def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_daily_prices")
-    valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
-    feed_stream.start_daily_prices(valid, f"{run}/daily", f"{run}/checkpoints/daily").awaitTermination()
+    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    feed_stream.start_daily_prices(raw, f"{run}/daily", f"{run}/checkpoints/daily").awaitTermination()
     return feed_stream.read_result(spark, f"{run}/daily").orderBy("day", F.col("property_type").asc_nulls_last())
 
 

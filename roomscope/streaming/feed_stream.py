@@ -98,7 +98,13 @@ def start_ingest(raw: DataFrame, out_root: str, checkpoint_root: str,
 
 
 def read_valid_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    """The ingest's valid sink as a stream (its files in commit order)."""
+    """The ingest's valid sink as a stream.
+
+    Each trigger reads whole committed ingest batches (the file sink commits a
+    batch's files together), so batches follow feed order.  Files inside one
+    ingest batch are not in feed order, which is why this stream is not
+    rate-limited by file.
+    """
     return spark.readStream.schema(VALID_SINK_SCHEMA).parquet(f"{out_root}/valid")
 
 
@@ -309,12 +315,16 @@ def read_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_prices(valid: DataFrame, lateness: str = "8 days") -> DataFrame:
+def daily_prices(raw: DataFrame, lateness: str = "8 days") -> DataFrame:
     """Per UTC day of updated_at and property type: valid upserts and their mean price.
 
-    The watermark keeps each day's state for ``lateness`` behind the latest
-    event time, longer than any message is promised to lag.
+    Reads the raw feed, which arrives in feed order, so a message is never
+    further behind the latest event time than its own arrival delay; the
+    watermark keeps each day's state for ``lateness`` behind the latest event
+    time, longer than any message is promised to lag.
     """
+    valid = feed.with_record_fields(parsed_stream(raw).where(
+        F.col("first_delivery") & (F.col("status") == "valid")))
     upserts = valid.where(F.col("op") == "upsert")
     per_day = upserts.withWatermark("updated_at", lateness).groupBy(
         F.window("updated_at", "1 day").alias("w"), "property_type"
@@ -323,12 +333,12 @@ def daily_prices(valid: DataFrame, lateness: str = "8 days") -> DataFrame:
     return per_day.select(day.alias("day"), "property_type", "upserts", "average_price")
 
 
-def start_daily_prices(valid: DataFrame, location: str, checkpoint: str,
+def start_daily_prices(raw: DataFrame, location: str, checkpoint: str,
                        trigger: dict = ALL_AVAILABLE) -> StreamingQuery:
     def save(batch: DataFrame, batch_id: int) -> None:
         _upsert_result(batch, location, ["day", "property_type"], batch_id)
 
-    return _start(daily_prices(valid), None, checkpoint, trigger, mode="update", batch_fn=save)
+    return _start(daily_prices(raw), None, checkpoint, trigger, mode="update", batch_fn=save)
 
 
 def late_revisions(valid: DataFrame) -> DataFrame:

@@ -162,3 +162,23 @@ def test_feed_without_valid_messages(spark):
     valid = feed_stream.read_valid_stream(spark, f"{run}/in")
     feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late").awaitTermination()
     assert spark.read.schema("feed_id long").parquet(f"{run}/late").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_and_daily_over_many_batches(spark, folder):
+    d = tables(folder)
+    landing, names = split_feed(spark, d, 6)
+    publish_files(landing, names)
+    run = tempfile.mkdtemp(prefix="agg-")
+    raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in"))
+    valid = feed_stream.read_valid_stream(spark, f"{run}/in")
+    raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    feed_stream.wait_all(feed_stream.start_hourly_arrivals(raw, valid, f"{run}/hourly", f"{run}/ck/hourly"))
+    raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    daily = feed_stream.start_daily_prices(raw, f"{run}/daily", f"{run}/ck/daily")
+    daily.awaitTermination()
+    assert len(daily.recentProgress) > 1
+    con = duck(d)
+    assert_same(feed_stream.read_hourly_arrivals(spark, f"{run}/hourly"), con, feed_stream.STREAM_HOURLY_ARRIVALS_SQL)
+    assert_same(feed_stream.read_result(spark, f"{run}/daily"), con, feed_stream.STREAM_DAILY_PRICES_SQL)

@@ -279,19 +279,28 @@ def hourly_messages(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
+def _hour(valid: DataFrame) -> DataFrame:
+    return valid.select(F.window("received_at", "1 hour").start.alias("window_start"), "source", "id")
+
+
 def hourly_valid(valid: DataFrame) -> DataFrame:
-    """Per (hour of arrival, source): valid messages and distinct listings among them."""
-    marked = valid.select(F.window("received_at", "1 hour").start.alias("window_start"), "source", "feed_id", "id")
-    listed = flag_first(marked, ["window_start", "source", "id"], "feed_id", "new_listing")
-    return listed.groupBy("window_start", "source").agg(
-        F.count(F.lit(1)).alias("valid"),
-        F.count_if(F.col("new_listing") & F.col("id").isNotNull()).alias("listings"),
-    )
+    """Per (hour of arrival, source): valid messages."""
+    return _hour(valid).groupBy("window_start", "source").agg(F.count(F.lit(1)).alias("valid"))
+
+
+def hourly_listings(valid: DataFrame) -> DataFrame:
+    """Per (hour of arrival, source): distinct listings among the valid messages.
+
+    Spark's streaming de-duplication keeps one row per (hour, source, id);
+    any copy will do for a distinct count, so no ordering is needed.
+    """
+    distinct = _hour(valid).where(F.col("id").isNotNull()).dropDuplicates(["window_start", "source", "id"])
+    return distinct.groupBy("window_start", "source").agg(F.count(F.lit(1)).alias("listings"))
 
 
 def start_hourly_arrivals(raw: DataFrame, valid: DataFrame, root: str, checkpoint_root: str,
                           trigger: dict = ALL_AVAILABLE) -> list[StreamingQuery]:
-    """Two update-mode queries keeping the per-hour message and valid counts as small tables."""
+    """Three update-mode queries keeping per-hour messages, valid messages and distinct listings."""
     def saver(name: str):
         def save(batch: DataFrame, batch_id: int) -> None:
             _upsert_result(batch, f"{root}/{name}", ["window_start", "source"], batch_id)
@@ -302,16 +311,26 @@ def start_hourly_arrivals(raw: DataFrame, valid: DataFrame, root: str, checkpoin
                batch_fn=saver("messages")),
         _start(hourly_valid(valid), None, f"{checkpoint_root}/valid", trigger, mode="update",
                batch_fn=saver("valid")),
+        _start(hourly_listings(valid), None, f"{checkpoint_root}/listings", trigger, mode="update",
+               batch_fn=saver("listings")),
     ]
 
 
 def read_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Join the two per-hour tables (each one row per hour and source)."""
+    """Join the three per-hour tables (each one row per hour and source)."""
     messages = read_published(spark, f"{root}/messages")
-    valid = read_published(spark, f"{root}/valid")
-    return messages.join(valid, ["window_start", "source"], "left").select(
+    parts = [messages]
+    for name in ("valid", "listings"):
+        if current_commit(spark, f"{root}/{name}") is not None:
+            parts.append(read_published(spark, f"{root}/{name}"))
+    joined = parts[0]
+    for p in parts[1:]:
+        joined = joined.join(p, ["window_start", "source"], "left")
+    cols = set(joined.columns)
+    return joined.select(
         "window_start", "source", "messages",
-        F.coalesce("valid", F.lit(0)).alias("valid"), F.coalesce("listings", F.lit(0)).alias("listings"),
+        (F.coalesce("valid", F.lit(0)) if "valid" in cols else F.lit(0).cast("long")).alias("valid"),
+        (F.coalesce("listings", F.lit(0)) if "listings" in cols else F.lit(0).cast("long")).alias("listings"),
     )
 
 

@@ -317,7 +317,7 @@ def listing_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
-    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    raw = feed_stream.read_feed_table_stream(spark, tables_dir)
     feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/ingest", f"{run}/checkpoints/ingest"))
     return f"{run}/ingest"
 
@@ -329,7 +329,7 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_record_upserts(spark: SparkSession, tables_dir: str) -> str:
     run = run_folder(spark, "stream_upsert_records")
-    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    raw = feed_stream.read_feed_table_stream(spark, tables_dir)
     query = feed_stream.start_record_upserts(raw, _records(spark, tables_dir), f"{run}/records",
                                              f"{run}/checkpoint")
     query.awaitTermination()
@@ -347,14 +347,14 @@ def stream_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_hourly_arrivals")
     valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
-    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    raw = feed_stream.read_feed_table_stream(spark, tables_dir)
     feed_stream.wait_all(feed_stream.start_hourly_arrivals(raw, valid, f"{run}/hourly", f"{run}/checkpoints"))
     return feed_stream.read_hourly_arrivals(spark, f"{run}/hourly").orderBy("window_start", "source")
 
 
 def stream_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_daily_prices")
-    raw = feed_stream.read_feed_stream(spark, tables_dir)
+    raw = feed_stream.read_feed_table_stream(spark, tables_dir)
     feed_stream.start_daily_prices(raw, f"{run}/daily", f"{run}/checkpoints/daily").awaitTermination()
     return feed_stream.read_result(spark, f"{run}/daily").orderBy("day", F.col("property_type").asc_nulls_last())
 

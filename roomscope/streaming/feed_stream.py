@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomscope.plans import feed, reports, views
 from roomscope.schemas import CITY_TYPE, FEED_SCHEMA, HOST_TYPE
+from roomscope.sources.tables import LISTING_FEED, table_path
 from roomscope.sources.store import current_commit, publish, read_published
 from roomscope.streaming.state import flag_first, newer_before
 
@@ -43,6 +44,20 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILES
     return reader.parquet(folder)
 
 
+def read_feed_table_stream(spark: SparkSession, tables_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed table of ``tables_dir``, stored either as one Parquet file or as a dataset folder."""
+    path = table_path(tables_dir, LISTING_FEED)
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.rstrip("/").endswith("/" + name) for f in files):
+        return read_feed_stream(spark, tables_dir, pattern=name, max_files_per_trigger=max_files_per_trigger)
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def parsed_stream(raw: DataFrame) -> DataFrame:
     """Every message with ``first_delivery`` and the parser's status, reason and fields."""
     return feed.classify(flag_first(raw, ["payload"], "feed_id", "first_delivery"))

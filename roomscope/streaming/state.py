@@ -38,9 +38,13 @@ def flag_first(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFra
             if chunk.empty:
                 continue
             if seen:
-                yield chunk.assign(**{flag: False})
+                chunk[flag] = False
+                yield chunk
                 continue
-            pos = chunk[order].to_numpy().argmin()
+            if best is None and len(chunk) == 1:
+                best = chunk
+                continue
+            pos = int(chunk[order].to_numpy().argmin())
             candidate = chunk.iloc[[pos]]
             rest = chunk.drop(chunk.index[pos])
             if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
@@ -50,10 +54,14 @@ def flag_first(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFra
             else:
                 rest = pd.concat([rest, candidate], ignore_index=True)
             if not rest.empty:
-                yield rest.assign(**{flag: False})
+                rest = rest.copy()
+                rest[flag] = False
+                yield rest
         if best is not None:
             state.update((True,))
-            yield best.assign(**{flag: True})
+            best = best.copy()
+            best[flag] = True
+            yield best
 
     return df.groupBy(*keys).applyInPandasWithState(
         mark, _schema_with(df, f"`{flag}` boolean"), "seen boolean", "append", GroupStateTimeout.NoTimeout

@@ -78,16 +78,25 @@ def newer_before(df: DataFrame, key: str, order: str, value: str, out: str) -> D
     """
 
     def running(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
+        frames = [f for f in batches if not f.empty]
+        if not frames:
+            return
         rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
         best = state.get[0] if state.exists else None
-        earlier = []
-        for v in rows[value]:
-            earlier.append(best)
-            if v is not None and not pd.isna(v) and (best is None or v > best):
+        if len(rows) == 1:
+            v = rows[value].iloc[0]
+            rows = rows.copy()
+            rows[out] = pd.Series([best], dtype=rows[value].dtype)
+            if not pd.isna(v) and (best is None or v > best):
                 best = v
-        rows[out] = pd.Series(earlier, dtype=rows[value].dtype)
+        else:
+            rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+            earlier = []
+            for v in rows[value]:
+                earlier.append(best)
+                if not pd.isna(v) and (best is None or v > best):
+                    best = v
+            rows[out] = pd.Series(earlier, dtype=rows[value].dtype)
         if best is not None:
             state.update((best,))
         yield rows

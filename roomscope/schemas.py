@@ -163,7 +163,4 @@ PRICE_BANDS_SCHEMA = T.StructType(
     ]
 )
 
-TOP_CITIES_TYPE = T.ArrayType(
-    T.StructType([T.StructField("name", T.StringType()), T.StructField("avg_price", T.DoubleType())])
-)
 TOP_CITIES_DDL = "array<struct<name:string,avg_price:double>>"

@@ -23,3 +23,11 @@ def test_matches_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_outcomes_are_known_and_sum_to_rows(spark):
+    tables_dir = os.path.join(data_root(), "odd")
+    raw = spark.read.parquet(f"{tables_dir}/listing_feed.parquet")
+    rows = feed.feed_quality_by_source(raw).collect()
+    assert {r["outcome"] for r in rows} <= set(feed.REASONS) | {"valid", "redelivery"}
+    assert sum(r["messages"] for r in rows) == raw.count()

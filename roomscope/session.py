@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK: dict[str, str] = {}
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "roomscope", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Session with adaptive execution, UTC time and no web UI.
 
     On a cluster leave ``master`` unset and let the submit settings decide.
+    ``rocksdb_state`` keeps streaming state (first deliveries, distinct
+    listings, daily aggregates) in RocksDB on local disk rather than on the
+    JVM heap, which suits state that grows with the number of distinct keys.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -25,6 +31,8 @@ def build_session(app_name: str = "roomscope", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

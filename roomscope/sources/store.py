@@ -46,10 +46,27 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet",
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return True
+        except AnalysisException:
+            return False
+
+
 def current_commit(spark: SparkSession, location: str) -> tuple[str, int | None] | None:
     """(path, mark) of the newest committed version, or None if nothing was stored."""
+    commits_path = f"{location.rstrip('/')}/commits"
+    if not path_exists(spark, commits_path):
+        return None
     try:
-        commits = spark.read.parquet(f"{location.rstrip('/')}/commits")
+        commits = spark.read.parquet(commits_path)
     except AnalysisException:
         return None
     row = commits.agg(F.max(F.struct("version", "mark")).alias("c")).first()

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomscope.plans import feed, reports, views
 from roomscope.schemas import CITY_TYPE, FEED_SCHEMA, HOST_TYPE
 from roomscope.sources.tables import LISTING_FEED, table_path
-from roomscope.sources.store import current_commit, publish, read_published
+from roomscope.sources.store import current_commit, path_exists, publish, read_published
 from roomscope.streaming.state import flag_first, newer_before
 
 FEED_FILES = "listing_feed*.parquet"
@@ -163,6 +163,8 @@ def init_records(records: DataFrame, root: str, top_cities: bool = True) -> None
 
 
 def _log_between(spark: SparkSession, root: str, after: int, before: int | None) -> DataFrame | None:
+    if not path_exists(spark, f"{root}/log"):
+        return None
     try:
         log = spark.read.parquet(f"{root}/log")
     except AnalysisException:

@@ -1,6 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import os
+import re
 
 import pytest
 
@@ -76,3 +77,17 @@ def test_merge_shuffles_records_once(spark, tables_dir):
 def test_default_type_chosen_by_one_row_broadcast(spark, tables_dir):
     text = plan(views.top_cities_for_type(jobs.top_cities_by_property_type(spark, tables_dir)))
     assert "Broadcast" in text
+
+
+def test_redeliveries_folded_before_shuffle(spark, tables_dir):
+    raw = spark.read.parquet(f"{tables_dir}/listing_feed.parquet")
+    text = plan(feed.first_deliveries(raw))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_late_revisions_spread_hot_listings(spark, tables_dir):
+    raw = spark.read.parquet(f"{tables_dir}/listing_feed.parquet")
+    text = plan(feed.late_revisions(feed.valid_messages(feed.parse_feed(raw))))
+    # the per-row running maximum is partitioned by (id, bucket), never by id alone
+    assert re.search(r"max\(updated_at#\d+\) windowspecdefinition\(id#\d+, _bucket#\d+", text)
+    assert re.search(r"hashpartitioning\(id#\d+, _bucket#\d+", text)

@@ -125,3 +125,9 @@ def test_sampled_city_prices_whole_sample_is_exact(listings):
 
     full = approx.sampled_city_prices(listings, fraction=1.0).select("city", "average_price", "number_of_listings")
     assert full.collect() == reports.city_prices(listings).collect()
+
+
+def test_sampled_city_prices_repeatable_across_layouts(listings):
+    a = approx.sampled_city_prices(listings, fraction=0.3, min_listings=5).collect()
+    b = approx.sampled_city_prices(listings.repartition(7), fraction=0.3, min_listings=5).collect()
+    assert a == b

@@ -22,7 +22,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     ensure_checkpoint_dir(spark)
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     links = links.checkpoint()
-    labels = links.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    # Initial labels derive from the checkpointed links in one step, so they need no checkpoint of their own.
+    labels = links.select(left).distinct().withColumn("label", F.col(left))
     for _ in range(max_rounds):
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         updated = (

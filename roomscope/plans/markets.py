@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.operators.components import bipartite_components
+from roomscope.operators.components import connected_components
 
 
 def host_market_components(listings: DataFrame) -> DataFrame:
@@ -13,8 +13,11 @@ def host_market_components(listings: DataFrame) -> DataFrame:
 
     The graph links each city value, as stored, to each host_id listing in it.
     """
-    edges = listings.where(F.col("city").isNotNull()).select("city", "host_id")
-    labels = bipartite_components(edges, "city", "host_id")
+    # A letter in front keeps cities and hosts apart and makes a city the smallest node of each component.
+    edges = listings.where(F.col("city").isNotNull()).select(
+        F.concat(F.lit("c"), "city").alias("city"), F.concat(F.lit("h"), "host_id").alias("host"))
+    labels = connected_components(edges, "city", "host").where(F.col("node").startswith("c")).select(
+        F.expr("substring(node, 2)").alias("city"), F.expr("substring(component, 2)").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cities"))
     return (
         labels.join(sizes, "label")

@@ -13,11 +13,18 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.llm import exact_dedup, mixing, packing, simhash
+from roomscope.llm import exact_dedup, mixing, packing, simhash, toxicity
 from roomscope.session import build_session, run_folder
 from roomscope.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are toxic by a model of the labelled ones, at a score of 0.7."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.without_toxic(docs, model, limit=0.7)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal text, keep the one with the smallest id."""
     return exact_dedup.first_copies(docs)
@@ -44,6 +51,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact copies", drop_copies),
     ("near copies", drop_near_copies),
     ("source mix", mix_sources),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,49 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def remainder(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo ``folds`` (a NULL id counts as '')."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def drawn(key: str, seed: int = 11) -> Column:
+    """A row's place in a random order that depends on its id and ``seed`` only."""
+    return F.xxhash64(F.lit(seed), F.col(key))
+
+
+class WordTable:
+    """Numbers for each word of a text, worked out once for words that return.
+
+    ``compute`` takes a list of words, as bytes, and returns one row of numbers
+    for each.  The first KEPT words met stay; later ones are worked out again
+    in each batch of texts, so memory stays bounded.
+    """
+
+    KEPT = 500_000
+
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray]):
+        self.compute, self.place, self.rows = compute, {}, None
+
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(rows, place, sizes): the row number of each word in turn, and the number of words of each text."""
+        split = [text.split() for text in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        new = list(set(chain.from_iterable(split)) - self.place.keys())
+        place, rows, kept = self.place, self.rows, len(self.place)
+        if new or rows is None:
+            found = self.compute(new)
+            rows = found if rows is None else np.concatenate([rows, found])
+            if kept + len(new) > self.KEPT:
+                place = dict(place)
+            place.update(zip(new, range(kept, kept + len(new))))
+            if place is self.place:
+                self.rows = rows
+        return rows, np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum())), sizes
+
+
+_TABLES: dict[str, WordTable] = {}
+
+
+def word_table(model: str, compute: Callable[[list[bytes]], np.ndarray]) -> WordTable:
+    """The table that this Python process keeps for ``model``, so that tasks after the first start with its words."""
+    if model not in _TABLES:
+        _TABLES.clear()
+        _TABLES[model] = WordTable(compute)
+    return _TABLES[model]

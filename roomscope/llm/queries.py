@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.llm import exact_dedup, exact_search, mixing, ngram_lm, packing, simhash
+from roomscope.llm import (
+    exact_dedup, exact_search, language_id, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity)
+from roomscope.llm.common import remainder
 from roomscope.sources.tables import read_table
 
 
@@ -41,3 +43,35 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts among ``documents`` and which document of each stays."""
     return exact_dedup.copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all ``documents``, learned from the ``labels`` of two folds in three."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = remainder("doc_id", 3) == 1
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    return toxicity.toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all ``documents``, learned from the texts and languages of three folds in four."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = remainder("doc_id", 4) == 2
+    models = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy")
+
+
+def good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all ``documents``, learned from the ``labels`` of three folds in four."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = remainder("doc_id", 4) == 2
+    network = quality.fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    return quality.quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of all ``pages``."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))

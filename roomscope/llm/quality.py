@@ -105,20 +105,20 @@ class ByteNetwork:
                 setattr(self, n, (getattr(self, n) - move).astype(np.float32))
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality", sample: int = SAMPLE) -> ByteNetwork:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality",
+        sample: int = SAMPLE) -> ByteNetwork:
     """A network trained on at most ``sample`` random documents of each label, 1 (good) or 0.
 
-    ``labelled`` holds key, text and label.  Only the drawn texts reach the
-    driver, each with at most 16 chunks' worth of bytes from its beginning,
-    middle and end.  The bias is set for the share of good texts overall.
+    Only the drawn texts reach the driver, the long ones as 15 chunks' worth of
+    bytes from their beginning, middle and end.  The bias is set for the share of good texts overall.
     """
-    marked = labelled.where(F.col(quality).isin(0, 1)).select(F.col(key).alias("id"), F.col(quality).cast("int").alias("label"))
+    marked = labels.where(F.col(quality).isin(0, 1)).select(F.col(key).alias("id"), F.col(quality).cast("int").alias("label"))
     drawn_ids = [marked.where(F.col("label") == k).orderBy(drawn("id"), "id").limit(sample) for k in (0, 1)]
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     part = 5 * HOP
     shown = F.when(F.length(whole) <= 3 * part, whole).otherwise(F.concat(
         F.substring(whole, 1, part), F.substring(whole, (F.length(whole) / 2).cast("int"), part), F.substring(whole, -part, part)))
-    chosen = labelled.select(F.col(key).alias("id"), shown.alias("shown")).join(
+    chosen = docs.select(F.col(key).alias("id"), shown.alias("shown")).join(
         F.broadcast(drawn_ids[0].union(drawn_ids[1])), "id").orderBy("id").collect()
     network = ByteNetwork()
     labels = np.array([r["label"] for r in chosen])

@@ -49,7 +49,7 @@ def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from the ``labels`` of two folds in three."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = remainder("doc_id", 3) == 1
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -66,7 +66,7 @@ def good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all ``documents``, learned from the ``labels`` of three folds in four."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = remainder("doc_id", 4) == 2
-    network = quality.fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    network = quality.fit(docs, labels.where(~held_out))
     return quality.quality(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -118,18 +118,19 @@ class ToxicWords:
         return np.log1p(-np.array(highest, np.float64))
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", sample: int = SAMPLE) -> ToxicWords:
-    """Learn from documents labelled 1 (toxic) or 0, from at most ``sample`` random ones.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+        sample: int = SAMPLE) -> ToxicWords:
+    """Learn from the documents that ``labels`` calls 1 (toxic) or 0, at most ``sample`` random ones.
 
-    ``labelled`` holds key, text and label.  A word or beginning counts if it
+    Only the drawn labels are sent to where the texts are read.  A word or beginning counts if it
     is in toxic texts so much more often than by chance that not one of all
     those looked at would be expected to.  Copies of a toxic text make its
     ordinary words look telling too; they are explained away by the words that
     toxic texts share more widely.
     """
-    chosen = labelled.where(F.col(toxic).isNotNull()).select(key, F.col(toxic).cast("int").alias("toxic"))
+    chosen = labels.where(F.col(toxic).isNotNull()).select(key, F.col(toxic).cast("int").alias("toxic"))
     chosen = chosen.orderBy(drawn(key), key).limit(sample)
-    rows = labelled.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key).select("text", "toxic")
+    rows = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key).select("text", "toxic")
 
     def trigrams(batches):
         for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from itertools import chain
@@ -22,8 +23,16 @@ PARTS = 64
 _MARK = "\x01"
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word in lower case and the sign at its end, if both surely get their ids apart from each other."""
+    low = word.lower()
+    if not word.isascii() and ("Σ" in word or len(low) != len(word) or not unicodedata.is_normalized("NFC", word)):
+        return word, ""
+    return (low[:-1], low[-1]) if low[-1] in ".,;:|" and low[-2:-1].isalpha() else (low, "")
+
+
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that never joins characters across white space.
+    """Token ids of whole texts for a tokenizer that ignores case, drops white space and sets words and signs apart.
 
     The ids of a text are then those of its words in turn, and frequent words
     are encoded once.  Words not yet seen are encoded together, with a mark
@@ -36,20 +45,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(_MARK)[0]
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        plain = [w for w in words if b"\x01" not in w]
-        found = {w: self._encode(w.decode("utf-8", "replace")).tobytes() for w in words if b"\x01" in w}
+        """Ids of new words, from those of their stems, which differ less than the words."""
+        split = [_stem(w.decode("utf-8", "replace")) for w in words]
+        new = list({part for pair in split for part in pair if part} - self.stems.keys())
+        if len(self.stems) > KEPT_WORDS:
+            self.stems = {}
+            new = list({part for pair in split for part in pair if part})
+        plain = [w for w in new if _MARK not in w]
+        self.stems.update((w, self._encode(w).tobytes()) for w in new if _MARK in w)
         for start in range(0, len(plain), 20_000):
             some = plain[start: start + 20_000]
-            ids = self._encode(f" {_MARK} ".join(w.decode("utf-8", "replace") for w in some))
+            ids = self._encode(f" {_MARK} ".join(some))
             ends = np.flatnonzero(ids == self.mark)
             raw, bounds = ids.tobytes(), [-1, *ends.tolist(), len(ids)]
-            found.update((w, raw[4 * a + 4: 4 * b]) for w, a, b in zip(some, bounds, bounds[1:]))
-        return found
+            self.stems.update((w, raw[4 * a + 4: 4 * b]) for w, a, b in zip(some, bounds, bounds[1:]))
+        return {w: self.stems[stem] + (self.stems[end] if end else b"") for w, (stem, end) in zip(words, split)}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""

@@ -72,7 +72,7 @@ class CharacterModels:
         keys = list(grams)
         hashes = _hashes(_codes("".join(keys)), n)[n][n - 1:: n] if n > 0 and keys else np.zeros(len(keys), np.uint64)
         order = np.argsort(hashes)
-        rows = np.array([grams[k] for k in keys], np.float32).reshape(-1, len(self.languages))
+        rows = np.array([grams[k] for k in keys], np.float32).reshape(len(keys), len(self.languages))
         return hashes[order], np.concatenate([rows[order], np.full((1, len(self.languages)), missing, np.float32)])
 
     @staticmethod

@@ -18,6 +18,19 @@ from roomscope.llm.simhash import _FOLD
 BACKOFF = 0.4
 #: Distinct n-grams of one order that a range of hashes holds on average, which bounds a task's memory.
 RANGE_GRAMS = 2_000_000
+#: Documents and words in a batch, about; a document is never split.
+BATCH_DOCUMENTS, BATCH_WORDS = 4_000, 1_500_000
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").ravel()
 
 
 def _grams(words: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, order: int):
@@ -47,27 +60,36 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
     of all other batches there, and return with the totals.  An n-gram thus
     travels once a batch, however frequent it is.
     """
+    def encode(keys, split):
+        number = defaultdict(count().__next__)
+        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.uint32)
+        vocabulary = np.fromiter(map(xxhash.xxh64_intdigest, number, repeat(0)), np.uint64, len(number))
+        lists = [keys, pa.array(map(len, split), pa.int64()), pa.array(vocabulary.view(np.int64))]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists), pa.array([_squeezed(words)], pa.binary())],
+            ["keys", "sizes", "vocabulary", "words"])
+
     def encoded(batches):
         for batch in batches:
-            split = [(x or b"").translate(_FOLD).split() for x in batch.column(1).to_pylist()]
-            number = defaultdict(count().__next__)
-            words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int32)
-            vocabulary = np.fromiter(map(xxhash.xxh64_intdigest, number, repeat(0)), np.uint64, len(number))
-            lists = [batch.column(0), pa.array(map(len, split), pa.int64()), pa.array(words), pa.array(vocabulary.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
-                ["keys", "sizes", "words", "vocabulary"])
+            start, split, size = 0, [], 0
+            for at, x in enumerate(batch.column(1), 1):
+                split.append((x.as_py() or b"").translate(_FOLD).split())
+                size += len(split[-1])
+                if len(split) == BATCH_DOCUMENTS or size >= BATCH_WORDS or at == batch.num_rows:
+                    yield encode(batch.column(0).slice(start, at - start), split)
+                    start, split, size = at, [], 0
 
     rows = docs.select(key, F.col(text).cast("binary").alias("text"))
     kind = rows.schema[key].dataType.simpleString()
     batches = stored(
-        rows.mapInArrow(encoded, f"keys array<{kind}>, sizes array<long>, words array<int>, vocabulary array<long>")
+        rows.mapInArrow(encoded, f"keys array<{kind}>, sizes array<long>, vocabulary array<long>, words binary")
         .withColumn("batch", F.monotonically_increasing_id()), "encoded-batches")
-    total = batches.agg(F.sum(F.size("words"))).first()[0] or 0
+    total = batches.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     ranges = max(1, -(-total // RANGE_GRAMS))
 
     def unpack(batch, at):
-        return [batch.column(x).slice(at, 1).flatten().to_numpy(zero_copy_only=False) for x in ("words", "sizes", "vocabulary")]
+        sizes, vocabulary = (batch.column(x).slice(at, 1).flatten().to_numpy(zero_copy_only=False) for x in ("sizes", "vocabulary"))
+        return _unsqueezed(batch.column("words")[at].as_py(), int(sizes.sum())).astype(np.int64), sizes, vocabulary
 
     def distinct(batches):
         """A batch's n-grams and their counts, one row for each order and range."""
@@ -78,37 +100,40 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                     gram, uses = np.unique(gram[there], return_counts=True)
                     part = ((gram >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                     ends = np.searchsorted(part, np.arange(ranges + 1))
-                    offsets = pa.array(ends, pa.int32())
+                    steps = np.diff(gram, prepend=np.uint64(0))  # sorted, so that steps are smaller numbers
+                    steps[ends[:-1][ends[:-1] < ends[1:]]] = gram[ends[:-1][ends[:-1] < ends[1:]]]
+                    cuts = list(zip(ends, ends[1:]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(ranges, batch.column("batch")[at].as_py())), pa.array(np.full(ranges, n, np.int32)),
-                         pa.array(np.arange(ranges, dtype=np.int32)), pa.ListArray.from_arrays(offsets, pa.array(gram.view(np.int64))),
-                         pa.ListArray.from_arrays(offsets, pa.array(uses.astype(np.int32)))],
-                        ["batch", "n", "range", "grams", "uses"])
+                         pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.diff(ends)),
+                         pa.array([_squeezed(steps[a:b]) for a, b in cuts], pa.binary()),
+                         pa.array([_squeezed(uses[a:b]) for a, b in cuts], pa.binary())],
+                        ["batch", "n", "range", "kinds", "steps", "uses"])
 
     def totalled(key, table):
         """Totals over all batches for one order and range, in each batch's own order of n-grams."""
-        rows = [(t, at) for t in table.to_batches() for at in range(t.num_rows)]
-        sent, uses = (
-            [t.column(name).slice(at, 1).flatten().to_numpy(zero_copy_only=False) for t, at in rows] for name in ("grams", "uses"))
-        grams, place = np.unique(np.concatenate(sent), return_inverse=True)
+        sizes = table.column("kinds").to_pylist()
+        steps, uses = ([_unsqueezed(x, size) for x, size in zip(table.column(name).to_pylist(), sizes)] for name in ("steps", "uses"))
+        grams, place = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps]), return_inverse=True)
         totals = np.bincount(place, np.concatenate(uses), len(grams)).astype(np.int64)[place]
-        ends = pa.array(np.cumsum([0, *map(len, sent)]), pa.int32())
-        order, part = (pa.array(np.full(len(rows), x.as_py()), pa.int32()) for x in key)
-        return pa.table({"batch": table.column("batch"), "n": order, "range": part,
-                         "totals": pa.ListArray.from_arrays(ends, pa.array(totals))})
+        ends = np.cumsum([0, *sizes])
+        order, part = (pa.array(np.full(len(sizes), x.as_py()), pa.int32()) for x in key)
+        return pa.table({"batch": table.column("batch"), "n": order, "range": part, "kinds": table.column("kinds"),
+                         "totals": pa.array([_squeezed(totals[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())})
 
     counted = batches.select("batch", "words", "sizes", "vocabulary").mapInArrow(
-        distinct, "batch long, n int, range int, grams array<long>, uses array<int>"
-    ).groupBy("n", "range").applyInArrow(totalled, "batch long, n int, range int, totals array<long>")
+        distinct, "batch long, n int, range int, kinds long, steps binary, uses binary"
+    ).groupBy("n", "range").applyInArrow(totalled, "batch long, n int, range int, kinds long, totals binary")
     # By order, then range: the ascending order of hashes that a batch's distinct n-grams have.
     answers = counted.groupBy("batch").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "range", "totals"))), lambda x: x["totals"])).alias("totals"))
+        F.array_sort(F.collect_list(F.struct("n", "range", "kinds", "totals"))).alias("totals"))
 
     def scored(batches):
         for batch in batches:
             for at in range(batch.num_rows):
                 words, sizes, vocabulary = unpack(batch, at)
-                totals = batch.column("totals").slice(at, 1).flatten().to_numpy(zero_copy_only=False)
+                answer = batch.column("totals")[at].as_py() or []
+                totals = np.concatenate([np.zeros(0, np.int64), *(_unsqueezed(x["totals"], x["kinds"]).astype(np.int64) for x in answer)])
                 doc, start = np.repeat(np.arange(len(sizes)), sizes), 0
                 others = total - np.repeat(sizes, sizes)
                 score = shorter = None

@@ -219,7 +219,13 @@ def feed_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_feed_into_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the valid feed messages to the records and store the merged table as a new version."""
+    """Apply the valid feed messages to the records and store the merged table as a new version.
+
+    Messages that are not valid are stored with their reason.
+    """
+    invalid = feed.parse_feed(_feed(spark, tables_dir)).where("status = 'quarantined'")
+    publish(invalid.select("feed_id", "received_at", "source", "payload", "reason"),
+            f"{store_root(spark, tables_dir)}/feed_quarantine")
     merged = feed.merge_feed_into_records(_records(spark, tables_dir), _feed(spark, tables_dir))
     path = publish(merged, f"{store_root(spark, tables_dir)}/merged_records")
     return spark.read.parquet(path)
@@ -253,7 +259,7 @@ def store_and_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks stored reports against a fresh computation; stores them first if none are stored."""
     root = store_root(spark, tables_dir)
-    if current_path(spark, f"{root}/price_review_counts") is None:
+    if any(current_path(spark, f"{root}/{name}") is None for name, _ in storage.FLAT_REPORTS):
         refresh_listing_reports(spark, tables_dir)
     return storage.report_totals_check(_listings(spark, tables_dir), root)
 

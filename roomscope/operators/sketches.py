@@ -1,9 +1,7 @@
 """Mergeable frequency summaries for approximate top-k.
 
-``frequent_items`` builds a Misra-Gries summary of ``capacity`` counters per
-input partition (exact counts of the partition, less its
-``capacity + 1``-th largest count, keeping the positive ones), then sums the
-partition summaries by item.  Each partition undercounts an item by at most
+``frequent_items`` keeps the ``capacity`` largest counts of each input
+partition and sums them by item, so equally rare items still give an answer.  Each partition undercounts an item by at most
 its rows / (capacity + 1), so the summed estimate undercounts by at most
 N / (capacity + 1) over N rows, and every estimate is a lower bound.  The
 shuffle carries at most ``capacity`` rows per partition, however many
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def partition_summaries(df: DataFrame, item: str, capacity: int) -> DataFrame:
-    """(item, count) rows: one Misra-Gries summary of at most ``capacity`` items per partition."""
+    """(item, count) rows: the counts of the ``capacity`` most frequent items of each partition."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
@@ -30,9 +28,7 @@ def partition_summaries(df: DataFrame, item: str, capacity: int) -> DataFrame:
         if counts is None or counts.empty:
             return
         counts = counts.sort_values(ascending=False, kind="stable")
-        cut = counts.iloc[capacity] if len(counts) > capacity else 0
-        kept = counts.iloc[:capacity] - cut
-        kept = kept[kept > 0]
+        kept = counts.iloc[:capacity]
         yield pd.DataFrame({item: kept.index.astype(object), "count": kept.to_numpy(dtype="int64")})
 
     return df.select(item).where(F.col(item).isNotNull()).mapInPandas(

@@ -30,11 +30,13 @@ from roomscope.schemas import CITY_TYPE, HOST_TYPE, NESTED_COLUMNS
 REASONS = ["malformed", "missing_id", "bad_op", "bad_time", "bad_price", "bad_bedrooms"]
 
 # updated_at must look like 2025-06-01T03:08:44Z (fraction optional, Z or a zero offset).
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+ISO_UTC = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)\z"
+PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 # Text of valid JSON that opens with a brace, after JSON whitespace, is an object.
-OBJECT_TEXT = r"^[ \t\n\r]*\{"
-PLAIN_DIGITS = r"^[0-9]+$"
+OBJECT_TEXT = r"\A[ \t\n\r]*\{"
+# A payload is parsed as the first element of an array that this text ends, so that nothing can follow its object.
+END_MARK = "~end"
+PLAIN_DIGITS = r"\A[0-9]+\z"
 
 _INTEGER_TAGS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TAGS = _INTEGER_TAGS + ["FLOAT", "DOUBLE"]
@@ -47,7 +49,7 @@ PARSED_PAYLOAD = "parsed_payload"
 
 def _tag(v: Column, field: str) -> Column:
     """Type tag of a top-level field: NULL if absent, 'VOID' for JSON null, else e.g. 'STRING'."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.variant_get(v, f"$[0].{field}", "variant"))
 
 
 def _is_number(tag: Column) -> Column:
@@ -72,8 +74,8 @@ def classify(messages: DataFrame) -> DataFrame:
     """Validate each message; add status, reason and the parsed fields.
 
     Output columns: the input's columns, then status, reason, id, op,
-    updated_at, price, bedrooms, and ``parsed_payload`` (the payload as
-    VARIANT, from which ``with_record_fields`` takes the record fields where
+    updated_at, price, bedrooms, and ``parsed_payload`` (a VARIANT array whose
+    first element is the payload, from which ``with_record_fields`` takes the record fields where
     they are needed).
 
     The payload is parsed once per row by a generator over a one-element
@@ -83,7 +85,8 @@ def classify(messages: DataFrame) -> DataFrame:
     parsing the text again for every field it mentions, and the rules
     themselves are evaluated once per row.
     """
-    with_v = messages.select(*messages.columns, F.explode(F.array(F.try_parse_json("payload"))).alias("_v"))
+    with_v = messages.select(*messages.columns, F.explode(F.array(
+        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_MARK}"]'))))).alias("_v"))
     v = F.col("_v")
     parsed = with_v.select(
         *messages.columns, "_v",
@@ -92,11 +95,11 @@ def classify(messages: DataFrame) -> DataFrame:
         _tag(v, "updated_at").alias("_ts_t"),
         _tag(v, "price").alias("_price_t"),
         _tag(v, "bedrooms").alias("_beds_t"),
-        F.try_variant_get(v, "$.id", "string").alias("_id"),
-        F.try_variant_get(v, "$.op", "string").alias("_op"),
-        F.try_variant_get(v, "$.updated_at", "string").alias("_ts"),
-        F.try_variant_get(v, "$.price", "string").alias("_price_s"),
-        F.try_variant_get(v, "$.bedrooms", "string").alias("_beds_s"),
+        F.try_variant_get(v, "$[0].id", "string").alias("_id"),
+        F.try_variant_get(v, "$[0].op", "string").alias("_op"),
+        F.try_variant_get(v, "$[0].updated_at", "string").alias("_ts"),
+        F.try_variant_get(v, "$[0].price", "string").alias("_price_s"),
+        F.try_variant_get(v, "$[0].bedrooms", "string").alias("_beds_s"),
     )
     price_t, beds_t = F.col("_price_t"), F.col("_beds_t")
     ts_value = F.col("_ts").try_cast("timestamp")
@@ -108,8 +111,11 @@ def classify(messages: DataFrame) -> DataFrame:
         beds_t.isNull() | (beds_t == "VOID") | _is_integer(beds_t)
         | ((beds_t == "STRING") & F.col("_beds_s").rlike(PLAIN_DIGITS))
     )
+    bedrooms = F.col("_beds_s").try_cast("decimal(38,0)").try_cast("long")
+    beds_ok = beds_ok & (F.col("_beds_s").isNull() | bedrooms.isNotNull())
+    alone = (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.variant_get(v, "$[2]", "variant").isNull()
     reason = (
-        F.when(v.isNull() | ~F.col("payload").rlike(OBJECT_TEXT), "malformed")
+        F.when(v.isNull() | ~F.coalesce(alone, F.lit(False)) | ~F.col("payload").rlike(OBJECT_TEXT), "malformed")
         .when(~F.coalesce((F.col("_id_t") == "STRING") & (F.col("_id") != ""), F.lit(False)), "missing_id")
         .when(~F.coalesce((F.col("_op_t") == "STRING") & F.col("_op").isin("upsert", "delete"), F.lit(False)),
               "bad_op")
@@ -127,7 +133,7 @@ def classify(messages: DataFrame) -> DataFrame:
         F.when(valid, F.col("_op")).alias("op"),
         F.when(valid, ts_value).alias("updated_at"),
         F.when(valid, F.col("_price_s").try_cast("double")).alias("price"),
-        F.when(valid, F.col("_beds_s").try_cast("decimal(38,0)").cast("long")).alias("bedrooms"),
+        F.when(valid, bedrooms).alias("bedrooms"),
         v.alias(PARSED_PAYLOAD),
     )
     # Re-emit the finished columns through a generator as well: a filter on the
@@ -146,12 +152,12 @@ def with_record_fields(messages: DataFrame) -> DataFrame:
     v = F.col(PARSED_PAYLOAD)
     return messages.select(
         *[c for c in messages.columns if c != PARSED_PAYLOAD],
-        F.try_variant_get(v, "$.name", "string").alias("name"),
-        F.try_variant_get(v, "$.host", HOST_TYPE.simpleString()).alias("host"),
-        F.try_variant_get(v, "$.city", CITY_TYPE.simpleString()).alias("city"),
-        F.try_variant_get(v, "$.property_type", "string").alias("property_type"),
-        F.try_variant_get(v, "$.room_type", "string").alias("room_type"),
-        F.try_variant_get(v, "$.amenities", "array<string>").alias("amenities"),
+        F.try_variant_get(v, "$[0].name", "string").alias("name"),
+        F.try_variant_get(v, "$[0].host", HOST_TYPE.simpleString()).alias("host"),
+        F.try_variant_get(v, "$[0].city", CITY_TYPE.simpleString()).alias("city"),
+        F.try_variant_get(v, "$[0].property_type", "string").alias("property_type"),
+        F.try_variant_get(v, "$[0].room_type", "string").alias("room_type"),
+        F.try_variant_get(v, "$[0].amenities", "array<string>").alias("amenities"),
     )
 
 

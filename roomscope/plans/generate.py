@@ -28,8 +28,8 @@ MIN_RESPONSE_RATE, MAX_RESPONSE_RATE = 0.5, 1.0
 # A listing's band is stretched by m in [0.8, 1.2], then its price by a factor in [0.9, 1.1].
 BAND_STRETCH = (0.8, 1.2)
 PRICE_NOISE = (0.9, 1.1)
-PRICE_FLOOR_FACTOR = BAND_STRETCH[0] * PRICE_NOISE[0]
-PRICE_CEILING_FACTOR = BAND_STRETCH[1] * PRICE_NOISE[1]
+PRICE_FLOOR_FACTOR = round(BAND_STRETCH[0] * PRICE_NOISE[0], 6)
+PRICE_CEILING_FACTOR = round(BAND_STRETCH[1] * PRICE_NOISE[1], 6)
 
 # Syllables for invented place and person names.
 _PLACE_HEADS = ["North", "South", "East", "West", "Lake", "River", "Stone", "Green", "Fair", "High",
@@ -210,7 +210,7 @@ def generate_listing_files(spark: SparkSession, bands: DataFrame, full_location:
 
 # --- checking records against the generator's domains ---------------------------------
 
-UUID4 = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
+UUID4 = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}\z"
 DOMAIN_RULES = ["price", "type", "room", "bedrooms", "rate", "amenities", "ids", "place"]
 
 
@@ -223,7 +223,8 @@ def domain_failures(records: DataFrame, bands: DataFrame) -> DataFrame:
     price, am, rate = F.col("price"), F.col("amenities"), F.col("host.response_rate")
     fails = {
         "price": price.isNull() | F.col("_banded").isNull()
-        | (price < F.col("low_price") * PRICE_FLOOR_FACTOR) | (price > F.col("high_price") * PRICE_CEILING_FACTOR),
+        | (price < F.round(F.col("low_price") * PRICE_FLOOR_FACTOR, 6))
+        | (price > F.round(F.col("high_price") * PRICE_CEILING_FACTOR, 6)),
         "type": F.col("_banded").isNull(),
         "room": ~F.coalesce(F.col("room_type").isin(ROOM_TYPES), F.lit(False)),
         "bedrooms": ~F.coalesce(F.col("bedrooms").between(MIN_BEDROOMS, MAX_BEDROOMS), F.lit(False)),

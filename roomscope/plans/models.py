@@ -67,7 +67,7 @@ def price_model(listings: DataFrame, seed: int = 17) -> DataFrame:
     model = pipeline.fit(train)
     return model.transform(test).select(
         "id", "price", F.exp(F.col("prediction")).alias("predicted_price")
-    ).orderBy("id")
+    )
 
 
 def review_score_model(listings: DataFrame, seed: int = 17) -> DataFrame:
@@ -91,7 +91,7 @@ def review_score_model(listings: DataFrame, seed: int = 17) -> DataFrame:
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.0),
     ])
     model = pipeline.fit(train)
-    return model.transform(test).select("id", "rating", F.col("prediction").alias("predicted_rating")).orderBy("id")
+    return model.transform(test).select("id", "rating", F.col("prediction").alias("predicted_rating"))
 
 
 def location_clusters(listings: DataFrame, k: int = 8, seed: int = 3) -> DataFrame:
@@ -156,7 +156,7 @@ def price_anomaly_scores(listings: DataFrame, threshold: float = ANOMALY_THRESHO
         F.exp(median).alias("peer_median_price"),
         score.alias("score"),
         (score >= F.lit(threshold)).alias("is_anomaly"),
-    ).orderBy(F.col("score").desc(), "id")
+    )
 
 
 BROAD_KEYS = ["property_type", "room_type"]

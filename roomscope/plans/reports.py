@@ -13,7 +13,7 @@ their names; the tests run it on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope.functions.text import amenity_items, amenity_set_key, is_plain_city_name
@@ -361,6 +361,16 @@ ORDER BY price DESC, number_of_reviews DESC
 # top cities per property type
 
 
+def exact_mean(price: Column) -> Column:
+    """Mean as a double that depends on the values only, not on their order.
+
+    Summed as decimals with ten places, so that groups with equal means tie.
+    A group with a price too large for that gets its ordinary mean.
+    """
+    exact = price.cast("double").try_cast("decimal(28,10)")
+    return F.when(F.count(exact) == F.count(price), F.avg(exact).cast("double")).otherwise(F.avg(price.cast("double")))
+
+
 def rank_top_cities(groups: DataFrame, k: int, fields: list[str]) -> DataFrame:
     """Per property type, the groups in the ``k`` highest dense ranks of avg_price.
 
@@ -381,7 +391,7 @@ def top_cities_by_property_type(records: DataFrame, k: int = 5) -> DataFrame:
     before ranking, so the window sees one row per (city, type), not per listing.
     """
     groups = records.groupBy(F.col("city.name").alias("name"), "property_type").agg(
-        F.avg(F.col("price").cast("double")).alias("avg_price")
+        exact_mean(F.col("price")).alias("avg_price")
     )
     return rank_top_cities(groups, k, ["name"])
 
@@ -414,7 +424,7 @@ def top_cities_by_country(records: DataFrame, k: int = 5) -> DataFrame:
     """As ``top_cities_by_property_type`` but towns of one name in different countries stay apart."""
     groups = records.groupBy(
         F.col("city.name").alias("name"), F.col("city.country").alias("country"), "property_type"
-    ).agg(F.avg(F.col("price").cast("double")).alias("avg_price"))
+    ).agg(exact_mean(F.col("price")).alias("avg_price"))
     return rank_top_cities(groups, k, ["name", "country"])
 
 
@@ -424,7 +434,7 @@ TOP_CITIES_BY_COUNTRY_SQL = top_cities_sql("listing_records", "city.name", count
 def flat_top_cities(listings: DataFrame, k: int = 5) -> DataFrame:
     """Top cities per property type by mean price, over the flat listing scrape."""
     groups = listings.groupBy(F.col("city").alias("name"), "property_type").agg(
-        F.avg(F.col("price").cast("double")).alias("avg_price")
+        exact_mean(F.col("price")).alias("avg_price")
     )
     return rank_top_cities(groups, k, ["name"])
 
@@ -446,7 +456,6 @@ def host_portfolio(listings: DataFrame) -> DataFrame:
             F.count_distinct("city").alias("cities"),
             F.max("calculated_host_listings_count").alias("reported_count"),
         )
-        .orderBy(F.col("listings").desc(), "host_id")
     )
 
 
@@ -476,7 +485,6 @@ def listing_price_changes(listings: DataFrame) -> DataFrame:
     return (
         per_id.where(F.col("scrapes") >= 2)
         .withColumn("change", F.col("latest_price").cast("double") - F.col("first_price").cast("double"))
-        .orderBy("id")
     )
 
 

@@ -14,19 +14,18 @@ _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 def is_multiline_json(spark: SparkSession, path: str) -> bool:
     """True when the input starts with a line that opens a JSON array without closing it.
 
-    Only the first line is read.  JSON Lines and one-line arrays are read line by
+    Only its first and last characters are brought to the driver.  JSON Lines and one-line arrays are read line by
     line (splittable); an indented array must be parsed whole per file.
     """
     first = (
         spark.read.option("recursiveFileLookup", "true").text(path)
         .where(F.length(F.trim("value")) > 0)
         .limit(1)
+        .select(F.trim("value", F.lit(" \t\r")).alias("line"))
+        .select(F.substring("line", 1, 1).alias("opens"), F.substring("line", -1, 1).alias("ends"))
         .collect()
     )
-    if not first:
-        return False
-    line = first[0]["value"].strip()
-    return line.startswith("[") and not line.endswith("]")
+    return bool(first) and first[0]["opens"] == "[" and first[0]["ends"] != "]"
 
 
 def read_listing_json(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:

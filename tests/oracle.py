@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ["rental_listings", "listing_records", "listing_feed", "price_bands"]
+TABLE_NAMES = ["rental_listings", "listing_records", "listing_feed", "price_bands", "documents"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

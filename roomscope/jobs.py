@@ -15,9 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import approx, feed, generate, markets, models, reports, storage, views
+from roomscope.plans import approx, feed, generate, markets, models, reports, storage, supply, views
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
+from roomscope.sources.listing_csv import read_listings_csv, write_listings_csv
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
 from roomscope.sources.store import current_path, publish
 from roomscope.streaming import feed_stream
@@ -104,6 +105,47 @@ def latest_listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_listing_snapshot(_listings(spark, tables_dir))
 
 
+# --- supply, hosts and data quality over the flat scrape ----------------------------
+
+
+def availability_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.availability_by_city(_listings(spark, tables_dir))
+
+
+def review_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.review_recency(_listings(spark, tables_dir))
+
+
+def host_response_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.host_response_rates(_listings(spark, tables_dir))
+
+
+def price_per_guest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.price_per_guest(_listings(spark, tables_dir))
+
+
+def price_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.price_correlations(_listings(spark, tables_dir))
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.listing_history(_listings(spark, tables_dir))
+
+
+def listing_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.listing_turnover(_listings(spark, tables_dir))
+
+
+def scrape_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.scrape_column_profile(_listings(spark, tables_dir))
+
+
+def converted_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply.converted_city_prices(
+        _listings(spark, tables_dir), tables.read_table(spark, tables_dir, tables.COUNTRY_CURRENCIES),
+        tables.read_table(spark, tables_dir, tables.EXCHANGE_RATES))
+
+
 # --- reports over nested records ----------------------------------------------------
 
 
@@ -275,6 +317,18 @@ def export_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listing_json(spark, path)
 
 
+def export_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat scrape as CSV and return it as read back, typed by header."""
+    path = write_listings_csv(_listings(spark, tables_dir), f"{store_root(spark, tables_dir)}/listing_csv")
+    return read_listings_csv(spark, path, empty_as_null=False)
+
+
+def refresh_reports_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type the scrape in ``rental_listings.csv`` once and store the six listing reports over it."""
+    listings = read_listings_csv(spark, f"{tables_dir.rstrip('/')}/rental_listings.csv")
+    return storage.refresh_listing_reports(listings, store_root(spark, tables_dir))
+
+
 def read_listing_json_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_listing_json_layouts(_records(spark, tables_dir), run_folder(spark, "json_layouts"))
 

@@ -10,7 +10,8 @@ from roomscope.sources.store import publish
 
 
 def read_listings_csv(spark: SparkSession, path: str, sep: str = ",",
-                      date_format: str | None = None, strict: bool = True) -> DataFrame:
+                      date_format: str | None = None, strict: bool = True,
+                      empty_as_null: bool = True) -> DataFrame:
     """Read a listing scrape CSV and type its columns by header, not by position.
 
     Every field is read as text (quoted newlines and doubled quotes kept),
@@ -18,13 +19,15 @@ def read_listings_csv(spark: SparkSession, path: str, sep: str = ",",
     to its library name.  Headers may come in any order; a missing declared
     header is an error; undeclared headers stay text under their normalised
     name.  ``strict`` makes a malformed value fail the job; otherwise it
-    becomes NULL.  A multi-line CSV is parsed one task per file, so convert it
+    becomes NULL.  A field without any text is NULL; a quoted empty text (``""``)
+    is too, unless ``empty_as_null`` is False.  A multi-line CSV is parsed one task per file, so convert it
     once with ``materialize_listings`` before running many reports.
     """
     raw = (
         spark.read.option("header", "true").option("sep", sep)
         .option("multiLine", "true").option("escape", '"').option("quote", '"')
-        .option("mode", "FAILFAST").option("enforceSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "" if empty_as_null else "\0").option("mode", "FAILFAST").option("enforceSchema", "false")
         .csv(path)
     )
     present = set(raw.columns)
@@ -55,3 +58,14 @@ def materialize_listings(df: DataFrame, location: str) -> DataFrame:
     """
     path = publish(df, location)
     return df.sparkSession.read.parquet(path)
+
+
+def write_listings_csv(df: DataFrame, location: str) -> str:
+    """Write listings as a new version of CSV files with the declared headers; return its path.
+
+    ``read_listings_csv`` with ``empty_as_null=False`` reads the same rows back:
+    texts keep their spaces and line breaks, and an empty text stays apart from NULL.
+    """
+    named = df.select(*[F.col(column_name(header)).alias(header) for header, _ in FLAT_HEADERS])
+    return publish(named, location, fmt="csv", options={
+        "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

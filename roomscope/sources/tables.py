@@ -8,6 +8,8 @@ RENTAL_LISTINGS = "rental_listings"
 LISTING_RECORDS = "listing_records"
 LISTING_FEED = "listing_feed"
 PRICE_BANDS = "price_bands"
+COUNTRY_CURRENCIES = "country_currencies"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ["rental_listings", "listing_records", "listing_feed", "price_bands", "documents"]
+TABLE_NAMES = ["rental_listings", "listing_records", "listing_feed", "price_bands", "documents",
+               "country_currencies", "exchange_rates"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

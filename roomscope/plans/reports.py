@@ -361,14 +361,28 @@ ORDER BY price DESC, number_of_reviews DESC
 # top cities per property type
 
 
+def exact_price(price: Column) -> Column:
+    """A price as a decimal with ten places, NULL if it is too large for that or not a number."""
+    return price.cast("double").try_cast("decimal(28,10)")
+
+
+def mean_of_total(total: Column, n: Column) -> Column:
+    """Mean as a double from the sum of ``n`` exact prices; equal means give equal doubles.
+
+    Totals beyond 18 digits are divided as doubles.
+    """
+    exact = F.try_divide(total.try_cast("decimal(28,10)"), n.try_cast("decimal(10,0)"))
+    return F.coalesce(exact.cast("double"), F.try_divide(total.cast("double"), n))
+
+
 def exact_mean(price: Column) -> Column:
-    """Mean as a double that depends on the values only, not on their order.
+    """Mean that depends on the values only, not on their order, so that groups with equal means tie.
 
-    Summed as decimals with ten places, so that groups with equal means tie.
-    A group with a price too large for that gets its ordinary mean.
+    A group with a price too large for exact sums gets its ordinary mean.
     """
-    exact = price.cast("double").try_cast("decimal(28,10)")
-    return F.when(F.count(exact) == F.count(price), F.avg(exact).cast("double")).otherwise(F.avg(price.cast("double")))
+    exact = exact_price(price)
+    return F.when(F.count(exact) == F.count(price), mean_of_total(F.sum(exact), F.count(exact))).otherwise(
+        F.avg(price.cast("double")))
 
 
 def rank_top_cities(groups: DataFrame, k: int, fields: list[str]) -> DataFrame:

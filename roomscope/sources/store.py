@@ -1,78 +1,74 @@
 """Named, versioned datasets.
 
 Storing a dataset never deletes anything: each store writes a new version
-folder, then appends one row to the dataset's commit log.  Readers take the
-newest committed version, so a second store under a name replaces the first
-for every reader, and a store that dies before its commit leaves the previous
-version in place.  Old versions stay on disk until an operator prunes them.
+folder, then adds one empty file to the dataset's commits.  Readers take the
+version with the highest commit number, so a second store under a name
+replaces the first for every reader, whatever the clocks of the machines say,
+and a store that dies before its commit leaves the previous version in place.
+Old versions stay on disk until an operator prunes them.
 
 Layout under ``location``::
 
-    versions/<version>/part-*     data of one store
-    commits/part-*.parquet        (version, committed_at, rows, mark)
+    versions/<version>/part-*             data of one store
+    commits/<number>_<mark>_<version>     one empty file for each store
 
 ``mark`` is an optional number a writer attaches to a version, such as the
-last stream batch folded into it.
+last stream batch folded into it.  The newest commit is found from file names
+alone.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+_COMMIT = re.compile(r"(\d{12})_(-?\d+|none)_([0-9a-f]{32})")
 
-def _new_version() -> str:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as it knows it."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    files, hadoop_path = _file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def _newest(spark: SparkSession, location: str) -> tuple[int, str, str] | None:
+    """(number, mark, version) of the newest commit, or None."""
+    files, folder = _file_system(spark, f"{location.rstrip('/')}/commits")
+    if not files.exists(folder):
+        return None
+    names = (_COMMIT.fullmatch(status.getPath().getName()) for status in files.listStatus(folder))
+    return max(((int(m[1]), m[2], m[3]) for m in names if m), key=lambda c: (c[0], c[2]), default=None)
 
 
 def publish(df: DataFrame, location: str, fmt: str = "parquet",
-            options: dict[str, str] | None = None, rows: int | None = None,
-            mark: int | None = None) -> str:
+            options: dict[str, str] | None = None, mark: int | None = None) -> str:
     """Write ``df`` as a new version of the dataset at ``location``; return its path."""
-    spark = df.sparkSession
-    version = _new_version()
-    path = f"{location.rstrip('/')}/versions/{version}"
+    spark, version, location = df.sparkSession, uuid.uuid4().hex, location.rstrip("/")
+    path = f"{location}/versions/{version}"
     df.write.format(fmt).options(**(options or {})).save(path)
-    commit = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc), rows, mark)],
-        "version string, committed_at timestamp, rows long, mark long",
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/commits")
+    before = _newest(spark, location)
+    number = before[0] + 1 if before else 0
+    files, commit = _file_system(spark, f"{location}/commits/{number:012d}_{'none' if mark is None else mark}_{version}")
+    files.create(commit, False).close()
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
-    except AttributeError:
-        try:
-            spark.read.format("binaryFile").load(path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
-
 def current_commit(spark: SparkSession, location: str) -> tuple[str, int | None] | None:
     """(path, mark) of the newest committed version, or None if nothing was stored."""
-    commits_path = f"{location.rstrip('/')}/commits"
-    if not path_exists(spark, commits_path):
-        return None
-    try:
-        commits = spark.read.parquet(commits_path)
-    except AnalysisException:
-        return None
-    row = commits.agg(F.max(F.struct("version", "mark")).alias("c")).first()
-    if row is None or row["c"] is None:
+    newest = _newest(spark, location)
+    if newest is None:
         return None
-    return f"{location.rstrip('/')}/versions/{row['c']['version']}", row["c"]["mark"]
+    _, mark, version = newest
+    return f"{location.rstrip('/')}/versions/{version}", None if mark == "none" else int(mark)
 
 
 def current_path(spark: SparkSession, location: str) -> str | None:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +91,7 @@ VALID_SINK_SCHEMA = T.StructType([
     T.StructField("property_type", T.StringType()), T.StructField("room_type", T.StringType()),
     T.StructField("amenities", T.ArrayType(T.StringType())),
 ])
+LOG_SCHEMA = T.StructType([VALID_SINK_SCHEMA[c] for c in feed.REVISION_COLUMNS] + [T.StructField("batch_id", T.LongType())])
 QUARANTINE_SINK_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("source", T.StringType()), T.StructField("payload", T.StringType()),
@@ -144,44 +144,50 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
 #
 # Appending a replayed batch again only repeats revisions, and the winner per
 # id is a maximum, so the current records are the same: no write is ever undone.
-# The sums carry the batch they include, so a replayed batch is not counted twice.
+# The sums and the report carry the last batch they include.  Each is brought up
+# to date from what is stored before it (log, then sums, then report, then base),
+# so a run may stop between any two stores and the next one goes on from there.
 
 SUM_TYPE = "decimal(38,10)"
 
 
 def init_records(records: DataFrame, root: str, top_cities: bool = True) -> None:
-    """Start the store from ``records`` unless it already has a base."""
+    """Store what is missing of the base, the sums and the report; ``records`` are the first base."""
     spark = records.sparkSession
     if current_commit(spark, f"{root}/base") is None:
-        path = publish(feed.base_revisions(records), f"{root}/base", mark=-1)
-        if top_cities:
+        publish(feed.base_revisions(records), f"{root}/base", mark=-1)
+    if top_cities:
+        path, mark = current_commit(spark, f"{root}/base")
+        sums = current_commit(spark, f"{root}/city_sums")
+        if sums is None or sums[1] < mark:
             current = feed.latest_revisions(spark.read.parquet(path))
-            sums = _city_sums(_contributions(current, 1))
-            sums_path = publish(sums, f"{root}/city_sums", mark=-1)
-            publish(views.encode_top_cities(top_cities_from_sums(spark.read.parquet(sums_path))),
-                    f"{root}/top_cities", mark=-1)
+            publish(_city_sums(_contributions(current, 1)), f"{root}/city_sums", mark=mark)
+        update_top_cities(spark, root)
 
 
-def _log_between(spark: SparkSession, root: str, after: int, before: int | None) -> DataFrame | None:
+def _log_between(spark: SparkSession, root: str, after: int, through: int | None) -> DataFrame | None:
+    """Revisions of the logged batches after ``after``, up to ``through``; None before the first batch."""
     if not path_exists(spark, f"{root}/log"):
         return None
-    try:
-        log = spark.read.parquet(f"{root}/log")
-    except AnalysisException:
-        return None
-    kept = log.where(F.col("batch_id") > F.lit(after))
-    if before is not None:
-        kept = kept.where(F.col("batch_id") < F.lit(before))
-    return kept.select(*feed.REVISION_COLUMNS)
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log").where(F.col("batch_id") > F.lit(after))
+    if through is not None:
+        log = log.where(F.col("batch_id") <= F.lit(through))
+    return log.select(*feed.REVISION_COLUMNS)
+
 
+def current_revisions(spark: SparkSession, root: str, through_batch: int | None = None,
+                      ids: DataFrame | None = None) -> DataFrame:
+    """Each id's winning revision: the base, then log batches after its mark (up to ``through_batch``).
 
-def current_revisions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Each id's winning revision: the base, then log batches after its mark (and before ``before_batch``)."""
+    With ``ids`` only these listings; others are left out before rows are shuffled by id.
+    """
     path, mark = current_commit(spark, f"{root}/base")
     revisions = spark.read.parquet(path).select(*feed.REVISION_COLUMNS)
-    log = _log_between(spark, root, mark, before_batch)
+    log = _log_between(spark, root, mark, through_batch)
     if log is not None:
         revisions = revisions.unionByName(log)
+    if ids is not None:
+        revisions = revisions.join(ids, "id", "left_semi")
     return feed.latest_revisions(revisions)
 
 
@@ -196,12 +202,12 @@ def compact(spark: SparkSession, root: str, through_batch: int) -> None:
 
 def _contributions(revisions: DataFrame, sign: int) -> DataFrame:
     """Signed per-listing contributions of upsert revisions to the (city, type) sums."""
-    upserts = revisions.where(F.col("op") == "upsert")
-    price = F.col("price").cast(SUM_TYPE)
-    return upserts.select(
+    price = reports.exact_price(F.col("price"))
+    return revisions.where(F.col("op") == "upsert").select(
         F.col("city.name").alias("name"), "property_type",
-        (F.lit(sign) * F.coalesce(price, F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("price_sum"),
-        (F.lit(sign) * F.when(price.isNotNull(), 1).otherwise(0)).cast("long").alias("priced"),
+        (F.lit(sign) * F.coalesce(price, F.lit(0))).cast(SUM_TYPE).alias("price_sum"),
+        F.when(price.isNotNull(), sign).otherwise(0).cast("long").alias("priced"),
+        F.when(F.col("price").isNotNull() & price.isNull(), sign).otherwise(0).cast("long").alias("oversized"),
         F.lit(sign).cast("long").alias("listings"),
     )
 
@@ -209,37 +215,46 @@ def _contributions(revisions: DataFrame, sign: int) -> DataFrame:
 def _city_sums(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("name", "property_type").agg(
         F.sum("price_sum").cast(SUM_TYPE).alias("price_sum"),
-        F.sum("priced").alias("priced"), F.sum("listings").alias("listings"),
+        *[F.sum(c).alias(c) for c in ("priced", "oversized", "listings")],
     ).where(F.col("listings") > 0)
 
 
-def top_cities_from_sums(sums: DataFrame, k: int = 5) -> DataFrame:
-    """The top cities report from per-(city, type) sums: mean of priced listings, dense top ``k``."""
-    groups = sums.select(
-        "name", "property_type",
-        F.when(F.col("priced") > 0, (F.col("price_sum") / F.col("priced")).cast("double")).alias("avg_price"),
-    )
-    return reports.rank_top_cities(groups, k, ["name"])
+def update_city_sums(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Bring the (city, type) sums up to logged batch ``batch_id``.
 
+    Only the ids that the new batches touch are looked up: their revision
+    before is retracted and their revision after is added.
+    """
+    path, mark = current_commit(spark, f"{root}/city_sums")
+    if mark < batch_id:
+        batch = _log_between(spark, root, mark, batch_id)
+        before = current_revisions(spark, root, through_batch=mark, ids=batch.select("id").distinct())
+        after = feed.latest_revisions(before.unionByName(batch))
+        delta = _contributions(before, -1).unionByName(_contributions(after, 1))
+        publish(_city_sums(spark.read.parquet(path).unionByName(delta)), f"{root}/city_sums", mark=batch_id)
 
-def update_city_sums(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Apply one batch's revisions to the (city, type) sums; None if this batch is already in them.
 
-    Only the ids the batch touches are looked up: their revision before the
-    batch is retracted and their revision after it is added, so the work per
-    batch follows the batch, not the table, apart from one filtered scan.
+def update_top_cities(spark: SparkSession, root: str, k: int = 5) -> None:
+    """Store the top cities report again if the sums have moved on since.
+
+    Means are those of the batch report.  Cities with a price too large for
+    exact sums are averaged over their current records.
     """
     path, mark = current_commit(spark, f"{root}/city_sums")
-    if mark is not None and mark >= batch_id:
-        return None
-    touched = batch.select("id").distinct()
-    before = current_revisions(spark, root, before_batch=batch_id).join(touched, "id", "left_semi")
-    after = feed.latest_revisions(before.unionByName(batch.select(*feed.REVISION_COLUMNS)))
-    delta = _contributions(before, -1).unionByName(_contributions(after, 1))
-    previous = spark.read.parquet(path)
-    sums = _city_sums(previous.unionByName(delta))
-    sums_path = publish(sums, f"{root}/city_sums", mark=batch_id)
-    return spark.read.parquet(sums_path)
+    stored = current_commit(spark, f"{root}/top_cities")
+    if stored is not None and stored[1] >= mark:
+        return
+    sums, keys = spark.read.parquet(path), ["name", "property_type"]
+    means = sums.where("oversized = 0").select(
+        *keys, reports.mean_of_total(F.col("price_sum"), F.col("priced")).alias("avg_price"))
+    rest = sums.where("oversized > 0").select(*[F.col(c).alias(f"_{c}") for c in keys])
+    if not rest.isEmpty():
+        records = feed.surviving_records(current_revisions(spark, root, through_batch=mark)).select(
+            F.col("city.name").alias("name"), "property_type", "price")
+        same = [records[c].eqNullSafe(rest[f"_{c}"]) for c in keys]
+        means = means.unionByName(records.join(rest, same, "left_semi").groupBy(*keys).agg(
+            reports.exact_mean(F.col("price")).alias("avg_price")))
+    publish(views.encode_top_cities(reports.rank_top_cities(means, k, ["name"])), f"{root}/top_cities", mark=mark)
 
 
 def start_record_upserts(raw: DataFrame, records: DataFrame, root: str, checkpoint: str,
@@ -259,10 +274,8 @@ def start_record_upserts(raw: DataFrame, records: DataFrame, root: str, checkpoi
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
             f"{root}/log")
         if top_cities:
-            sums = update_city_sums(spark, root, spark.read.parquet(f"{root}/log").where(
-                F.col("batch_id") == batch_id).select(*feed.REVISION_COLUMNS), batch_id)
-            if sums is not None:
-                publish(views.encode_top_cities(top_cities_from_sums(sums)), f"{root}/top_cities", mark=batch_id)
+            update_city_sums(spark, root, batch_id)
+            update_top_cities(spark, root)
         base_mark = current_commit(spark, f"{root}/base")[1]
         if compact_every and (batch_id + 1) % compact_every == 0 and base_mark < batch_id:
             compact(spark, root, batch_id)

@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch results, including across a stop and restart."""
 
+import json
 import os
 import tempfile
 
@@ -8,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roomscope import jobs
-from roomscope.plans import feed
+from roomscope.plans import feed, reports
+from roomscope.sources.store import current_commit, publish
 from roomscope.streaming import feed_stream
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -124,8 +126,65 @@ def test_top_cities_stay_current_across_batches_and_replays(spark):
         feed_stream.start_record_upserts(raw, records, f"{run}/records", f"{run}/ck", compact_every=2).awaitTermination()
     assert_same(feed_stream.stored_top_cities(spark, f"{run}/records"), duck(d), feed_stream.STREAM_TOP_CITIES_SQL)
     # Applying a batch that the sums already hold changes nothing.
-    log = spark.read.parquet(f"{run}/records/log").where("batch_id = 0").drop("batch_id")
-    assert feed_stream.update_city_sums(spark, f"{run}/records", log, 0) is None
+    sums = current_commit(spark, f"{run}/records/city_sums")
+    feed_stream.update_city_sums(spark, f"{run}/records", 0)
+    assert current_commit(spark, f"{run}/records/city_sums") == sums
+
+
+@pytest.mark.parametrize("stop", range(1, 8))
+def test_records_survive_a_stop_after_any_store(spark, monkeypatch, stop):
+    """Stores in order: base, sums, report; then sums, report, base for each of two batches."""
+    d = tables("sf0.001")
+    landing, names = split_feed(spark, d, 2)
+    publish_files(landing, names)
+    run = tempfile.mkdtemp(prefix="stops-")
+    records = spark.read.parquet(f"{d}/listing_records.parquet")
+    stores = []
+
+    def stopping(*args, **kwargs):
+        path = publish(*args, **kwargs)
+        stores.append(path)
+        if len(stores) == stop:
+            raise RuntimeError("stopped for the test")
+        return path
+
+    def start():
+        raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+        feed_stream.start_record_upserts(raw, records, f"{run}/records", f"{run}/ck", compact_every=1).awaitTermination()
+
+    monkeypatch.setattr(feed_stream, "publish", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        start()
+    start()
+    assert_same(feed_stream.current_records(spark, f"{run}/records"), duck(d), feed.MERGE_FEED_INTO_RECORDS_SQL)
+    assert_same(feed_stream.stored_top_cities(spark, f"{run}/records"), duck(d), feed_stream.STREAM_TOP_CITIES_SQL)
+
+
+def test_stream_means_equal_batch_means(spark):
+    # Made-up messages: three prices whose mean has no end, and one price far beyond exact sums.
+    prices = [("a", "Rome", 100.5), ("b", "Rome", 100.25), ("c", "Rome", 100.25), ("d", "Oslo", 1e300), ("e", "Oslo", 5.0)]
+    rows = [(i, "crawler", json.dumps({"id": id, "op": "upsert", "updated_at": "2025-06-01T00:00:00Z", "price": price,
+                                       "property_type": "Loft", "city": {"name": city, "country": "X"}}))
+            for i, (id, city, price) in enumerate(prices)]
+    landing = tempfile.mkdtemp(prefix="means-")
+    spark.createDataFrame(rows, "feed_id long, source string, payload string").withColumn(
+        "received_at", F.timestamp_seconds(F.lit(1748736000))).coalesce(1).write.parquet(f"{landing}/staging/listing_feed_1.parquet")
+    publish_files(landing, ["listing_feed_1.parquet"])
+    run = tempfile.mkdtemp(prefix="means-run-")
+    none = spark.read.parquet(f"{tables('sf0.001')}/listing_records.parquet").where("false")
+    raw = feed_stream.read_feed_stream(spark, landing)
+    feed_stream.start_record_upserts(raw, none, f"{run}/records", f"{run}/ck").awaitTermination()
+    batch = reports.top_cities_by_property_type(feed_stream.current_records(spark, f"{run}/records"))
+    assert feed_stream.stored_top_cities(spark, f"{run}/records").collect() == batch.collect()
+
+
+def test_batches_shuffle_only_the_listings_they_touch(spark):
+    d = tables("sf0.001")
+    root = tempfile.mkdtemp(prefix="touched-")
+    feed_stream.init_records(spark.read.parquet(f"{d}/listing_records.parquet"), root, top_cities=False)
+    some = spark.range(3).select(F.col("id").cast("string"))
+    plan = feed_stream.current_revisions(spark, root, ids=some)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")
 
 
 def test_flag_first_marks_smallest_across_chunks(spark):

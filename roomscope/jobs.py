@@ -10,7 +10,6 @@ in a store kept per input folder, so a rerun replaces what an earlier run stored
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,25 +234,19 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.listing_feed(spark, tables_dir)
 
 
+def _stored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed parsed once and stored by status, so that each reader scans only the part it needs.
+
+    Valid messages have all record fields, quarantined ones their reason and payload.
+    """
+    parsed = feed.with_record_fields(feed.parse_feed(_feed(spark, tables_dir))).withColumn(
+        "payload", F.when(F.col("status") == "quarantined", F.col("payload")))
+    return spark.read.parquet(publish(parsed, f"{store_root(spark, tables_dir)}/feed_parsed", partition_by=("status",)))
+
+
 def parse_listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the feed, store valid and quarantined messages as two tables, return both."""
-    parsed = feed.parse_feed(_feed(spark, tables_dir))
-    root = store_root(spark, tables_dir)
-    outputs = [
-        (feed.with_record_fields(feed.valid_messages(parsed)).drop("payload"), f"{root}/feed_valid"),
-        (parsed.where("status = 'quarantined'").select("feed_id", "received_at", "source", "payload", "reason"),
-         f"{root}/feed_quarantine"),
-    ]
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        valid_path, quarantine_path = pool.map(lambda o: publish(*o), outputs)
-    valid = spark.read.parquet(valid_path).select(*feed.PARSED_COLUMNS)
-    quarantined = spark.read.parquet(quarantine_path).select(
-        "feed_id", "received_at", F.lit("quarantined").alias("status"), "reason",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("id", "string"), ("op", "string"), ("updated_at", "timestamp"), ("price", "double"),
-           ("bedrooms", "long")]],
-    )
-    return valid.unionByName(quarantined)
+    """Parse the feed, store valid and quarantined messages apart, return both."""
+    return _stored_feed(spark, tables_dir).select(*feed.PARSED_COLUMNS)
 
 
 def feed_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,10 +258,7 @@ def merge_feed_into_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Messages that are not valid are stored with their reason.
     """
-    invalid = feed.parse_feed(_feed(spark, tables_dir)).where("status = 'quarantined'")
-    publish(invalid.select("feed_id", "received_at", "source", "payload", "reason"),
-            f"{store_root(spark, tables_dir)}/feed_quarantine")
-    merged = feed.merge_feed_into_records(_records(spark, tables_dir), _feed(spark, tables_dir))
+    merged = feed.apply_messages(_records(spark, tables_dir), feed.valid_messages(_stored_feed(spark, tables_dir)))
     path = publish(merged, f"{store_root(spark, tables_dir)}/merged_records")
     return spark.read.parquet(path)
 

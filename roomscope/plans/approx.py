@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.functions.draws import uniform
 from roomscope.operators.sketches import frequent_items
 from roomscope.plans.reports import city_price_rows
 
@@ -57,14 +56,15 @@ def sampled_city_prices(listings: DataFrame, fraction: float = 0.1, seed: int =
                         min_listings: int = 100, limit: int = 20) -> DataFrame:
     """The city price report estimated from a Bernoulli sample of listings, for fast previews.
 
-    A row is sampled when a hash-keyed draw on its (id, scrape_id) falls below
-    ``fraction``, so the same seed picks the same rows on any cluster layout.
+    A row is sampled when a hash of ``seed`` and its (id, scrape_id) falls into
+    the lowest ``fraction``, so the same seed picks the same rows on any cluster
+    layout.  Rows are drawn before their city names are checked.
     The listing threshold applies to the estimated city size (sampled rows
     divided by ``fraction``); ``sampled_rows`` shows how many rows support
     each estimate.
     """
-    key = F.concat_ws(":", F.col("id"), F.col("scrape_id"))
-    sample = city_price_rows(listings).where(uniform(seed, "city_price_sample", key) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "scrape_id"), F.lit(1_000_000))
+    sample = city_price_rows(listings.where(draw < F.lit(round(fraction * 1_000_000))))
     per_city = sample.groupBy("city").agg(
         F.avg("price").alias("average_price"),
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("number_of_listings"),

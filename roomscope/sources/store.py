@@ -50,11 +50,12 @@ def _newest(spark: SparkSession, location: str) -> tuple[int, str, str] | None:
 
 
 def publish(df: DataFrame, location: str, fmt: str = "parquet",
-            options: dict[str, str] | None = None, mark: int | None = None) -> str:
+            options: dict[str, str] | None = None, mark: int | None = None,
+            partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the dataset at ``location``; return its path."""
     spark, version, location = df.sparkSession, uuid.uuid4().hex, location.rstrip("/")
     path = f"{location}/versions/{version}"
-    df.write.format(fmt).options(**(options or {})).save(path)
+    df.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(path)
     before = _newest(spark, location)
     number = before[0] + 1 if before else 0
     files, commit = _file_system(spark, f"{location}/commits/{number:012d}_{'none' if mark is None else mark}_{version}")

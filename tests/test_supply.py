@@ -31,6 +31,15 @@ def test_report_matches_sql(spark, name, folder):
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), REPORTS[name])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_snapshot_has_each_listing_once(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    columns = ["id", "scrape_id", "city", "price", "number_of_reviews"]
+    sql = f"""SELECT DISTINCT {', '.join(columns)} FROM rental_listings
+              WHERE (id, scrape_id) IN (SELECT (id, max(scrape_id)) FROM rental_listings GROUP BY id)"""
+    assert_same(jobs.latest_listing_snapshot(spark, tables).select(*columns), duck(tables), sql)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_converted_prices_match_sql(spark, folder):
     tables = os.path.join(data_root(), folder)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.llm.common import drawn, word_table
@@ -15,7 +15,7 @@ from roomscope.llm.common import drawn, word_table
 ORDER = 4
 #: What each seen n-gram's count is lowered by, for n-grams not yet seen.
 DISCOUNT = 0.75
-#: Labelled documents of each language that the models are fitted on, at most.
+#: Labelled documents of each language that the models are fitted on, about, if there are more.
 SAMPLE = 2_000
 
 
@@ -108,15 +108,14 @@ class CharacterModels:
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
         sample: int = SAMPLE, order: int = ORDER) -> CharacterModels:
-    """Models of the languages in column ``lang``, from at most ``sample`` random documents of each.
+    """Models of the languages in column ``lang``, from about ``sample`` random documents of each, or all if there are fewer.
 
     Rows without a language or text are left out.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    draws = rows.select(F.col(lang).alias("_lang"), drawn(key).alias("_draw"))
-    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_draw"))
-    last = draws.withColumn("_rank", rank).where(F.col("_rank") <= sample).groupBy("_lang").agg(F.max("_draw").alias("_last"))
-    chosen = rows.join(F.broadcast(last), F.col(lang) == F.col("_lang")).where(drawn(key) <= F.col("_last"))
+    shares = rows.groupBy(F.col(lang).alias("_lang")).agg((F.lit(sample) / F.count(F.lit(1))).alias("_share"))
+    place = F.pmod(drawn(key), F.lit(1 << 32)) / (1 << 32)  # from 0 to 1, the same in every run
+    chosen = rows.join(F.broadcast(shares), F.col(lang) == F.col("_lang")).where(place < F.col("_share"))
 
     def counted(batches):
         for batch in batches:

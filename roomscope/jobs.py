@@ -368,7 +368,7 @@ def listing_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
     raw = feed_stream.read_feed_table_stream(spark, tables_dir)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/ingest", f"{run}/checkpoints/ingest"))
+    feed_stream.start_ingest(raw, f"{run}/ingest", f"{run}/checkpoints/ingest").awaitTermination()
     return f"{run}/ingest"
 
 
@@ -413,7 +413,7 @@ def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_late_revisions")
     valid = feed_stream.read_valid_stream(spark, _ingest(spark, tables_dir, run))
     feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/checkpoints/late").awaitTermination()
-    return spark.read.parquet(f"{run}/late").orderBy("feed_id")
+    return feed_stream.read_late_revisions(spark, f"{run}/late")
 
 
 # --- approximate reports and markets -----------------------------------------------

@@ -4,30 +4,31 @@ The feed is a folder where Parquet files of messages arrive in feed_id
 order.  Each job is a streaming query with its own checkpoint, so a stopped
 job restarts from its saved progress.
 
-The queries form a chain.  Ingest reads the raw feed, marks each payload's
-first delivery (``flag_first``, state keyed by payload), validates it with the
-batch parser's rules and writes two exactly-once file sinks: valid messages
-with all their parsed fields, and quarantined ones with their reason.  Late
-revisions, daily prices and the per-hour valid counts stream from the valid
-sink; per-hour message counts stream from the raw feed.  Record upserts read
-the raw feed directly: a redelivered payload is the same revision, so
+The queries form a chain.  Ingest reads the raw feed, keeps each payload's
+first delivery (state keyed by a digest of the payload), validates it with the
+batch parser's rules and writes, exactly once, valid messages with all their
+parsed fields to one folder and quarantined ones with their reason to another.
+Late revisions and the per-hour valid counts stream from the valid messages;
+per-hour message counts and daily prices stream from the raw feed.  Record
+upserts read the raw feed too: a redelivered payload is the same revision, so
 applying it twice changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roomscope.operators.running import max_before
 from roomscope.plans import feed, reports, views
 from roomscope.schemas import CITY_TYPE, FEED_SCHEMA, HOST_TYPE
 from roomscope.sources.tables import LISTING_FEED, table_path
 from roomscope.sources.store import current_commit, path_exists, publish, read_published
-from roomscope.streaming.state import flag_first, newer_before
 
 FEED_FILES = "listing_feed*.parquet"
 ALL_AVAILABLE = {"availableNow": True}
@@ -57,9 +58,31 @@ def read_feed_table_stream(spark: SparkSession, tables_dir: str,
     return reader.parquet(path)
 
 
-def parsed_stream(raw: DataFrame) -> DataFrame:
-    """Every message with ``first_delivery`` and the parser's status, reason and fields."""
-    return feed.classify(flag_first(raw, ["payload"], "feed_id", "first_delivery"))
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Of messages with equal payload the one with the smallest feed_id, also across micro-batches.
+
+    The state holds a digest for each payload.  Spark's de-duplication keeps
+    the row that a task reads first, so each task puts its rows in feed order
+    before it.  Start such a query within ``sorted_within_tasks``.
+    """
+    keyed = raw.withColumn("_digest", F.unhex(F.sha2("payload", 256)))
+    return keyed.repartition("_digest").sortWithinPartitions("feed_id").dropDuplicates(["_digest"]).drop("_digest")
+
+
+@contextmanager
+def sorted_within_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let queries that start in this block sort rows within the tasks of a micro-batch.
+
+    Spark refuses every sort of a stream, as a stream has no overall order;
+    one within a task promises none and is run like that of a batch job.
+    """
+    setting = "spark.sql.streaming.unsupportedOperationCheck"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def wait_all(queries: Iterable[StreamingQuery]) -> None:
@@ -68,20 +91,18 @@ def wait_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _start(df: DataFrame, sink: str | None, checkpoint: str, trigger: dict, mode: str = "append",
-           batch_fn=None) -> StreamingQuery:
+           batch_fn=None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Start ``df`` into a Parquet file sink at ``sink``, or into ``batch_fn`` per micro-batch."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if batch_fn is not None:
         return writer.foreachBatch(batch_fn).start()
-    return writer.format("parquet").option("path", sink).start()
+    return writer.format("parquet").partitionBy(*partition_by).option("path", sink).start()
 
 
-# --- ingest: valid and quarantined messages to two sinks --------------------------------
+# --- ingest: valid and quarantined messages to folders of their own ---------------------
 
 
-VALID_SINK_COLUMNS = feed.PARSED_COLUMNS + [
-    "source", "name", "host", "city", "property_type", "room_type", "amenities"]
-VALID_SINK_SCHEMA = T.StructType([
+INGESTED_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("id", T.StringType()), T.StructField("op", T.StringType()),
@@ -89,50 +110,37 @@ VALID_SINK_SCHEMA = T.StructType([
     T.StructField("bedrooms", T.LongType()), T.StructField("source", T.StringType()),
     T.StructField("name", T.StringType()), T.StructField("host", HOST_TYPE), T.StructField("city", CITY_TYPE),
     T.StructField("property_type", T.StringType()), T.StructField("room_type", T.StringType()),
-    T.StructField("amenities", T.ArrayType(T.StringType())),
-])
-LOG_SCHEMA = T.StructType([VALID_SINK_SCHEMA[c] for c in feed.REVISION_COLUMNS] + [T.StructField("batch_id", T.LongType())])
-QUARANTINE_SINK_SCHEMA = T.StructType([
-    T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("source", T.StringType()), T.StructField("payload", T.StringType()),
-    T.StructField("reason", T.StringType()),
+    T.StructField("amenities", T.ArrayType(T.StringType())), T.StructField("payload", T.StringType()),
 ])
+LOG_SCHEMA = T.StructType([INGESTED_SCHEMA[c] for c in feed.REVISION_COLUMNS] + [T.StructField("batch_id", T.LongType())])
 
 
-def start_ingest(raw: DataFrame, out_root: str, checkpoint_root: str,
-                 trigger: dict = ALL_AVAILABLE) -> list[StreamingQuery]:
-    """Write first deliveries to ``<out>/valid`` and ``<out>/quarantined`` (file sinks, exactly once)."""
-    first = parsed_stream(raw).where("first_delivery")
-    valid = feed.with_record_fields(first.where(F.col("status") == "valid")).select(*VALID_SINK_COLUMNS)
-    quarantined = first.where(F.col("status") == "quarantined").select(
-        "feed_id", "received_at", "source", "payload", "reason")
-    return [
-        _start(valid, f"{out_root}/valid", f"{checkpoint_root}/valid", trigger),
-        _start(quarantined, f"{out_root}/quarantined", f"{checkpoint_root}/quarantined", trigger),
-    ]
+def start_ingest(raw: DataFrame, out: str, checkpoint: str, trigger: dict = ALL_AVAILABLE) -> StreamingQuery:
+    """Write first deliveries to ``<out>/status=valid`` and ``<out>/status=quarantined``, each exactly once.
 
+    One query writes both, so a micro-batch is committed to both or to none.
+    Quarantined messages keep their payload.
+    """
+    parsed = feed.with_record_fields(feed.classify(first_deliveries(raw))).withColumn(
+        "payload", F.when(F.col("status") == "quarantined", F.col("payload")))
+    with sorted_within_tasks(raw.sparkSession):
+        return _start(parsed.select(*INGESTED_SCHEMA.names), out, checkpoint, trigger, partition_by=("status",))
 
-def read_valid_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    """The ingest's valid sink as a stream.
+
+def read_valid_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The valid messages of an ingest as a stream.
 
     Each trigger reads whole committed ingest batches (the file sink commits a
     batch's files together), so batches follow feed order.  Files inside one
     ingest batch are not in feed order, which is why this stream is not
     rate-limited by file.
     """
-    return spark.readStream.schema(VALID_SINK_SCHEMA).parquet(f"{out_root}/valid")
+    return spark.readStream.schema(INGESTED_SCHEMA).parquet(out).where(F.col("status") == "valid")
 
 
-def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
-    """Both ingest sinks as rows of the batch parser's output."""
-    valid = spark.read.schema(VALID_SINK_SCHEMA).parquet(f"{out_root}/valid").select(*feed.PARSED_COLUMNS)
-    quarantined = spark.read.schema(QUARANTINE_SINK_SCHEMA).parquet(f"{out_root}/quarantined").select(
-        "feed_id", "received_at", F.lit("quarantined").alias("status"), "reason",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("id", "string"), ("op", "string"), ("updated_at", "timestamp"), ("price", "double"),
-           ("bedrooms", "long")]],
-    )
-    return valid.unionByName(quarantined)
+def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """All ingested messages as rows of the batch parser's output."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(*feed.PARSED_COLUMNS)
 
 
 # --- record upserts: merge-on-read records store ----------------------------------------
@@ -372,8 +380,7 @@ def daily_prices(raw: DataFrame, lateness: str = "8 days") -> DataFrame:
     watermark keeps each day's state for ``lateness`` behind the latest event
     time, longer than any message is promised to lag.
     """
-    valid = feed.with_record_fields(parsed_stream(raw).where(
-        F.col("first_delivery") & (F.col("status") == "valid")))
+    valid = feed.with_record_fields(feed.classify(first_deliveries(raw)).where(F.col("status") == "valid"))
     upserts = valid.where(F.col("op") == "upsert")
     per_day = upserts.withWatermark("updated_at", lateness).groupBy(
         F.window("updated_at", "1 day").alias("w"), "property_type"
@@ -387,19 +394,61 @@ def start_daily_prices(raw: DataFrame, location: str, checkpoint: str,
     def save(batch: DataFrame, batch_id: int) -> None:
         _upsert_result(batch, location, ["day", "property_type"], batch_id)
 
-    return _start(daily_prices(raw), None, checkpoint, trigger, mode="update", batch_fn=save)
+    with sorted_within_tasks(raw.sparkSession):
+        return _start(daily_prices(raw), None, checkpoint, trigger, mode="update", batch_fn=save)
+
+
+# --- late revisions -------------------------------------------------------------------
+#
+# <root>/log      every valid message with the newest earlier revision, partitioned by batch_id
+# <root>/newest   versioned table of each listing's newest revision, mark = last batch in it
+#
+# A batch that is replayed appends the same rows again; readers drop repeats.
+
+SEEN_SCHEMA = "feed_id long, id string, updated_at timestamp, newer_updated_at timestamp, batch_id long"
+#: Feed id that stands for all earlier batches.
+EARLIER = -(1 << 62)
+
 
+def newest_revisions(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
+    """(id, updated_at): the newest revision of listings seen before ``before_batch``; an id may come up repeatedly."""
+    commit = current_commit(spark, f"{root}/newest")
+    none = spark.range(0).select(F.col("id").cast("string"), F.lit(None).cast("timestamp").alias("updated_at"))
+    seen = none if commit is None else spark.read.parquet(commit[0])
+    if path_exists(spark, f"{root}/log"):
+        after = -1 if commit is None else commit[1]
+        log = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/log")
+        seen = seen.unionByName(log.where(F.col("batch_id").between(after + 1, before_batch - 1)).select("id", "updated_at"))
+    return seen
 
-def late_revisions(valid: DataFrame) -> DataFrame:
-    """Valid messages that arrive after a newer revision of the same listing."""
-    seen = newer_before(valid.select("feed_id", "id", "updated_at"), "id", "feed_id", "updated_at",
-                        "newer_updated_at")
-    return seen.where(F.col("newer_updated_at") > F.col("updated_at"))
 
+def start_late_revisions(valid: DataFrame, root: str, checkpoint: str, trigger: dict = ALL_AVAILABLE,
+                         compact_every: int = 10) -> StreamingQuery:
+    """Compare each valid message with the newest earlier revision of its listing.
 
-def start_late_revisions(valid: DataFrame, sink: str, checkpoint: str,
-                         trigger: dict = ALL_AVAILABLE) -> StreamingQuery:
-    return _start(late_revisions(valid), sink, checkpoint, trigger)
+    Earlier batches enter as one more message per listing, and only for
+    listings that the batch touches; ``max_before`` spreads busy listings.
+    """
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("feed_id", "id", "updated_at")
+        earlier = newest_revisions(spark, root, batch_id).join(rows.select("id").distinct(), "id", "left_semi")
+        earlier = earlier.groupBy("id").agg(F.max("updated_at").alias("updated_at")).withColumn("feed_id", F.lit(EARLIER))
+        seen = max_before(rows.unionByName(earlier), "id", "feed_id", "updated_at", "newer_updated_at")
+        seen.where(F.col("feed_id") > EARLIER).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "append").partitionBy("batch_id").parquet(f"{root}/log")
+        commit = current_commit(spark, f"{root}/newest")
+        if (batch_id + 1) % compact_every == 0 and (commit is None or commit[1] < batch_id):
+            publish(newest_revisions(spark, root, batch_id + 1).groupBy("id").agg(F.max("updated_at").alias("updated_at")),
+                    f"{root}/newest", mark=batch_id)
+
+    return _start(valid, None, checkpoint, trigger, batch_fn=apply_batch)
+
+
+def read_late_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages that arrived after a newer revision of the same listing."""
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/log").where(
+        F.col("newer_updated_at") > F.col("updated_at")).drop("batch_id").distinct()
 
 
 def read_result(spark: SparkSession, location: str) -> DataFrame:

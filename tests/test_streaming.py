@@ -66,11 +66,11 @@ def test_ingest_resumes_after_stop(spark):
     run = tempfile.mkdtemp(prefix="ingest-")
     publish_files(landing, names[:3])
     raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/out", f"{run}/ck"))
+    feed_stream.start_ingest(raw, f"{run}/out", f"{run}/ck").awaitTermination()
     first_part = feed_stream.read_ingested(spark, f"{run}/out").count()
     publish_files(landing, names[3:])
     raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/out", f"{run}/ck"))
+    feed_stream.start_ingest(raw, f"{run}/out", f"{run}/ck").awaitTermination()
     got = feed_stream.read_ingested(spark, f"{run}/out")
     assert 0 < first_part < got.count()
     assert got.count() == got.select("feed_id").distinct().count()
@@ -89,7 +89,8 @@ def test_upserts_resume_after_stop_with_compaction(spark):
     assert_same(feed_stream.current_records(spark, f"{run}/records"), duck(d), feed.MERGE_FEED_INTO_RECORDS_SQL)
 
 
-def test_late_revision_state_across_batches(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_late_revision_state_across_batches(spark, compact_every):
     # Made-up messages for one listing: the third arrives after a newer revision.
     rows = [
         (1, "2025-06-01 00:00:00", "crawler", '{"id": "a", "op": "upsert", "updated_at": "2025-06-01T00:00:00Z"}'),
@@ -105,14 +106,15 @@ def test_late_revision_state_across_batches(spark):
         name = f"listing_feed_{i}.parquet"
         df.where(F.col("feed_id") == i + 1).coalesce(1).write.parquet(f"{landing}/staging/{name}")
         names.append(name)
-    publish_files(landing, names)
     run = tempfile.mkdtemp(prefix="late-run-")
-    raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in"))
-    valid = feed_stream.read_valid_stream(spark, f"{run}/in")
-    feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late").awaitTermination()
-    got = [(r["feed_id"], r["id"]) for r in spark.read.parquet(f"{run}/late").collect()]
-    assert got == [(3, "a")]
+    for chunk in (names[:2], names[2:3], names[3:]):
+        publish_files(landing, chunk)
+        raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
+        feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in").awaitTermination()
+        valid = feed_stream.read_valid_stream(spark, f"{run}/in")
+        feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late", compact_every=compact_every).awaitTermination()
+    got = [(r["feed_id"], r["id"], r["newer_updated_at"].day) for r in feed_stream.read_late_revisions(spark, f"{run}/late").collect()]
+    assert got == [(3, "a", 3)]
 
 
 def test_top_cities_stay_current_across_batches_and_replays(spark):
@@ -187,21 +189,22 @@ def test_batches_shuffle_only_the_listings_they_touch(spark):
     assert plan.index("Window") < plan.index("LeftSemi")
 
 
-def test_flag_first_marks_smallest_across_chunks(spark):
-    # Made-up stream rows: one key with many copies in one micro-batch, arriving in no order.
-    landing = tempfile.mkdtemp(prefix="flag-")
-    rows = [(i, "hot" if i % 3 else f"k{i}") for i in [17, 4, 9, 30, 2, 11, 5, 26, 8, 1, 21, 14]]
-    spark.createDataFrame(rows, "o long, k string").repartition(4).write.parquet(f"{landing}/in")
-    stream = spark.readStream.schema("o long, k string").parquet(f"{landing}/in")
-    from roomscope.streaming.state import flag_first
-    flagged = flag_first(stream, ["k"], "o", "first")
-    q = flagged.writeStream.format("parquet").option("path", f"{landing}/out").option(
-        "checkpointLocation", f"{landing}/ck").trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = {(r["o"], r["k"], r["first"]) for r in spark.read.parquet(f"{landing}/out").collect()}
-    hot = sorted(o for o, k in rows if k == "hot")
-    assert len(got) == len(rows)
-    assert {(o, k) for o, k, f in got if f} == {(hot[0], "hot")} | {(o, k) for o, k in rows if k != "hot"}
+def test_first_delivery_is_the_smallest_feed_id_of_many_copies(spark):
+    # Made-up messages: one payload with many copies in one micro-batch, arriving in no order, and again later.
+    landing = tempfile.mkdtemp(prefix="copies-")
+    rows = [(i, "crawler", "again" if i % 3 else f"once {i}") for i in [17, 4, 9, 30, 2, 11, 5, 26, 8, 1, 21, 14]]
+    later = [(40, "crawler", "again"), (41, "crawler", "new"), (42, "crawler", "once 9")]
+    run = tempfile.mkdtemp(prefix="copies-run-")
+    for messages in (rows, later):
+        spark.createDataFrame(messages, "feed_id long, source string, payload string").withColumn(
+            "received_at", F.timestamp_seconds(F.lit(1748736000))).repartition(4).write.mode("append").parquet(f"{landing}/in")
+        raw = feed_stream.read_feed_stream(spark, f"{landing}/in", pattern="*.parquet")
+        query = feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck")
+        query.awaitTermination()
+        assert "Python" not in query._jsq.explainInternal(False)
+    got = sorted(r["feed_id"] for r in feed_stream.read_ingested(spark, f"{run}/in").collect())
+    assert got == [1, 9, 21, 30, 41]
+    assert spark.conf.get("spark.sql.streaming.unsupportedOperationCheck") == "true"
 
 
 def test_feed_without_valid_messages(spark):
@@ -215,12 +218,12 @@ def test_feed_without_valid_messages(spark):
     publish_files(landing, ["listing_feed_1.parquet"])
     run = tempfile.mkdtemp(prefix="bad-run-")
     raw = feed_stream.read_feed_stream(spark, landing)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in"))
+    feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in").awaitTermination()
     got = sorted((r["feed_id"], r["reason"]) for r in feed_stream.read_ingested(spark, f"{run}/in").collect())
     assert got == [(1, "malformed"), (2, "missing_id")]
     valid = feed_stream.read_valid_stream(spark, f"{run}/in")
     feed_stream.start_late_revisions(valid, f"{run}/late", f"{run}/ck/late").awaitTermination()
-    assert spark.read.schema("feed_id long").parquet(f"{run}/late").count() == 0
+    assert feed_stream.read_late_revisions(spark, f"{run}/late").count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -230,7 +233,7 @@ def test_hourly_and_daily_over_many_batches(spark, folder):
     publish_files(landing, names)
     run = tempfile.mkdtemp(prefix="agg-")
     raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
-    feed_stream.wait_all(feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in"))
+    feed_stream.start_ingest(raw, f"{run}/in", f"{run}/ck/in").awaitTermination()
     valid = feed_stream.read_valid_stream(spark, f"{run}/in")
     raw = feed_stream.read_feed_stream(spark, landing, max_files_per_trigger=1)
     feed_stream.wait_all(feed_stream.start_hourly_arrivals(raw, valid, f"{run}/hourly", f"{run}/ck/hourly"))

@@ -6,6 +6,7 @@ import math
 import re
 import uuid
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ STANDS_FOR = {
 }
 #: What the channel charges, in nats: a sign for a letter, a sign put between letters, a letter said again.
 SWAPPED, INSERTED, REPEATED = 1.0, 1.0, 0.5
+#: What it charges for a word written with spaces in it, and how much less likely than the best a reading of such a run may be.
+SPACED, DOUBT = 1.0, 4.0
+#: Characters of a word written with spaces in it, at most; a longer one is known by its beginning.
+LONGEST = 30
 #: Labelled documents that weights are learned from, at most.
 SAMPLE = 8_000
 #: A part of a word counts if the texts with it are toxic this often, and if it accounts for this share of them.
@@ -29,6 +34,10 @@ LEAST_CHANCE, LEAST_CREDIT = 0.9, 0.01
 STEMS = (4, 5, 6, 7)
 _EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$|([@$])\1\1+$")
 _PLAIN = re.compile(r"(?!.*(.)\1\1)[^\W\d_]*")
+#: Stands for a space within a run of short words.
+_GAP = "\x1f"
+_SHORT = r"(?=[^ \t-\r])[^\w \t-\r]*+\w?+[^\w \t-\r]*+\w?+[^\w \t-\r]*+(?=[ \t-\r]|\Z)"
+_SHORT_RUN = re.compile(rf"(?<![^ \t-\r]){_SHORT}(?:[ \t-\r]++{_SHORT})++")
 
 
 class Restorer:
@@ -61,7 +70,10 @@ class Restorer:
         word = _EDGES.sub("", word.lower())
         if _PLAIN.fullmatch(word) or not any(map(str.isalpha, word)):
             return word
-        # best[i]: by the last two letters, cost and text of the cheapest reading of the first i characters
+        return self._cheapest(self._readings(word)[-1])[1]
+
+    def _readings(self, word: str) -> list[dict[str, tuple[float, str]]]:
+        """For each number of characters from the start, by the last two letters: cost and text of their cheapest reading."""
         best: list[dict[str, tuple[float, str]]] = [{} for _ in range(len(word) + 1)]
         best[0]["  "] = (0.0, "")
         for i, sign in enumerate(word):
@@ -78,26 +90,56 @@ class Restorer:
                         last = last[1] + letter
                     if spent < best[stop].get(last, (math.inf,))[0]:
                         best[stop][last] = (spent, text + plain)
-        return min((cost + self.cost(last, " "), text) for last, (cost, text) in best[-1].items())[1]
-
-
-def spelled_out(words: list[bytes]) -> list[bytes]:
-    """Words written with a space after each letter: runs of four or more single characters, joined."""
-    found, run = [], []
-    for word in [*words, b"  "]:
-        if len(word.decode("utf-8", "ignore")) == 1:
-            run.append(word)
-        else:
-            if len(run) > 3:
-                found.append(b"".join(run))
-            run = []
-    return found
+        return best
+
+    def _cheapest(self, readings: dict[str, tuple[float, str]]) -> tuple[float, str]:
+        """Cost and text of the likeliest whole word."""
+        return min((cost + (self.cost(last, " ") if text else 0.0), text) for last, (cost, text) in readings.items())
+
+    def joined(self, run: str) -> set[str]:
+        """Words that a run of short words may spell with spaces in them.
+
+        Each space of the run either ends a word or is within one.  A word
+        counts if the likeliest reading of the whole run that has it is at most
+        DOUBT less likely than the best, as letters alone seldom settle where
+        words begin ("a moron" or "am or on").
+        """
+        short = [_EDGES.sub("", x) or x for x in run.lower().split(_GAP)]
+        text, starts = "".join(short), [0, *accumulate(map(len, short))]
+        if not any(map(str.isalpha, text)):
+            return set()
+        found, ahead, behind = [], [0.0] + [math.inf] * len(short), [math.inf] * len(short) + [0.0]
+        for i, first in enumerate(short):
+            start, most = starts[i], max(LONGEST, len(first))
+            readings = self._readings(text[start: start + most])
+            for j in range(i + 1, len(starts)):
+                if starts[j] - start > most:
+                    break
+                cost, word = self._cheapest(readings[starts[j] - start])
+                cost += SPACED if j > i + 1 else 0.0
+                found.append((i, j, cost, word))
+                ahead[j] = min(ahead[j], ahead[i] + cost)
+        for i, j, cost, _ in reversed(found):
+            behind[i] = min(behind[i], cost + behind[j])
+        return {word for i, j, cost, word in found if j > i + 1 and ahead[i] + cost + behind[j] <= ahead[-1] + DOUBT}
+
+    def parts(self, word: bytes) -> list[str]:
+        """What a word of :func:`_texts` is known by: the parts of the plain word, or of all words that a run may spell."""
+        plain = word.decode("utf-8", "replace")
+        return [x for w in self.joined(plain) for x in parts(w)] if _GAP in plain else parts(self.restore(plain))
 
 
 def _texts(column) -> list[bytes]:
-    """Texts in which words spelled letter by letter follow once more as one word."""
-    single = re.compile(rb"(?:^|\s)(?:[^\s\x80-\xbf][\x80-\xbf]*\s+){3}[^\s\x80-\xbf][\x80-\xbf]*(?=\s|$)")
-    return [b" ".join([x, *spelled_out(x.split())]) if single.search(x) else x for x in (y.as_py() or b"" for y in column)]
+    """Texts, each followed by its runs of words of one or two letters, as these may be one word written with spaces in it.
+
+    A run is a single word here, with a sign of its own for each space.
+    """
+    found = []
+    for x in column:
+        text = (x.as_py() or b"").replace(_GAP.encode(), b" ")
+        runs = {_GAP.join(run.split()) for run in _SHORT_RUN.findall(text.decode("utf-8", "replace"))}
+        found.append(b" ".join([text, *(run.encode() for run in runs)]))
+    return found
 
 
 def parts(word: str) -> list[str]:
@@ -113,8 +155,8 @@ class ToxicWords:
 
     def evidence(self, words: list[bytes]) -> np.ndarray:
         """For each word, log(1 - chance) of the most telling part."""
-        get, restore = self.chances.get, self.restorer.restore
-        highest = [max([get(x, 0.0) for x in parts(restore(w.decode("utf-8", "replace")))]) for w in words]
+        get, known_by = self.chances.get, self.restorer.parts
+        highest = [max([get(x, 0.0) for x in known_by(w)], default=0.0) for w in words]
         return np.log1p(-np.array(highest, np.float64))
 
 
@@ -154,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             for x, label in zip(_texts(batch.column(0)), batch.column(1).to_pylist()):
                 words = set(x.split())
                 for w in words - known.keys():
-                    known[w] = parts(restorer.restore(w.decode("utf-8", "replace")))
+                    known[w] = restorer.parts(w)
                 found[label == 1].update({p for w in words for p in known[w]})
                 known = known if len(known) < 500_000 else {}
             names = list(found[0] | found[1])
@@ -180,7 +222,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     def present(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"parts": pa.array([
-                sorted({names[p] for w in set(x.split()) for p in parts(restorer.restore(w.decode("utf-8", "replace"))) if p in names})
+                sorted({names[p] for w in set(x.split()) for p in restorer.parts(w) if p in names})
                 for x in _texts(batch.column(0))], pa.list_(pa.int32()))})
 
     toxic_texts = [r["parts"] for r in rows.where("toxic = 1").mapInArrow(present, "parts array<int>").collect() if r["parts"]]
@@ -211,8 +253,9 @@ def _scores(texts, model: ToxicWords) -> np.ndarray:
 def toxicity(docs: DataFrame, model: ToxicWords, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (key, score), the chance from 0 to 1 that its whole text is toxic.
 
-    Each distinct telling word adds to the score; a text without any, as an
-    empty or NULL one, scores 0.
+    Each distinct telling word adds to the score, and so does the most telling
+    word that a run of short words spells; a text without any, as an empty or
+    NULL one, scores 0.
     """
     def scored(batches):
         for batch in batches:

@@ -242,6 +242,20 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert {r["doc_id"] for r in clean.collect()} == {6, 7, 8}
 
 
+def test_toxic_words_are_found_between_free_word_breaks(spark):
+    # Made-up texts of plain words with mild insults, some of them spelled out.
+    draw = random.Random(7)
+    plain = ("you are a the of on or am in it is to be we class more morning person room scale school music mum cup cat "
+             "glass grass pass paper window garden bottle candle river stone cloud").split()
+    rows = [(k, " ".join(draw.choices(plain, k=30) + (["moron", "scum", "git"] if k % 5 == 0 else [])), "en", "s") for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(spark, rows), labels)
+    tests = ["you are a m o r o n", "you s c u m.", "you g i t", "you are a m 0 r o n !", "a mo r on", "S C U M", "you are in a m o r o n of it",
+             "you are a c l a s s", "we are on it or in a c u p", "is it to be", "1 2 3 4", "- - -", "a . . b", ""]
+    found = toxicity.toxicity(documents(spark, [(k, t, "en", "s") for k, t in enumerate(tests)]), model).collect()
+    assert {tests[r["doc_id"]] for r in found if r["score"] >= 0.7} == set(tests[:7])
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(6)
     plain = ["river", "stone", "cloud", "paper", "window", "garden"]

@@ -23,8 +23,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How expected each document's words are, by bigram counts of all other ``documents``."""
-    return ngram_lm.document_scores(read_table(spark, tables_dir, "documents"), order=2)
+    """How expected each document's words are, by trigram counts of all other ``documents``."""
+    return ngram_lm.document_scores(read_table(spark, tables_dir, "documents"), order=3)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,6 +210,16 @@ def test_overlapping_sources_share_words_at_least_cost():
     assert sum(mixing.route([100, 10], [[0], [0, 1]], [50, 60], 2)) == 70
 
 
+def test_language_model_query_counts_contexts_of_two_words(spark, tmp_path):
+    from roomscope.llm import queries
+
+    rows = [(1, "a b c", "en", "s"), (2, "a b c", "en", "s"), (3, "x b d", "en", "s"), (4, "x b d", "en", "s")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["log_score"] for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    # Of the nine other words one is "a", and "b" follows it; "c" always follows "a b", but only one "b" in three.
+    assert found[1] == pytest.approx(math.log(1 / 9))
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up texts of three invented languages.
     stems = {"aa": ["ka", "to", "mi"], "bb": ["schr", "ung", "ei"], "cc": ["oux", "ille", "ç"]}

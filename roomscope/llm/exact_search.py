@@ -23,11 +23,17 @@ def integer_vectors(vectors: DataFrame, key: str = "vec_id", values: str = "embe
 
 
 def _in_blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors dealt into blocks of about ``size``, one row a block, and the number of blocks."""
+    """Distinct vectors dealt into blocks of about ``size``, one row a block, and the number of blocks.
+
+    Equal rows have one id and so meet in one block.  A digest of its weights
+    tells a vector from others with the same id.
+    """
     blocks = max(1, -(-vectors.count() // size))
     return vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(name)).agg(
-        F.collect_list("id").alias(f"{name}_ids"), F.collect_list(F.size("weights")).alias(f"{name}_sizes"),
-        F.flatten(F.collect_list("weights")).alias(f"{name}_weights")), blocks
+        F.collect_set(F.struct("id", "weights")).alias("rows")).select(
+        name, F.col("rows.id").alias(f"{name}_ids"), F.transform("rows", lambda x: F.size(x["weights"])).alias(f"{name}_sizes"),
+        F.transform("rows", lambda x: F.xxhash64(x["weights"])).alias(f"{name}_digests"),
+        F.flatten("rows.weights").alias(f"{name}_weights")), blocks
 
 
 def _by_term(column: pa.ListArray, sizes: pa.ListArray) -> np.ndarray:
@@ -41,7 +47,7 @@ def _by_term(column: pa.ListArray, sizes: pa.ListArray) -> np.ndarray:
 
 
 def best_in_block(query_ids, queries, ids, postings, k: int):
-    """(query, vector, score) of each query's k best vectors in a block, ties to the smaller id.
+    """(place of the query, vector, score) of each query's k best vectors in a block, ties to the smaller id.
 
     Term at a time: each nonzero term of a query adds its weight times the
     term's postings to the query's array of scores.  A term that most vectors
@@ -65,13 +71,15 @@ def best_in_block(query_ids, queries, ids, postings, k: int):
                 np.add(scores, product, out=scores)
             else:
                 scores[places] += weights * weight
+        own = ids == query_id
+        scores[own] = np.iinfo(kind).min
         best = np.arange(len(ids))
-        if len(ids) > k + 1:  # one more, as the query's own row may be among them
-            least = np.partition(scores, len(ids) - k - 1)[len(ids) - k - 1]
+        if len(ids) > k:
+            least = np.partition(scores, len(ids) - k)[len(ids) - k]
             best = np.flatnonzero(scores >= least)
-        best = best[ids[best] != query_id]
+        best = best[~own[best]]
         best = best[np.lexsort((ids[best], -scores[best].astype(np.int64)))][:k]
-        found.append((np.full(len(best), query_id), ids[best], scores[best].astype(np.int64)))
+        found.append((np.full(len(best), query), ids[best], scores[best].astype(np.int64)))
     return [np.concatenate(x) for x in zip(*found)]
 
 
@@ -81,6 +89,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     Both inputs are (id long, weights array<long>), as :func:`integer_vectors`
     makes them.  Every query meets every vector but those with its own id; ties
     go to the smaller id, and a query with fewer vectors than ``k`` gets all.
+    Rows with equal id and weights count as one, both as queries and as
+    matches.  Different vectors with one id each ask for their own ``k``
+    matches, and each may be a match.
     Scores are exact as long as they fit into 64 bits.
 
     Both sides are dealt into blocks of bounded size.  A task scores one block
@@ -98,13 +109,15 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
                 row = {name: batch.column(name).slice(at, 1) for name in batch.schema.names}
                 query_ids, ids = (row[f"{x}_ids"].flatten().to_numpy(zero_copy_only=False) for x in ("query", "vector"))
                 sides = [_by_term(row[f"{x}_weights"], row[f"{x}_sizes"]) for x in ("query", "vector")]
+                place, found, scores = best_in_block(query_ids, sides[0], ids, sides[1], k)
+                digests = row["query_digests"].flatten().to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in best_in_block(query_ids, sides[0], ids, sides[1], k)],
-                    ["query_id", "vec_id", "score"])
+                    [pa.array(x) for x in (query_ids[place], digests[place], found, scores)],
+                    ["query_id", "digest", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id")
     return (
-        met.mapInArrow(scored, "query_id long, vec_id long, score long")
+        met.mapInArrow(scored, "query_id long, digest long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

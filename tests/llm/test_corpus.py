@@ -120,6 +120,18 @@ def test_best_matches_equal_full_scores(spark, monkeypatch):
     assert set(map(tuple, exact_search.top_matches(vectors, vectors.where("id % 20 = 0")).collect())) == want
 
 
+def test_repeated_vectors_ask_and_match_once(spark):
+    rows = [(k, [k, 1]) for k in range(60)]
+    once = spark.createDataFrame(rows, "id long, weights array<long>")
+    want = sorted(map(tuple, exact_search.top_matches(once, once.where("id % 20 = 0")).collect()))
+    assert len(want) == 60
+    repeated = spark.createDataFrame(rows + rows[:50] + rows[20:21] * 30, "id long, weights array<long>")
+    assert sorted(map(tuple, exact_search.top_matches(repeated, repeated.where("id % 20 = 0")).collect())) == want
+    two = spark.createDataFrame([(20, [1, 0]), (20, [-1, 0])], "id long, weights array<long>")
+    ranks = Counter(r["rank"] for r in exact_search.top_matches(once, two).collect())
+    assert ranks == {n: 2 for n in range(1, 21)}
+
+
 def test_language_model_scores_match_brute_force(spark):
     rows = [r for r in ODD if r[0] not in (None, 6)]
     split = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(t)] for k, t, _, _ in rows}

@@ -19,6 +19,8 @@ _HIDDEN = "script|style|noscript|template|textarea|svg|iframe|select|object|canv
 #: Elements that do not end a block of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Blocks of text, as against those that hold several of them.
+_TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table tbody thead tr td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around the main text, and words in class, id or role that mark such parts.
 _ASIDE_TAGS = frozenset("nav footer aside form button head title menu dialog".split())
@@ -32,46 +34,70 @@ _MARKUP = re.compile(
     re.I | re.S)
 
 
-def pieces(page: str):
-    """The page in order: (kind, text, inside).
+def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
+    """The page in order: (kind, text, inside, boxed).
 
     ``kind`` names a tag, as ``<p>``, or for a text the part of the page that
     it is in: the name of an element or class that is not main text, else the
     block around it.  ``inside`` tells whether an ``article`` element is open.
+    ``boxed`` marks all of a part that is not main text but stands within it:
+    in an article, or between texts of one and the same block.
     """
-    stack: list[tuple[str, str | None]] = []
+    # By element, the page itself first: its tag, the element around it, its name if not main text, its first piece, whether in an article.
+    tags, parents, asides, begins, within = [""], [0], [None], [0], [False]
+    found: list[tuple[int, str, str, bool]] = []
+    stack = [0]
     articles = at = 0
-
-    def around() -> str:
-        return next((aside for _, aside in stack if aside), None) or next((tag for tag, _ in reversed(stack) if tag not in _INLINE), "")
-
-    for found in _MARKUP.finditer(page):
-        if found.start() > at:
-            yield around(), page[at: found.start()], articles > 0
-        at = found.end()
-        close, tag, rest = (found[2], found[3], found[4]) if found[3] else (found[5], found[6], found[7])
+    for match in _MARKUP.finditer(page):
+        if match.start() > at:
+            found.append((stack[-1], "", page[at: match.start()], articles > 0))
+        at = match.end()
+        close, tag, rest = (match[2], match[3], match[4]) if match[3] else (match[5], match[6], match[7])
         if not tag:
             continue
-        tag = tag.lower()
+        tag, element = tag.lower(), stack[-1]
         if close:
-            if any(name == tag for name, _ in stack):
+            if any(tags[x] == tag for x in stack):
                 while True:
-                    name, _ = stack.pop()
-                    articles -= name == "article"
-                    if name == tag:
+                    element = stack.pop()
+                    articles -= tags[element] == "article"
+                    if tags[element] == tag:
                         break
         elif tag not in _VOID and not rest.endswith("/"):
             if tag == "p":  # a paragraph ends where the next one begins
-                while stack and (stack[-1][0] == "p" or stack[-1][0] in _INLINE):
+                while len(stack) > 1 and (tags[stack[-1]] == "p" or tags[stack[-1]] in _INLINE):
                     stack.pop()
             names = " ".join(filter(None, (x for m in _NAMED.findall(rest) for x in m)))
             aside = tag in _ASIDE_TAGS or (tag == "header" and not articles) or (
                 tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names))
-            stack.append((tag, f"aside:{tag}" if aside else None))
+            element = len(tags)
+            tags.append(tag)
+            parents.append(stack[-1])
+            asides.append(f"aside:{tag}" if aside else None)
+            begins.append(len(found))
+            within.append(articles > 0)
+            stack.append(element)
             articles += tag == "article"
-        yield f"<{tag}>", "", articles > 0
+        found.append((element, f"<{tag}>", "", articles > 0))
     if at < len(page):
-        yield around(), page[at:], articles > 0
+        found.append((stack[-1], "", page[at:], articles > 0))
+
+    # By element: the outermost one around it that is not main text (0: none), the innermost block, and the block that holds paragraphs.
+    outer, block, holder = [0], [0], [0]
+    for k in range(1, len(tags)):
+        outer.append(outer[parents[k]] or (k if asides[k] else 0))
+        block.append(block[parents[k]] if tags[k] in _INLINE else k)
+        holder.append(holder[parents[k]] if tags[k] in _INLINE or tags[k] in _TEXT_BLOCKS else k)
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for k, (element, _, text, _) in enumerate(found):
+        if not outer[element] and text.strip():
+            last[holder[element]] = k
+            first.setdefault(holder[element], k)
+    boxes = {k for k in set(outer) - {0} if within[k] or first.get(
+        around := holder[parents[k]], len(found)) < begins[k] < last.get(around, 0)}
+    return [(kind or asides[outer[element]] or tags[block[element]], text, inside, outer[element] in boxes)
+            for element, kind, text, inside in found]
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -90,20 +116,23 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best-scoring run: words score by the part of the page they are in, tags score below zero.
 
-    Within the run, parts that are not main text are left out.  Character
+    Within the run, parts that are not main text are left out; where they stand
+    within main text they score 0, so that none is lost behind them.  Character
     references are decoded, white space becomes one space, and a tag that
     begins or ends a block separates words.
     """
-    parts = list(pieces(page or ""))
+    parts = pieces(page or "")
     scores = []
-    for kind, text, _ in parts:
-        if kind.startswith("<"):
+    for kind, text, _, boxed in parts:
+        if boxed:
+            scores.append(0.0)
+        elif kind.startswith("<"):
             scores.append(weights.get(kind, -0.5))
         else:
             scores.append(len(text.split()) * weights.get(kind, -2.0 if kind.startswith("aside:") else 1.0))
     first, last = best_run(scores)
     found = []
-    for kind, text, _ in parts[first:last]:
+    for kind, text, _, _ in parts[first:last]:
         if kind.startswith("<"):
             if kind[1:-1] not in _INLINE:
                 found.append(" ")
@@ -125,7 +154,7 @@ def fit(pages: DataFrame, key: str = "page_id", page: str = "html", sample: int
         for batch in batches:
             counts: dict[str, list[int]] = {}
             for x in batch.column(0):
-                for kind, text, inside in pieces(x.as_py() or ""):
+                for kind, text, inside, _ in pieces(x.as_py() or ""):
                     counts.setdefault(kind, [0, 0])[inside] += 1 if kind.startswith("<") else len(text.split())
             yield pa.RecordBatch.from_pydict({
                 "kind": pa.array(list(counts), pa.string()), "outside": pa.array([x[0] for x in counts.values()], pa.int64()),

@@ -314,6 +314,15 @@ def test_main_text_of_pages(spark):
     assert [found[k] for k in range(8)] == [want] * 6 + ["", ""]
 
 
+def test_text_behind_a_long_box_is_kept():
+    # Made-up pages; the weights are the lowest that words of such parts get.
+    weights = {"aside:div": -5.0, "aside:form": -5.0, "aside:nav": -5.0, "p": 1.0}
+    for box in (f'<div class="ad">{"buy " * 20}</div>', f'<form>{"<p>name</p>" * 20}</form>'):
+        for around in ("article", "div", "body"):
+            page = f"<nav>{'home ' * 9}</nav><{around}><p>{'word ' * 30}</p>{box}<p>{'last ' * 15}</p></{around}><nav>end</nav>"
+            assert main_text.main_text(page, weights).split() == ["word"] * 30 + ["last"] * 15
+
+
 def test_best_run_is_the_maximum():
     draw = random.Random(8)
     for _ in range(50):

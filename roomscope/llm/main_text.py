@@ -34,6 +34,44 @@ _MARKUP = re.compile(
     re.I | re.S)
 
 
+def _wrappers(tags: list[str], parents: list[int], found: list[tuple[int, str, str, bool]]) -> set[int]:
+    """Elements that hold the main text, whatever their names say.
+
+    These are the ones around the longest ``article`` or ``main`` element; on
+    a page without, those with most of the words in paragraphs.  Those around
+    the first ``h1`` and a paragraph count too, unless their tag itself says
+    that they are not main text.
+    """
+    words, told = [0] * len(tags), [0] * len(tags)  # all words, and those in paragraphs
+    for element, _, text, _ in found:
+        if text:
+            size = len(text.split())
+            words[element] += size
+            while tags[element] in _INLINE:
+                element = parents[element]
+            told[element] += size if tags[element] == "p" else 0
+    for k in range(len(tags) - 1, 0, -1):
+        words[parents[k]] += words[k]
+        told[parents[k]] += told[k]
+
+    def around(k: int) -> set[int]:
+        held = set()
+        while k := parents[k]:
+            held.add(k)
+        return held
+
+    wrappers = set()
+    for name in ("article", "main"):
+        longest = max((k for k, tag in enumerate(tags) if tag == name), key=words.__getitem__, default=0)
+        if words[longest] and longest:
+            wrappers |= around(longest)
+    if not wrappers and not {"article", "main"} & set(tags):
+        wrappers = {k for k in range(1, len(tags)) if 2 * told[k] > told[0]}
+    if "h1" in tags:
+        wrappers |= {k for k in around(tags.index("h1")) if told[k] and (tags[k] == "form" or tags[k] not in _ASIDE_TAGS | {"header"})}
+    return wrappers
+
+
 def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page in order: (kind, text, inside, boxed).
 
@@ -82,6 +120,9 @@ def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
     if at < len(page):
         found.append((stack[-1], "", page[at:], articles > 0))
 
+    if any(asides):
+        for k in _wrappers(tags, parents, found):
+            asides[k] = None
     # By element: the outermost one around it that is not main text (0: none), the innermost block, and the block that holds paragraphs.
     outer, block, holder = [0], [0], [0]
     for k in range(1, len(tags)):

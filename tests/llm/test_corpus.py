@@ -323,6 +323,17 @@ def test_text_behind_a_long_box_is_kept():
             assert main_text.main_text(page, weights).split() == ["word"] * 30 + ["last"] * 15
 
 
+def test_wrappers_of_the_main_text_are_kept():
+    # Made-up pages in wrappers whose class or tag is usual for other parts.
+    text = "<h1>A title</h1><p>First part here.</p><p>Second part here.</p>"
+    for body in (text, f"<article>{text}</article>", f"<main>{text}</main>", text.replace("h1", "h2")):
+        for wrapper in ('<div class="content has-sidebar">{}</div>', '<form id="page">{}</form>'):
+            page = "<nav>Home</nav>" + wrapper.format(body + '<div class="sidebar"><p>More</p></div>') + "<footer><p>End</p></footer>"
+            assert main_text.main_text(page, {}) == "A title First part here. Second part here."
+    page = f'<article>{text}</article><div id="comments"><article><p>I like it</p></article><p>{"me too " * 20}</p></div>'
+    assert main_text.main_text(page, {}) == "A title First part here. Second part here."
+
+
 def test_best_run_is_the_maximum():
     draw = random.Random(8)
     for _ in range(50):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomscope.llm import (
     exact_dedup, exact_search, language_id, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity)
-from roomscope.llm.common import remainder
+from roomscope.llm.common import remainder, stored
 from roomscope.sources.tables import read_table
 
 
@@ -55,11 +55,16 @@ def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of all ``documents``, learned from the texts and languages of three folds in four."""
+    """Language of all ``documents``, learned from the texts and languages of three folds in four.
+
+    ``accepted`` tells whether a text is like the labelled ones of its language.
+    """
     docs = read_table(spark, tables_dir, "documents")
     held_out = remainder("doc_id", 4) == 2
-    models = language_id.fit(docs.where(~held_out))
-    return language_id.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy")
+    labelled = docs.where(~held_out & F.col("lang").isNotNull())
+    found = stored(language_id.identify(docs, language_id.fit(labelled)), "languages")
+    return language_id.with_rejection(found, found.join(labelled.select("doc_id"), "doc_id", "left_semi")).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
 
 
 def good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

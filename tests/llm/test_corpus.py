@@ -249,6 +249,17 @@ def test_languages_of_held_out_texts(spark):
     assert accepted == {1: False, 101: True}
 
 
+def test_language_query_rejects_unknown_languages(spark, tmp_path):
+    from roomscope.llm import queries
+
+    # Made-up texts of two invented languages, and one text of neither.
+    stems, draw = {"aa": ["ka", "to", "mi"], "bb": ["schr", "ung", "ei"]}, random.Random(2)
+    rows = [(k, " ".join("".join(draw.choices(stems[lang], k=3)) for _ in range(20)), lang, "s") for k in range(100) for lang in [["aa", "bb"][k % 2]]]
+    documents(spark, rows + [(900, "qqq zzzz xxqq zzq", None, "s")]).write.parquet(str(tmp_path / "documents.parquet"))
+    accepted = {r["doc_id"]: r["accepted"] for r in queries.languages(spark, str(tmp_path)).collect()}
+    assert len(accepted) == 101 and not accepted[900] and sum(accepted.values()) > 90
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     # Made up: "blarghead" and "snotface" stand for insults.
     draw = random.Random(5)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomscope.llm import (
-    exact_dedup, exact_search, language_id, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity)
+    exact_dedup, exact_search, language_id, license_scan, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity,
+    whitening)
 from roomscope.llm.common import remainder, stored
 from roomscope.sources.tables import read_table
 
@@ -80,3 +81,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all ``pages``."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return main_text.extract(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main whitened components of all ``embeddings``, in steps of 1/256."""
+    return whitening.whitened(read_table(spark, tables_dir, "embeddings"), scale=256, components=4)
+
+
+def licensed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that all ``documents`` carry or name."""
+    return license_scan.summary(license_scan.licenses(read_table(spark, tables_dir, "documents")))

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import approx, feed, generate, markets, models, reports, storage, supply, views
+from roomscope.plans import approx, competition, feed, generate, markets, models, reports, storage, supply, views
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_csv import read_listings_csv, write_listings_csv
@@ -439,6 +439,21 @@ def host_market_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.host_market_components(_listings(spark, tables_dir))
 
 
+# --- competition between current listings -------------------------------------------
+
+
+def nearby_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.nearby_competition(_listings(spark, tables_dir))
+
+
+def best_value_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.best_value_listings(_listings(spark, tables_dir))
+
+
+def peak_active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.peak_active_listings(_listings(spark, tables_dir))
+
+
 # --- learned models -----------------------------------------------------------------
 
 

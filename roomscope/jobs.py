@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.plans import approx, competition, feed, generate, markets, models, reports, storage, supply, views
+from roomscope.plans import (
+    amenities, approx, competition, feed, generate, homes, markets, models, price_index as price_levels, reports, storage, supply, views)
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_csv import read_listings_csv, write_listings_csv
@@ -454,6 +455,18 @@ def peak_active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.peak_active_listings(_listings(spark, tables_dir))
 
 
+def same_home_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return homes.same_home_listings(_listings(spark, tables_dir))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_levels.price_index(_listings(spark, tables_dir))
+
+
+def amenity_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenities.amenity_rules(_listings(spark, tables_dir))
+
+
 # --- learned models -----------------------------------------------------------------
 
 

@@ -21,7 +21,7 @@ from roomscope.sources import tables
 from roomscope.sources.listing_csv import read_listings_csv, write_listings_csv
 from roomscope.sources.listing_json import read_listing_json, write_listing_json, write_listing_sample
 from roomscope.sources.store import current_path, publish
-from roomscope.streaming import feed_stream
+from roomscope.streaming import city_price_stream, feed_events, feed_stream
 
 
 def store_root(spark: SparkSession, tables_dir: str) -> str:
@@ -417,6 +417,25 @@ def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.read_late_revisions(spark, f"{run}/late")
 
 
+def relisted_after_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = _ingest(spark, tables_dir, run_folder(spark, "relisted_after_delete"))
+    return feed_events.relisted_after_delete(feed_stream.read_valid(spark, valid))
+
+
+def feed_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "feed_bursts")
+    raw = feed_stream.read_feed_table_stream(spark, tables_dir)
+    feed_events.start_message_slots(raw, f"{run}/slots", f"{run}/checkpoints/slots").awaitTermination()
+    return feed_events.read_bursts(spark, f"{run}/slots", feed_stream.read_valid(spark, _ingest(spark, tables_dir, run)))
+
+
+def stream_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_city_prices")
+    scrapes = tables.stream_table(spark, tables_dir, tables.RENTAL_LISTINGS, city_price_stream.ROW)
+    city_price_stream.start_city_prices(scrapes, f"{run}/prices", f"{run}/checkpoint").awaitTermination()
+    return city_price_stream.read_city_prices(spark, f"{run}/prices")
+
+
 # --- approximate reports and markets -----------------------------------------------
 
 

@@ -35,3 +35,16 @@ def listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRICE_BANDS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``tables_dir``, stored either as one Parquet file or as a dataset folder."""
+    path = table_path(tables_dir, name)
+    folder, file = path.rsplit("/", 1)
+    files = spark.read.parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if files and all(f.rstrip("/").endswith("/" + file) for f in files):
+        return reader.option("pathGlobFilter", file).parquet(folder)
+    return reader.parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomscope.operators.running import max_before
 from roomscope.plans import feed, reports, views
 from roomscope.schemas import CITY_TYPE, FEED_SCHEMA, HOST_TYPE
-from roomscope.sources.tables import LISTING_FEED, table_path
+from roomscope.sources.tables import LISTING_FEED, stream_table
 from roomscope.sources.store import current_commit, path_exists, publish, read_published
 
 FEED_FILES = "listing_feed*.parquet"
@@ -47,15 +47,7 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILES
 def read_feed_table_stream(spark: SparkSession, tables_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed table of ``tables_dir``, stored either as one Parquet file or as a dataset folder."""
-    path = table_path(tables_dir, LISTING_FEED)
-    name = path.rsplit("/", 1)[-1]
-    files = spark.read.parquet(path).inputFiles()
-    if files and all(f.rstrip("/").endswith("/" + name) for f in files):
-        return read_feed_stream(spark, tables_dir, pattern=name, max_files_per_trigger=max_files_per_trigger)
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return stream_table(spark, tables_dir, LISTING_FEED, FEED_SCHEMA, max_files_per_trigger)
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
@@ -138,6 +130,11 @@ def read_valid_stream(spark: SparkSession, out: str) -> DataFrame:
     return spark.readStream.schema(INGESTED_SCHEMA).parquet(out).where(F.col("status") == "valid")
 
 
+def read_valid(spark: SparkSession, out: str) -> DataFrame:
+    """The valid messages that an ingest has stored so far, with all their parsed fields."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(out).where(F.col("status") == "valid")
+
+
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """All ingested messages as rows of the batch parser's output."""
     return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(*feed.PARSED_COLUMNS)

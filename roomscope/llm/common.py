@@ -67,12 +67,21 @@ class WordTable:
         return rows, np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum())), sizes
 
 
-_TABLES: dict[str, WordTable] = {}
+_KEPT: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """What this Python process keeps from one task to the next: a single thing, given up when another is asked for.
+
+    Tasks after the first start with the words it knows, and the words of one
+    operator don't stay in memory while another runs.
+    """
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]
 
 
 def word_table(model: str, compute: Callable[[list[bytes]], np.ndarray]) -> WordTable:
-    """The table that this Python process keeps for ``model``, so that tasks after the first start with its words."""
-    if model not in _TABLES:
-        _TABLES.clear()
-        _TABLES[model] = WordTable(compute)
-    return _TABLES[model]
+    """The table that this Python process keeps for ``model``."""
+    return kept(model, lambda: WordTable(compute))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +29,13 @@ _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Blocks that main text is written in, whatever they are called within an article.
+_WRITTEN = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre".split())
+#: A tag that the page breaks off in.
+_BROKEN_OFF = re.compile(r"<[/!?a-z][^>]*+\Z", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
+    rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""",
     re.I | re.S)
 
 
@@ -43,13 +48,14 @@ def _wrappers(tags: list[str], parents: list[int], found: list[tuple[int, str, s
     that they are not main text.
     """
     words, told = [0] * len(tags), [0] * len(tags)  # all words, and those in paragraphs
+    block = [0]
+    for k in range(1, len(tags)):
+        block.append(block[parents[k]] if tags[k] in _INLINE else k)
     for element, _, text, _ in found:
         if text:
             size = len(text.split())
             words[element] += size
-            while tags[element] in _INLINE:
-                element = parents[element]
-            told[element] += size if tags[element] == "p" else 0
+            told[block[element]] += size if tags[block[element]] == "p" else 0
     for k in range(len(tags) - 1, 0, -1):
         words[parents[k]] += words[k]
         told[parents[k]] += told[k]
@@ -84,8 +90,11 @@ def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
     # By element, the page itself first: its tag, the element around it, its name if not main text, its first piece, whether in an article.
     tags, parents, asides, begins, within = [""], [0], [None], [0], [False]
     found: list[tuple[int, str, str, bool]] = []
-    stack = [0]
+    stack, opened = [0], Counter()
     articles = at = 0
+    # No tag ends after the last ">", so one that begins there is broken off.
+    end = page.rfind(">") + 1
+    page = page[:end] + _BROKEN_OFF.sub("", page[end:])
     for match in _MARKUP.finditer(page):
         if match.start() > at:
             found.append((stack[-1], "", page[at: match.start()], articles > 0))
@@ -95,19 +104,23 @@ def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
             continue
         tag, element = tag.lower(), stack[-1]
         if close:
-            if any(tags[x] == tag for x in stack):
+            if opened[tag]:
                 while True:
                     element = stack.pop()
+                    opened[tags[element]] -= 1
                     articles -= tags[element] == "article"
                     if tags[element] == tag:
                         break
         elif tag not in _VOID and not rest.endswith("/"):
             if tag == "p":  # a paragraph ends where the next one begins
                 while len(stack) > 1 and (tags[stack[-1]] == "p" or tags[stack[-1]] in _INLINE):
-                    stack.pop()
+                    opened[tags[stack.pop()]] -= 1
             names = " ".join(filter(None, (x for m in _NAMED.findall(rest) for x in m)))
-            aside = tag in _ASIDE_TAGS or (tag == "header" and not articles) or (
-                tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names))
+            if articles:  # here only a whole name tells, as "related-work" may be a heading's
+                named = tag not in _WRITTEN and any(_ASIDE_NAMES.fullmatch(x) for x in names.split())
+            else:
+                named = tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names)
+            aside = tag in _ASIDE_TAGS or (tag == "header" and not articles) or named
             element = len(tags)
             tags.append(tag)
             parents.append(stack[-1])
@@ -115,6 +128,7 @@ def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
             begins.append(len(found))
             within.append(articles > 0)
             stack.append(element)
+            opened[tag] += 1
             articles += tag == "article"
         found.append((element, f"<{tag}>", "", articles > 0))
     if at < len(page):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import unicodedata
 import zlib
@@ -11,13 +10,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomscope.llm.common import stored
+from roomscope.llm.common import kept, stored
 
 #: Words whose ids a Python worker keeps; others are encoded again when they return.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 800_000
+#: Bytes of text that a worker encodes at a time, about; a text is never split.
+BATCH_BYTES = 16_000_000
 #: Parts that the pieces of one length are ranked in, so that a common length is no single task's work.
 PARTS = 64
 _MARK = "\x01"
@@ -34,9 +36,9 @@ def _stem(word: str) -> tuple[str, str]:
 class WordEncoder:
     """Token ids of whole texts for a tokenizer that ignores case, drops white space and sets words and signs apart.
 
-    The ids of a text are then those of its words in turn, and frequent words
-    are encoded once.  Words not yet seen are encoded together, with a mark
-    between them.
+    The ids of a text are then those of its words in turn.  The distinct words
+    of a batch of texts are looked up once, by their stems, which differ less
+    than words do; stems not yet seen are encoded together, with a mark between them.
     """
 
     def __init__(self, path: str):
@@ -44,45 +46,42 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(_MARK)[0]
-        self.known: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words, from those of their stems, which differ less than the words."""
-        split = [_stem(w.decode("utf-8", "replace")) for w in words]
-        new = list({part for pair in split for part in pair if part} - self.stems.keys())
-        if len(self.stems) > KEPT_WORDS:
-            self.stems = {}
-            new = list({part for pair in split for part in pair if part})
-        plain = [w for w in new if _MARK not in w]
-        self.stems.update((w, self._encode(w).tobytes()) for w in new if _MARK in w)
-        for start in range(0, len(plain), 20_000):
-            some = plain[start: start + 20_000]
+    def _learn(self, stems: set[str]) -> None:
+        plain = [w for w in stems if _MARK not in w]
+        self.stems.update((w, self._encode(w).tobytes()) for w in stems if _MARK in w)
+        for start in range(0, len(plain), 2_000):
+            some = plain[start: start + 2_000]
             ids = self._encode(f" {_MARK} ".join(some))
             ends = np.flatnonzero(ids == self.mark)
             raw, bounds = ids.tobytes(), [-1, *ends.tolist(), len(ids)]
             self.stems.update((w, raw[4 * a + 4: 4 * b]) for w, a, b in zip(some, bounds, bounds[1:]))
-        return {w: self.stems[stem] + (self.stems[end] if end else b"") for w, (stem, end) in zip(words, split)}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        new = self._learn(list(set(chain.from_iterable(split)) - self.known.keys()))
-        if len(self.known) + len(new) <= KEPT_WORDS:
-            self.known.update(new)
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in list(new)[: KEPT_WORDS - len(self.known)]:
-            self.known[word] = new[word]
-        get = self.known.get
-        return [b"".join([get(w) or new.get(w, b"") for w in words]) for words in split]
-
 
-@functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit numbers."""
+        split = [_stem(w.decode("utf-8", "replace")) if w else ("", "") for w in words]
+        if len(self.stems) > KEPT_WORDS:
+            self.stems = {"": b""}
+        known = self.stems
+        self._learn({part for pair in split for part in pair if part not in known})
+        return [known[stem] + known[end] if end else known[stem] for stem, end in split]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, ends): the ids of all texts in turn, and where those of each text end; ``texts`` are bytes, none of them NULL."""
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        known = self._ids(coded.dictionary.view(pa.binary()).to_pylist())
+        at = coded.indices.to_numpy()
+        bounds = np.zeros(len(known) + 1, np.int32)
+        np.cumsum(np.fromiter(map(len, known), np.int32, len(known)) // 4, out=bounds[1:])
+        table = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(known), "<u4")))
+        ends = np.zeros(len(at) + 1, np.int64)
+        np.cumsum(np.diff(bounds)[at], out=ends[1:])
+        return table.take(coded.indices).flatten().to_numpy(), ends[np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -93,22 +92,26 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     is cut into pieces of that length, the last of which may be shorter.
     ``tokenizer`` is the path of a tokenizer file, the same on every machine.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def pieces(batches):
-        encoder = word_encoder(tokenizer)
+        encoder = kept(tokenizer, lambda: WordEncoder(tokenizer))
         for batch in batches:
-            rows = []
-            for first in range(0, batch.num_rows, 256):
-                for at, ids in enumerate(encoder.encode([x or b"" for x in batch.column(1)[first: first + 256].to_pylist()]), first):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                        part = ids[start: start + 4 * length]
-                        rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            at, *columns = map(list, zip(*rows)) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(columns[0], pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in columns[1:])], [key, "piece", "start", "length", "ids_crc32"])
+            size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(size // BATCH_BYTES)) + 1).tolist(), batch.num_rows]
+            for first, stop in zip(cuts, cuts[1:]):
+                ids, ends = encoder.encode(batch.column(1).slice(first, stop - first))
+                ids = np.insert(ids, ends, end_id).astype("<u4")
+                ends = ends + np.arange(1, len(ends) + 1)
+                sizes = np.diff(ends, prepend=0)
+                number = -(-sizes // length)
+                at = np.repeat(np.arange(len(sizes)), number)
+                piece = np.arange(len(at)) - np.repeat(np.cumsum(number) - number, number)
+                start = piece * length
+                part = np.minimum(sizes[at] - start, length)
+                raw, begin = memoryview(ids).cast("B"), 4 * (ends[at] - sizes[at] + start)
+                sums = [zlib.crc32(raw[a: a + n]) for a, n in zip(begin.tolist(), (4 * part).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at + first)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, part, sums))],
+                    [key, "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(key, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     schema = rows.select(key).schema

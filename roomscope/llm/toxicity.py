@@ -6,6 +6,7 @@ import math
 import re
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -32,7 +33,7 @@ SAMPLE = 8_000
 LEAST_CHANCE, LEAST_CREDIT = 0.9, 0.01
 #: Lengths of the word beginnings that weights are learned for, besides whole words.
 STEMS = (4, 5, 6, 7)
-_EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$|([@$])\1\1+$")
+_REPEATED_SIGN = re.compile(r"([@$])\1\1")
 _PLAIN = re.compile(r"(?!.*(.)\1\1)[^\W\d_]*")
 #: Stands for a space within a run of short words.
 _GAP = "\x1f"
@@ -40,6 +41,27 @@ _SHORT = r"(?=[^ \t-\r])[^\w \t-\r]*+\w?+[^\w \t-\r]*+\w?+[^\w \t-\r]*+(?=[ \t-\
 _SHORT_RUN = re.compile(rf"(?<![^ \t-\r]){_SHORT}(?:[ \t-\r]++{_SHORT})++")
 
 
+def _trimmed(word: str) -> str:
+    """A word without the signs around it; @ and $ may be letters, unless they end it three times or more."""
+    first, last = 0, len(word)
+    while first < last and not (word[first].isalnum() or word[first] in "_@$"):
+        first += 1
+    while last > first and not (word[last - 1].isalnum() or word[last - 1] in "_@$"):
+        last -= 1
+    if last == len(word) and _REPEATED_SIGN.match(word, max(first, last - 3)):
+        return word[first:].rstrip(word[-1])
+    return word[first:last]
+
+
+def _text(reading) -> str:
+    """The letters of a reading, which are linked from the last back."""
+    letters = []
+    while reading:
+        reading, plain = reading
+        letters.append(plain)
+    return "".join(reversed(letters))
+
+
 class Restorer:
     """Undoes leetspeak, separators and repetition in words, under a character trigram model."""
 
@@ -67,34 +89,48 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind ``word``, in lower case; a plain word is returned as it is."""
-        word = _EDGES.sub("", word.lower())
+        word = _trimmed(word.lower())
         if _PLAIN.fullmatch(word) or not any(map(str.isalpha, word)):
             return word
-        return self._cheapest(self._readings(word)[-1])[1]
+        return self._cheapest(next(reading for at, reading in self._readings(word) if at == len(word)))[1]
 
-    def _readings(self, word: str) -> list[dict[str, tuple[float, str]]]:
-        """For each number of characters from the start, by the last two letters: cost and text of their cheapest reading."""
-        best: list[dict[str, tuple[float, str]]] = [{} for _ in range(len(word) + 1)]
-        best[0]["  "] = (0.0, "")
+    def _readings(self, word: str) -> Iterator[tuple[int, dict[str, tuple[float, tuple | None]]]]:
+        """For each number of characters from the start, by the last two letters: cost and letters of their cheapest reading.
+
+        Only the readings that may still go on are held, and they share the letters they begin with.
+        """
+        ahead: dict[int, dict[str, tuple[float, tuple | None]]] = {0: {"  ": (0.0, None)}}
+        same = 0
         for i, sign in enumerate(word):
-            run = len(word[i:]) - len(word[i:].lstrip(sign)) if i == 0 or word[i - 1] != sign else 1
+            if i >= same:
+                same = i + 1
+                while same < len(word) and word[same] == sign:
+                    same += 1
+                run = same - i
+            else:
+                run = 1
             if sign.isalpha():
                 steps = [(i + 1, sign, 0.0)] + [(i + run, sign * n, REPEATED) for n in (1, 2) if run > 2]
             else:
                 steps = [(i + 1, letter, SWAPPED) for letter in STANDS_FOR.get(sign, "")] or [(i + 1, "", INSERTED)]
-            for before, (cost, text) in best[i].items():
+            here = ahead.pop(i, {})
+            yield i, here
+            for before, (cost, letters) in here.items():
                 for stop, plain, charge in steps:
                     last, spent = before, cost + charge
                     for letter in plain:
                         spent += self.cost(last, letter)
                         last = last[1] + letter
-                    if spent < best[stop].get(last, (math.inf,))[0]:
-                        best[stop][last] = (spent, text + plain)
-        return best
+                    best = ahead.setdefault(stop, {})
+                    if spent < best.get(last, (math.inf,))[0]:
+                        best[last] = (spent, (letters, plain) if plain else letters)
+        yield len(word), ahead.pop(len(word), {})
 
-    def _cheapest(self, readings: dict[str, tuple[float, str]]) -> tuple[float, str]:
+    def _cheapest(self, readings: dict[str, tuple[float, tuple | None]]) -> tuple[float, str]:
         """Cost and text of the likeliest whole word."""
-        return min((cost + (self.cost(last, " ") if text else 0.0), text) for last, (cost, text) in readings.items())
+        cost, letters = min(((cost + (self.cost(last, " ") if letters else 0.0), letters) for last, (cost, letters) in readings.items()),
+                            key=lambda x: x[0])
+        return cost, _text(letters)
 
     def joined(self, run: str) -> set[str]:
         """Words that a run of short words may spell with spaces in them.
@@ -104,14 +140,14 @@ class Restorer:
         DOUBT less likely than the best, as letters alone seldom settle where
         words begin ("a moron" or "am or on").
         """
-        short = [_EDGES.sub("", x) or x for x in run.lower().split(_GAP)]
+        short = [_trimmed(x) or x for x in run.lower().split(_GAP)]
         text, starts = "".join(short), [0, *accumulate(map(len, short))]
         if not any(map(str.isalpha, text)):
             return set()
         found, ahead, behind = [], [0.0] + [math.inf] * len(short), [math.inf] * len(short) + [0.0]
         for i, first in enumerate(short):
             start, most = starts[i], max(LONGEST, len(first))
-            readings = self._readings(text[start: start + most])
+            readings = dict(self._readings(text[start: start + most]))
             for j in range(i + 1, len(starts)):
                 if starts[j] - start > most:
                     break
@@ -180,7 +216,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             for x in batch.column(0):
                 words.update((x.as_py() or b"").split())
             for word, count in words.items():
-                word = _EDGES.sub("", word.decode("utf-8", "replace").lower())
+                word = _trimmed(word.decode("utf-8", "replace").lower())
                 if _PLAIN.fullmatch(word):
                     for k in range(len(word) + 1):
                         grams[f"  {word} "[k: k + 3]] += count

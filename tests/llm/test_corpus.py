@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -196,8 +197,9 @@ def test_stems_do_not_change_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Don't STOP, it's 3.5|x; ÉCOLE. école ΣΟΦΟΣ. İx, a\x01b don'T. ...", "a.,b ¼, ²; <|endoftext|>, x_y|"]
     tokenizer = Tokenizer.from_file(path)
-    got = packing.WordEncoder(path).encode([t.encode() for t in texts])
-    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    texts += ["", " \t\n", "\x0b two  words\x0c", *texts]
+    ids, ends = packing.WordEncoder(path).encode(pa.array([t.encode() for t in texts]))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_mixture_meets_targets(spark):

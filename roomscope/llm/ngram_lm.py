@@ -18,6 +18,8 @@ from roomscope.llm.simhash import _FOLD
 BACKOFF = 0.4
 #: Distinct n-grams of one order that a range of hashes holds on average, which bounds a task's memory.
 RANGE_GRAMS = 2_000_000
+#: Bits of an n-gram's hash beyond those that count all words: one n-gram in a million is taken for another.
+SPARE_BITS = 20
 #: Documents and words in a batch, about; a document is never split.
 BATCH_DOCUMENTS, BATCH_WORDS = 4_000, 1_500_000
 
@@ -33,15 +35,18 @@ def _unsqueezed(data: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").ravel()
 
 
-def _grams(words: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, order: int):
-    """For n = 1 to ``order``: hash of the n-gram that ends at each word, and whether the document has one there."""
+def _grams(words: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, order: int, unused: np.uint64):
+    """For n = 1 to ``order``: hash of the n-gram that ends at each word, and whether the document has one there.
+
+    The last ``unused`` bits of the hashes are 0.
+    """
     hashes = gram = vocabulary[words]
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    yield gram, place >= 0
+    yield gram >> unused << unused, place >= 0
     for n in range(2, order + 1):
         gram = np.r_[np.zeros(1, np.uint64), gram[:-1]] * np.uint64(0x9E3779B97F4A7C15) ^ hashes
         gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        yield gram, place >= n - 1
+        yield gram >> unused << unused, place >= n - 1
 
 
 def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
@@ -86,6 +91,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
         .withColumn("batch", F.monotonically_increasing_id()), "encoded-batches")
     total = batches.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     ranges = max(1, -(-total // RANGE_GRAMS))
+    unused = np.uint64(max(0, 64 - SPARE_BITS - int(total).bit_length()))
 
     def unpack(batch, at):
         sizes, vocabulary = (batch.column(x).slice(at, 1).flatten().to_numpy(zero_copy_only=False) for x in ("sizes", "vocabulary"))
@@ -96,7 +102,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
         for batch in batches:
             for at in range(batch.num_rows):
                 words, sizes, vocabulary = unpack(batch, at)
-                for n, (gram, there) in enumerate(_grams(words, sizes, vocabulary.view(np.uint64), order), 1):
+                for n, (gram, there) in enumerate(_grams(words, sizes, vocabulary.view(np.uint64), order, unused), 1):
                     gram, uses = np.unique(gram[there], return_counts=True)
                     part = ((gram >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                     ends = np.searchsorted(part, np.arange(ranges + 1))
@@ -106,7 +112,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(ranges, batch.column("batch")[at].as_py())), pa.array(np.full(ranges, n, np.int32)),
                          pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.diff(ends)),
-                         pa.array([_squeezed(steps[a:b]) for a, b in cuts], pa.binary()),
+                         pa.array([_squeezed(steps[a:b] >> unused) for a, b in cuts], pa.binary()),
                          pa.array([_squeezed(uses[a:b]) for a, b in cuts], pa.binary())],
                         ["batch", "n", "range", "kinds", "steps", "uses"])
 
@@ -114,7 +120,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
         """Totals over all batches for one order and range, in each batch's own order of n-grams."""
         sizes = table.column("kinds").to_pylist()
         steps, uses = ([_unsqueezed(x, size) for x, size in zip(table.column(name).to_pylist(), sizes)] for name in ("steps", "uses"))
-        grams, place = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps]), return_inverse=True)
+        grams, place = np.unique(np.concatenate([np.cumsum(x << unused, dtype=np.uint64) for x in steps]), return_inverse=True)
         totals = np.bincount(place, np.concatenate(uses), len(grams)).astype(np.int64)[place]
         ends = np.cumsum([0, *sizes])
         order, part = (pa.array(np.full(len(sizes), x.as_py()), pa.int32()) for x in key)
@@ -137,7 +143,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                 doc, start = np.repeat(np.arange(len(sizes)), sizes), 0
                 others = total - np.repeat(sizes, sizes)
                 score = shorter = None
-                for gram, there in _grams(words, sizes, vocabulary.view(np.uint64), order):
+                for gram, there in _grams(words, sizes, vocabulary.view(np.uint64), order, unused):
                     kinds, kind_at = np.unique(gram[there], return_inverse=True)
                     _, own_at, own = np.unique(doc[there] * len(kinds) + kind_at, return_inverse=True, return_counts=True)
                     elsewhere = np.zeros(len(words))

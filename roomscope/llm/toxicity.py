@@ -43,6 +43,8 @@ _SHORT_RUN = re.compile(rf"(?<![^ \t-\r]){_SHORT}(?:[ \t-\r]++{_SHORT})++")
 
 def _trimmed(word: str) -> str:
     """A word without the signs around it; @ and $ may be letters, unless they end it three times or more."""
+    if word[:1].isalnum() and word[-1:].isalnum():
+        return word
     first, last = 0, len(word)
     while first < last and not (word[first].isalnum() or word[first] in "_@$"):
         first += 1

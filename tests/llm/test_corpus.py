@@ -133,22 +133,26 @@ def test_repeated_vectors_ask_and_match_once(spark):
     assert ranks == {n: 2 for n in range(1, 21)}
 
 
-def test_language_model_scores_match_brute_force(spark):
-    rows = [r for r in ODD if r[0] not in (None, 6)]
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_scores_match_brute_force(spark, order):
+    rows = [r for r in ODD if r[0] not in (None, 6)] + [(20, "one two three one two", "en", "a"), (21, "zero two three four", "en", "a")]
     split = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(t)] for k, t, _, _ in rows}
-    one, two = Counter(), Counter()
-    for own in split.values():
-        one.update(own)
-        two.update(zip(own, own[1:]))
-    for r in ngram_lm.document_scores(documents(spark, rows)).collect():
+
+    def grams(own):
+        return Counter(tuple(own[k: k + n]) for n in range(1, order + 1) for k in range(len(own) - n + 1))
+
+    everywhere, size = sum(map(grams, split.values()), Counter()), sum(map(len, split.values()))
+    for r in ngram_lm.document_scores(documents(spark, rows), order=order).collect():
         own = split[r["doc_id"]]
-        one_here, two_here, total = Counter(own), Counter(zip(own, own[1:])), 0.0
-        for k, w in enumerate(own):
-            score = math.log(max(one[w] - one_here[w], 0.5) / max(sum(one.values()) - len(own), 1))
-            if k:
-                pair = (own[k - 1], w)
-                seen, context = two[pair] - two_here[pair], one[pair[0]] - one_here[pair[0]]
-                score = math.log(seen / context) if seen > 0 and context > 0 else score + math.log(0.4)
+        here, total = grams(own), 0.0
+        for k in range(len(own)):
+            for n in range(1, min(order, k + 1) + 1):
+                gram = tuple(own[k - n + 1: k + 1])
+                seen, context = (everywhere[x] - here[x] for x in (gram, gram[:-1]))
+                if n == 1:
+                    score = math.log(max(seen, 0.5) / max(size - len(own), 1))
+                else:
+                    score = math.log(seen / context) if seen > 0 and context > 0 else score + math.log(0.4)
             total += score
         assert r["words"] == len(own) and r["log_score"] == pytest.approx(total)
 

@@ -11,13 +11,14 @@ from roomscope.operators.components import connected_components
 def host_market_components(listings: DataFrame) -> DataFrame:
     """One row per distinct non-NULL city: its market (smallest city of the component) and size.
 
-    The graph links each city value, as stored, to each host_id listing in it.
+    Each city is linked to the smallest city of each of its hosts, which joins
+    the same cities as their hosts do.  Hosts, of which there are far more,
+    thus take no part in the rounds that find the components.
     """
-    # A letter in front keeps cities and hosts apart and makes a city the smallest node of each component.
-    edges = listings.where(F.col("city").isNotNull()).select(
-        F.concat(F.lit("c"), "city").alias("city"), F.concat(F.lit("h"), "host_id").alias("host"))
-    labels = connected_components(edges, "city", "host").where(F.col("node").startswith("c")).select(
-        F.expr("substring(node, 2)").alias("city"), F.expr("substring(component, 2)").alias("label"))
+    places = listings.where(F.col("city").isNotNull()).select("city", "host_id").distinct()
+    first = places.groupBy("host_id").agg(F.min("city").alias("first"))
+    links = places.join(first, "host_id").select("city", "first").distinct()
+    labels = connected_components(links, "city", "first").select(F.col("node").alias("city"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cities"))
     return (
         labels.join(sizes, "label")

@@ -9,8 +9,8 @@ from roomscope.operators.components import connected_components
 from roomscope.operators.lookup import look_up
 from roomscope.session import run_folder
 
-#: MinHash bands and hashes in each: sets of similarity 0.8 share a band with a chance of 0.9998.
-BANDS, ROWS = 16, 4
+#: MinHash bands and hashes in each: sets of similarity 0.8 share a band with a chance of 0.998, those of 0.5 with one of 0.27.
+BANDS, ROWS = 20, 6
 #: Sets of one band key that are all compared with each other, at most; of more, each is compared with some of them.
 BUCKET, CENTRES = 50, 8
 
@@ -39,16 +39,18 @@ def similar_groups(sets: DataFrame, key: str, members: str, similarity: float) -
 
     named = store(sets.where(F.size(members) > 0).select(F.col(key), F.sha2(F.to_json(F.struct(members)), 256).alias("set"), F.col(members).alias("members")), "sets")
     distinct = store(named.groupBy("set").agg(F.first("members").alias("members"), F.min(key).alias("low"), F.count(F.lit(1)).alias("rows")), "distinct")
-    hashed = distinct.select("set", F.transform("members", lambda x: F.xxhash64(x)).alias("hashes"))
+    hashed = distinct.select("set", F.size("members").alias("size"), F.transform("members", lambda x: F.xxhash64(x)).alias("hashes"))
     lowest = [_lowest("hashes", n) for n in range(BANDS * ROWS)]
     bands = F.array(*[F.xxhash64(F.lit(b), *lowest[b * ROWS: (b + 1) * ROWS]) for b in range(BANDS)])
-    keyed = store(hashed.select("set", F.explode(bands).alias("band")), "bands")
+    keyed = store(hashed.select("set", "size", F.explode(bands).alias("band")), "bands")
     centres = [F.min_by("set", F.xxhash64("set", F.lit(n))) for n in range(CENTRES)]
     buckets = store(keyed.groupBy("band").agg(
         F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(*centres)).alias("centres")).where("size > 1"), "buckets")
     small = keyed.join(buckets.where(F.col("size") <= BUCKET).select("band"), "band")
-    crowded = look_up(keyed, buckets.where(F.col("size") > BUCKET), ["band"], "size").select("set", F.explode("centres").alias("other"))
-    pairs = small.join(small.withColumnRenamed("set", "other"), "band").select("set", "other").where("set < other").union(
+    other = small.select("band", F.col("set").alias("other"), F.col("size").alias("other_size"))
+    close = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-9  # else they can't share enough
+    crowded = look_up(keyed.drop("size"), buckets.where(F.col("size") > BUCKET), ["band"], "size").select("set", F.explode("centres").alias("other"))
+    pairs = small.join(other, "band").where((F.col("set") < F.col("other")) & close).select("set", "other").union(
         crowded.where("set != other")).distinct()
     pairs = store(pairs, "pairs")
     uses = pairs.groupBy(F.col("other").alias("set")).agg(F.count(F.lit(1)).alias("uses"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from roomscope.llm.common import SPACES, stored
 
 #: Leading bits of a document's random place that split a pattern into parts of bounded size.
 _PART_BITS = 16
+#: Rows of a table with one row a pattern that is broadcast, at most.
+MOST_BROADCAST = 100_000
 
 
 def quotas(sizes: list[int], weights: list[float], total: float, limit: float) -> list[float]:
@@ -28,40 +32,80 @@ def route(capacity: list[int], members: list[list[int]], quota: list[float], rep
 
     ``members[p]`` are the sources that count words of pattern ``p`` as theirs.
     The n-th use of a pattern's words costs n, so every pattern is used once
-    before any is repeated where the quotas allow.  Successive cheapest paths
-    through the graph of patterns and sources find the flow.
+    before any is repeated where the quotas allow.  The source that can get
+    more words at the least cost is served next: by a pattern of its own, or
+    by one that takes over from another source, which frees words for it.
+    Only existing links are looked at, so sources that share no words cost
+    next to nothing.
     """
-    flow = [[0] * len(quota) for _ in capacity]
-    open_quota = [round(q) for q in quota]
-    given = [0] * len(capacity)
-    while True:
-        # Cheapest way to each pattern, then to each source, with detours that move flow between sources.
-        cost = {("p", p): (given[p] // capacity[p] + 1, None) for p in range(len(capacity))
-                if capacity[p] and given[p] < repeats * capacity[p]}
-        changed = True
-        while changed:
-            changed = False
-            for p, sources in enumerate(members):
-                for s in sources:
-                    for a, b in ((("p", p), ("s", s)), (("s", s), ("p", p))) if flow[p][s] else ((("p", p), ("s", s)),):
-                        if a in cost and cost[a][0] < cost.get(b, (float("inf"),))[0]:
-                            cost[b], changed = (cost[a][0], a), True
-        ends = [(cost["s", s][0], s) for s in range(len(quota)) if open_quota[s] > 0 and ("s", s) in cost]
-        if not ends:
-            return given
-        path = [("s", min(ends)[1])]
-        while cost[path[0]][1] is not None:
-            path.insert(0, cost[path[0]][1])
-        first, last = path[0][1], path[-1][1]
-        amount = min(open_quota[last], capacity[first] - given[first] % capacity[first],
-                     *(flow[b[1]][a[1]] for a, b in zip(path, path[1:]) if a[0] == "s"))
-        for a, b in zip(path, path[1:]):
-            if a[0] == "p":
-                flow[a[1]][b[1]] += amount
-            else:
-                flow[b[1]][a[1]] -= amount
-        given[first] += amount
-        open_quota[last] -= amount
+    flow: list[dict[int, int]] = [{} for _ in capacity]
+    given, missing = [0] * len(capacity), [round(q) for q in quota]
+    patterns: list[list[int]] = [[] for _ in quota]
+    for p, sources in enumerate(members):
+        for s in sources if capacity[p] else ():
+            patterns[s].append(p)
+    cheapest = [[(1, p) for p in own] for own in patterns]
+
+    def own(s: int) -> tuple[int, int] | None:
+        """Cost and number of the cheapest pattern of a source that has words left."""
+        while cheapest[s]:
+            cost, p = cheapest[s][0]
+            now = given[p] // capacity[p] + 1
+            if now == cost:
+                return cost, p
+            heapq.heappop(cheapest[s])
+            if now <= repeats:
+                heapq.heappush(cheapest[s], (now, p))
+        return None
+
+    def way(s: int, least: int) -> tuple[int, int, list[tuple[int, int]]] | None:
+        """Cost and first pattern of the cheapest way to words for ``s``, and who then gives more to whom, from that pattern on."""
+        best, reached, seen, queue = None, {s: None}, set(), [s]
+        for source in queue:
+            found = own(source)
+            if found and (best is None or found[0] < best[0]):
+                best = (*found, source)
+                if best[0] <= least:
+                    break
+            for p in patterns[source]:
+                if p not in seen:
+                    seen.add(p)
+                    for other, amount in flow[p].items():
+                        if amount and other not in reached:
+                            reached[other] = (p, source)
+                            queue.append(other)
+        if best is None:
+            return None
+        cost, first, source = best
+        path = [(first, source)]
+        while reached[path[-1][1]]:
+            path.append(reached[path[-1][1]])
+        return cost, first, path
+
+    waiting = [(1, s) for s, amount in enumerate(missing) if amount > 0]
+    while waiting:
+        least, s = heapq.heappop(waiting)
+        found = way(s, least)
+        if found is None:
+            continue
+        cost, first, path = found
+        if cost == least:
+            left = [(p, source) for (_, source), (p, _) in zip(path, path[1:])]
+            amount = min(missing[s], capacity[first] - given[first] % capacity[first], *(flow[p][source] for p, source in left))
+            for p, source in path:
+                flow[p][source] = flow[p].get(source, 0) + amount
+            for p, source in left:
+                flow[p][source] -= amount
+            given[first] += amount
+            missing[s] -= amount
+        if missing[s] > 0:
+            heapq.heappush(waiting, (cost, s))
+    return given
+
+
+def _broadcast(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` marked for broadcast if it has few enough ``rows``; a larger one is shuffled."""
+    return F.broadcast(table) if rows <= MOST_BROADCAST else table
 
 
 def mixture(docs: DataFrame, sources: str, key: str = "doc_id", text: str = "text", weights: tuple = (3, 1, 2),
@@ -98,7 +142,10 @@ def mixture(docs: DataFrame, sources: str, key: str = "doc_id", text: str = "tex
     place = {name: k for k, name in enumerate(names)}
     members = [[place[s] for s in pattern] for pattern, _ in patterns]
     capacity = [size for _, size in patterns]
-    sizes = [sum(c for c, m in zip(capacity, members) if k in m) for k in range(len(names))]
+    sizes = [0] * len(names)
+    for size, own in zip(capacity, members):
+        for k in own:
+            sizes[k] += size
     target = quotas(sizes, [weights[k % len(weights)] for k in range(len(names))], share * sum(capacity), repeats)
     given = route(capacity, members, target, repeats)
 
@@ -106,7 +153,7 @@ def mixture(docs: DataFrame, sources: str, key: str = "doc_id", text: str = "tex
         [(list(p), g // max(c, 1), g % max(c, 1), [sizes[k] for k in m], [float(target[k]) for k in m])
          for (p, c), m, g in zip(patterns, members, given)],
         "pattern array<string>, whole long, rest long, source_sizes array<long>, targets array<double>")
-    planned = rows.join(F.broadcast(plan), "pattern")
+    planned = rows.join(_broadcast(plan, len(patterns)), "pattern")
     order = F.struct("draw", "row")
 
     # Where the random order of each pattern is cut: first the part, then the row within it.
@@ -118,19 +165,19 @@ def mixture(docs: DataFrame, sources: str, key: str = "doc_id", text: str = "tex
         .groupBy("pattern").agg(F.min("part").alias("part"), F.min_by(F.col("rest") - F.col("reached") + F.col("size"), "part").alias("room"))
     )
     within = Window.partitionBy("pattern").orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut = F.broadcast(spark.createDataFrame(cuts.collect(), "pattern array<string>, part long, room long"))
+    cut = _broadcast(spark.createDataFrame(cuts.collect(), "pattern array<string>, part long, room long"), len(patterns))
     ends = (
         rows.join(cut, "pattern").where(part == F.col("part"))
         .withColumn("reached", F.sum("size").over(within)).where("reached > room")
         .groupBy("pattern").agg(F.min(order).alias("end"), F.min_by(F.col("room") - F.col("reached") + F.col("size"), order).alias("gap"))
     )
-    end = F.broadcast(spark.createDataFrame(ends.collect(), "pattern array<string>, end struct<draw long, row long>, gap long"))
+    end = _broadcast(spark.createDataFrame(ends.collect(), "pattern array<string>, end struct<draw long, row long>, gap long"), len(patterns))
     misses = F.abs(F.col("size") - F.col("gap"))
     closing = (
         rows.join(end, "pattern").where((order >= F.col("end")) & (misses < F.col("gap")))
         .groupBy("pattern").agg(F.min_by("row", F.struct(misses, "draw", "row")).alias("closing"))
     )
-    closing = F.broadcast(spark.createDataFrame(closing.collect(), "pattern array<string>, closing long"))
+    closing = _broadcast(spark.createDataFrame(closing.collect(), "pattern array<string>, closing long"), len(patterns))
     closes = F.coalesce(F.col("row") == F.col("closing"), F.lit(False))
     chosen = (F.col("rest") > 0) & ((order < F.col("end")) | closes)
     return planned.join(end, "pattern", "left").join(closing, "pattern", "left").select(

@@ -13,8 +13,8 @@ from roomscope.llm.common import drawn
 CHUNK, HOP = 512, 448
 #: Numbers that stand for a byte; bytes that a filter sees; how far it moves; number of filters.
 WIDTH, SPAN, STRIDE, FILTERS = 8, 16, 4, 24
-#: Labelled documents of each class that the network is trained on, at most, and chunks of each in a step.
-SAMPLE, CHUNKS = 1_000, 8
+#: Labelled documents of each class that the network is trained on, at most; chunks drawn from each, and used in a step.
+SAMPLE, DRAWN, CHUNKS = 1_000, 16, 8
 
 
 def chunks(text: bytes) -> np.ndarray:
@@ -24,6 +24,14 @@ def chunks(text: bytes) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::HOP]
 
 
+def drawn_chunks(text: bytes, seed: int) -> np.ndarray:
+    """At most DRAWN chunks of a text, each as likely as any other."""
+    own = chunks(text)
+    if len(own) <= DRAWN:
+        return own
+    return own[np.random.default_rng(abs(seed)).choice(len(own), DRAWN, replace=False)]
+
+
 class ByteNetwork:
     """Bytes become vectors; filters slide over them; each keeps its strongest response in a chunk.
 
@@ -72,14 +80,13 @@ class ByteNetwork:
         logit = sums / np.maximum(counts, 1)[:, None] @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
-    def train(self, texts: list[bytes], labels: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.01, seed: int = 6) -> None:
-        """Adam steps on the logistic loss; each takes up to CHUNKS random chunks of random texts."""
+    def train(self, split: list[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.01, seed: int = 6) -> None:
+        """Adam steps on the logistic loss; each takes up to CHUNKS random chunks of random texts, given as their chunks."""
         draw = np.random.default_rng(seed)
-        split = [chunks(t) for t in texts]
         names = ["bytes", "filters", "filter_bias", "weights", "bias"]
         mean, square = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2))
         for step in range(1, steps + 1):
-            chosen = draw.choice(len(texts), min(batch, len(texts)), replace=False)
+            chosen = draw.choice(len(split), min(batch, len(split)), replace=False)
             own = [split[k] if len(split[k]) <= CHUNKS else split[k][draw.choice(len(split[k]), CHUNKS, replace=False)] for k in chosen]
             doc = np.repeat(np.arange(len(own)), [len(x) for x in own])
             some = np.concatenate(own)
@@ -88,7 +95,7 @@ class ByteNetwork:
             features = np.zeros((len(own), FILTERS), np.float32)
             np.add.at(features, doc, high)
             features /= count
-            error = (1 / (1 + np.exp(-(features @ self.weights + self.bias))) - labels[chosen]).astype(np.float32) / len(own)
+            error = (1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -30, 30))) - labels[chosen]).astype(np.float32) / len(own)
             back = ((error[:, None] * self.weights) / count)[doc] * (high > 0)
             seen = np.take_along_axis(some[:, None, :], at[:, :, None] * STRIDE + np.arange(SPAN), axis=2)
             vectors = self.bytes[seen].reshape(len(some), FILTERS, SPAN * WIDTH)
@@ -109,21 +116,25 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         sample: int = SAMPLE) -> ByteNetwork:
     """A network trained on at most ``sample`` random documents of each label, 1 (good) or 0.
 
-    Only the drawn texts reach the driver, the long ones as 15 chunks' worth of
-    bytes from their beginning, middle and end.  The bias is set for the share of good texts overall.
+    Where the texts are read, DRAWN random chunks are taken from all over each
+    drawn text (all chunks of a shorter one); only these reach the driver.
+    The bias is set for the share of good texts overall.
     """
     marked = labels.where(F.col(quality).isin(0, 1)).select(F.col(key).alias("id"), F.col(quality).cast("int").alias("label"))
     drawn_ids = [marked.where(F.col("label") == k).orderBy(drawn("id"), "id").limit(sample) for k in (0, 1)]
-    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    part = 5 * HOP
-    shown = F.when(F.length(whole) <= 3 * part, whole).otherwise(F.concat(
-        F.substring(whole, 1, part), F.substring(whole, (F.length(whole) / 2).cast("int"), part), F.substring(whole, -part, part)))
-    chosen = docs.select(F.col(key).alias("id"), shown.alias("shown")).join(
-        F.broadcast(drawn_ids[0].union(drawn_ids[1])), "id").orderBy("id").collect()
+
+    def pieces(batches):
+        for batch in batches:
+            shown = [drawn_chunks(x or b"", seed).tobytes() for x, seed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shown, pa.binary())], ["id", "label", "shown"])
+
+    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text")).join(
+        F.broadcast(drawn_ids[0].union(drawn_ids[1])), "id").select("id", "label", "text", drawn("id", 13).alias("seed"))
+    chosen = rows.mapInArrow(pieces, rows.select("id", "label").schema.add("shown", "binary")).orderBy("id", "label", "shown").collect()
     network = ByteNetwork()
     labels = np.array([r["label"] for r in chosen])
     if len(set(labels)) == 2:
-        network.train([bytes(r["shown"]) for r in chosen], labels)
+        network.train([np.frombuffer(r["shown"], np.uint8).reshape(-1, CHUNK) for r in chosen], labels)
         shares = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
         network.bias += np.float32(np.log(shares[1] / shares[0]) - np.log(labels.mean() / (1 - labels.mean())))
     return network

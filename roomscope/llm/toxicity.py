@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.llm.common import drawn, word_table
+from roomscope.llm.common import drawn, stored, word_table
 
 #: Letters that a digit or sign is written for.
 STANDS_FOR = {
@@ -29,6 +29,10 @@ SPACED, DOUBT = 1.0, 4.0
 LONGEST = 30
 #: Labelled documents that weights are learned from, at most.
 SAMPLE = 8_000
+#: Share of all trigrams of letters that one needs to be in the letter model, which so has a million at most.
+LEAST_SHARE = 1e-6
+#: Distinct words that a task counts before it passes on their trigrams.
+COUNTED = 200_000
 #: A part of a word counts if the texts with it are toxic this often, and if it accounts for this share of them.
 LEAST_CHANCE, LEAST_CREDIT = 0.9, 0.01
 #: Lengths of the word beginnings that weights are learned for, besides whole words.
@@ -185,24 +189,64 @@ def parts(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)]
 
 
+def _letters(words: Counter) -> pa.RecordBatch:
+    """Counts of three letters in a row in plain words."""
+    grams = Counter()
+    for word, count in words.items():
+        word = _trimmed(word.decode("utf-8", "replace").lower())
+        if _PLAIN.fullmatch(word):
+            for k in range(len(word) + 1):
+                grams[f"  {word} "[k: k + 3]] += count
+    return pa.RecordBatch.from_pydict({"gram": pa.array(list(grams), pa.string()), "count": pa.array(list(grams.values()), pa.int64())})
+
+
+def _pieces(word: str) -> set[str]:
+    """The pieces that spaces can break a word into."""
+    return {word[i:j] for i in range(len(word)) for j in range(i + 1, len(word) + 1)} - {word}
+
+
 class ToxicWords:
-    """Chance that a text is toxic, by the telling words and word beginnings in it."""
+    """Chance that a text is toxic, by the telling words and word beginnings in it.
+
+    A telling word may also be broken up by spaces, into pieces of any length.
+    It counts if one of them is no word of its own: "mor on" does, "worth less"
+    does not.  ``ordinary`` has the pieces that clean texts use as words.
+    """
 
-    def __init__(self, restorer: Restorer, chances: dict[str, float]):
-        self.name, self.restorer, self.chances = uuid.uuid4().hex, restorer, chances
+    def __init__(self, restorer: Restorer, chances: dict[str, float], ordinary: set[str] = frozenset()):
+        self.name, self.restorer, self.chances, self.ordinary = uuid.uuid4().hex, restorer, chances, ordinary
+        self.whole = {w for w in chances if len(w) >= STEMS[0] and not w.endswith("*")}
+        self.begun = {w[:n] for w in self.whole for n in range(1, len(w))}
+        self.further = {x for w in self.whole for x in _pieces(w[1:]) | {w[1:]}}
 
     def evidence(self, words: list[bytes]) -> np.ndarray:
-        """For each word, log(1 - chance) of the most telling part."""
-        get, known_by = self.chances.get, self.restorer.parts
-        highest = [max([get(x, 0.0) for x in known_by(w)], default=0.0) for w in words]
-        return np.log1p(-np.array(highest, np.float64))
+        """For each word, log(1 - chance) of the most telling part, and whether a telling word may begin with it or go on with it."""
+        get, gap = self.chances.get, _GAP.encode()
+        known_by = [self.restorer.parts(w) for w in words]
+        plain = ["" if gap in w else x[0] for w, x in zip(words, known_by)]
+        highest = np.array([max([get(x, 0.0) for x in known], default=0.0) for known in known_by], np.float64)
+        return np.column_stack([np.log1p(-highest), [x in self.begun for x in plain], [x in self.further for x in plain]])
+
+    def broken_up(self, words: list[bytes]) -> str | None:
+        """The telling word that the first of ``words`` spells together with the next ones."""
+        spelled, pieces = "", []
+        for word in words:
+            piece = self.restorer.restore(word.decode("utf-8", "replace"))
+            spelled += piece
+            pieces.append(piece)
+            if len(pieces) > 1 and spelled in self.whole and not self.ordinary.issuperset(pieces):
+                return spelled
+            if not piece or spelled not in self.begun:
+                return None
+        return None
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
         sample: int = SAMPLE) -> ToxicWords:
     """Learn from the documents that ``labels`` calls 1 (toxic) or 0, at most ``sample`` random ones.
 
-    Only the drawn labels are sent to where the texts are read.  A word or beginning counts if it
+    Letters, which need no labels, are counted over all ``docs``.  Only the
+    drawn labels are sent to where the texts are read.  A word or beginning counts if it
     is in toxic texts so much more often than by chance that not one of all
     those looked at would be expected to.  Copies of a toxic text make its
     ordinary words look telling too; they are explained away by the words that
@@ -213,19 +257,19 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     rows = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key).select("text", "toxic")
 
     def trigrams(batches):
+        words = Counter()
         for batch in batches:
-            words, grams = Counter(), Counter()
             for x in batch.column(0):
                 words.update((x.as_py() or b"").split())
-            for word, count in words.items():
-                word = _trimmed(word.decode("utf-8", "replace").lower())
-                if _PLAIN.fullmatch(word):
-                    for k in range(len(word) + 1):
-                        grams[f"  {word} "[k: k + 3]] += count
-            yield pa.RecordBatch.from_pydict({"gram": pa.array(list(grams), pa.string()), "count": pa.array(list(grams.values()), pa.int64())})
+            if len(words) > COUNTED:
+                yield _letters(words)
+                words.clear()
+        yield _letters(words)
 
-    grams = rows.mapInArrow(trigrams, "gram string, count long").groupBy("gram").agg(F.sum("count").alias("count")).collect()
-    restorer = Restorer({r["gram"]: r["count"] for r in grams})
+    grams = stored(docs.select(F.col(text).cast("binary")).mapInArrow(trigrams, "gram string, count long").groupBy("gram").agg(
+        F.sum("count").alias("count")), "letters")
+    total = grams.agg(F.sum("count")).first()[0] or 0
+    restorer = Restorer({r["gram"]: r["count"] for r in grams.where(F.col("count") >= LEAST_SHARE * total).collect()})
 
     def occurrences(batches):
         known: dict[bytes, list[str]] = {}
@@ -265,7 +309,18 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     toxic_texts = [r["parts"] for r in rows.where("toxic = 1").mapInArrow(present, "parts array<int>").collect() if r["parts"]]
     credit = shared_credit(toxic_texts, len(names))
-    return ToxicWords(restorer, {r["part"]: r["chance"] for r in telling if credit[names[r["part"]]] >= LEAST_CREDIT * r["toxic"]})
+    chances = {r["part"]: r["chance"] for r in telling if credit[names[r["part"]]] >= LEAST_CREDIT * r["toxic"]}
+    pieces = {x for w in chances if not w.endswith("*") for x in _pieces(w)}
+
+    def used(batches):
+        found = set()
+        for batch in batches:
+            for x in batch.column(0):
+                found |= pieces.intersection((x.as_py() or b"").decode("utf-8", "replace").lower().split())
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(sorted(found), pa.string())})
+
+    ordinary = rows.where("toxic = 0").mapInArrow(used, "piece string").distinct().collect() if pieces else []
+    return ToxicWords(restorer, chances, {r["piece"] for r in ordinary})
 
 
 def shared_credit(texts: list[list[int]], kinds: int) -> np.ndarray:
@@ -281,18 +336,32 @@ def shared_credit(texts: list[list[int]], kinds: int) -> np.ndarray:
 
 def _scores(texts, model: ToxicWords) -> np.ndarray:
     """1 less the product of (1 - chance) over each text's distinct telling words."""
-    rows, place, sizes = word_table(model.name, model.evidence).look_up(_texts(texts))
-    telling = np.flatnonzero(rows[place] < 0)
-    doc = np.searchsorted(np.cumsum(sizes), telling, "right")
-    pairs = np.unique(np.stack([doc, place[telling]]), axis=1)
-    return -np.expm1(np.bincount(pairs[0], rows[pairs[1]], len(sizes))).astype(np.float64)
+    texts = _texts(texts)
+    rows, place, sizes = word_table(model.name, model.evidence).look_up(texts)
+    evidence, begins, goes_on = rows[:, 0], rows[:, 1] > 0, rows[:, 2] > 0
+    ends = np.cumsum(sizes)
+    telling = np.flatnonzero(evidence[place] < 0)
+    pairs = np.unique(np.stack([np.searchsorted(ends, telling, "right"), place[telling]]), axis=1)
+    total = np.bincount(pairs[0], evidence[pairs[1]], len(sizes)).astype(np.float64)
+    maybe = np.flatnonzero(begins[place[:-1]] & goes_on[place[1:]])
+    broken: dict[int, set[str]] = {}
+    words, last = [], -1
+    for at, doc in zip(maybe.tolist(), np.searchsorted(ends, maybe, "right").tolist()):
+        if doc != last:
+            words, last = texts[doc].split(), doc
+        first = at - int(ends[doc] - sizes[doc])
+        if word := model.broken_up(words[first: first + LONGEST]):
+            broken.setdefault(doc, set()).add(word)
+    for doc, found in broken.items():
+        total[doc] += sum(math.log1p(-model.chances[word]) for word in found)
+    return -np.expm1(total)
 
 
 def toxicity(docs: DataFrame, model: ToxicWords, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (key, score), the chance from 0 to 1 that its whole text is toxic.
 
-    Each distinct telling word adds to the score, and so does the most telling
-    word that a run of short words spells; a text without any, as an empty or
+    Each distinct telling word adds to the score, also one that spaces break up,
+    and so does the most telling word that a run of short words spells; a text without any, as an empty or
     NULL one, scores 0.
     """
     def scored(batches):

@@ -4,8 +4,10 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -228,6 +230,35 @@ def test_overlapping_sources_share_words_at_least_cost():
     assert sum(mixing.route([100, 10], [[0], [0, 1]], [50, 60], 2)) == 70
 
 
+def test_route_costs_no_more_than_any_other_way():
+    draw = random.Random(9)
+    for _ in range(60):
+        sources = draw.randint(1, 3)
+        members = [sorted(draw.sample(range(sources), draw.randint(1, sources))) for _ in range(draw.randint(1, 4))]
+        capacity, quota = [draw.randint(0, 3) for _ in members], [draw.randint(0, 5) for _ in range(sources)]
+
+        def served(given):  # most words that the sources can take from what the patterns give
+            return min(sum(g for g, m in zip(given, members) if set(m) & set(some)) + sum(q for s, q in enumerate(quota) if s not in some)
+                       for n in range(sources + 1) for some in combinations(range(sources), n))
+
+        def cost(given):
+            return sum(k // c + 1 for g, c in zip(given, capacity) for k in range(g))
+
+        ways = [g for g in product(*(range(2 * c + 1) for c in capacity)) if served(g) == sum(g)]
+        most = max(map(sum, ways))
+        given = mixing.route(capacity, members, quota, 2)
+        assert sum(given) == most and served(given) == most and cost(given) == min(cost(g) for g in ways if sum(g) == most)
+
+
+def test_many_sources_are_routed_within_seconds():
+    draw = random.Random(10)
+    members = [[k] for k in range(20_000)] + [draw.sample(range(20_000), 2) for _ in range(5_000)]
+    capacity = [draw.randint(1, 1000) for _ in members]
+    began = time.time()
+    given = mixing.route(capacity, members, [1.2 * c for c in capacity[:20_000]], 2)
+    assert sum(given) == pytest.approx(1.2 * sum(capacity[:20_000]), rel=0.001) and time.time() - began < 20
+
+
 def test_language_model_query_counts_contexts_of_two_words(spark, tmp_path):
     from roomscope.llm import queries
 
@@ -286,13 +317,14 @@ def test_toxic_words_are_found_between_free_word_breaks(spark):
     draw = random.Random(7)
     plain = ("you are a the of on or am in it is to be we class more morning person room scale school music mum cup cat "
              "glass grass pass paper window garden bottle candle river stone cloud").split()
-    rows = [(k, " ".join(draw.choices(plain, k=30) + (["moron", "scum", "git"] if k % 5 == 0 else [])), "en", "s") for k in range(400)]
+    rows = [(k, " ".join(draw.choices(plain, k=30) + (["moron", "scum", "git", "cupcat"] if k % 5 == 0 else [])), "en", "s") for k in range(400)]
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(400)], "doc_id long, toxic int")
     model = toxicity.fit(documents(spark, rows), labels)
     tests = ["you are a m o r o n", "you s c u m.", "you g i t", "you are a m 0 r o n !", "a mo r on", "S C U M", "you are in a m o r o n of it",
-             "you are a c l a s s", "we are on it or in a c u p", "is it to be", "1 2 3 4", "- - -", "a . . b", ""]
+             "you mor on!", "a m0r on", "sc um", "the cupc at",
+             "a cup cat", "more on it", "mor", "you are a c l a s s", "we are on it or in a c u p", "is it to be", "1 2 3 4", "- - -", "a . . b", ""]
     found = toxicity.toxicity(documents(spark, [(k, t, "en", "s") for k, t in enumerate(tests)]), model).collect()
-    assert {tests[r["doc_id"]] for r in found if r["score"] >= 0.7} == set(tests[:7])
+    assert {tests[r["doc_id"]] for r in found if r["score"] >= 0.7} == set(tests[:11])
 
 
 def test_quality_of_held_out_texts(spark):
@@ -306,6 +338,19 @@ def test_quality_of_held_out_texts(spark):
     assert right >= 76 and all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_quality_is_learned_from_all_over_long_texts(spark):
+    draw = random.Random(8)
+    plain = ["river", "stone", "cloud", "paper", "window", "garden"]
+
+    def text(bad):  # 24,000 bytes; only the second and the fourth fifth tell
+        return " ".join(w + ("$$$" if bad and k // 700 in (1, 3) else "") for k, w in enumerate(draw.choices(plain, k=3500)))
+
+    rows = [(k, text(k % 2 == 0), "en", "s") for k in range(160)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(120)], "doc_id long, quality int")
+    found = quality.quality(documents(spark, rows[120:]), quality.fit(documents(spark, rows), labels)).collect()
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in found) >= 38
+
+
 def test_chunks_cover_the_whole_text():
     for size in (0, 1, 511, 512, 513, 960, 961, 5000):
         text = bytes(1 + k % 255 for k in range(size))

@@ -354,7 +354,7 @@ def _scores(texts, model: ToxicWords) -> np.ndarray:
             broken.setdefault(doc, set()).add(word)
     for doc, found in broken.items():
         total[doc] += sum(math.log1p(-model.chances[word]) for word in found)
-    return -np.expm1(total)
+    return 0.0 - np.expm1(total)
 
 
 def toxicity(docs: DataFrame, model: ToxicWords, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomscope.plans import (
-    amenities, approx, competition, feed, generate, homes, markets, models, price_index as price_levels, reports, storage, supply, views)
+    amenities, amenity_effects, approx, competition, feed, generate, homes, markets, models, monthly, price_index as price_levels, reports,
+    storage, supply, typed, views)
 from roomscope.session import run_folder, work_dir
 from roomscope.sources import tables
 from roomscope.sources.listing_csv import read_listings_csv, write_listings_csv
@@ -264,6 +265,11 @@ def merge_feed_into_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_record_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the valid feed messages over the records, month by month."""
+    return monthly.monthly_record_state(_records(spark, tables_dir), feed.valid_messages(_stored_feed(spark, tables_dir)))
+
+
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.late_revisions(feed.valid_messages(feed.parse_feed(_feed(spark, tables_dir))))
 
@@ -271,6 +277,12 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stored reports and JSON round trips --------------------------------------------
 
 
+def typed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the typed scrapes with all their columns as a new version; return the parsed ones."""
+    path = publish(typed.typed_listings(_listings(spark, tables_dir)), f"{store_root(spark, tables_dir)}/typed_listings")
+    return spark.read.parquet(path).select(*typed.TYPED_COLUMNS)
+
+
 def refresh_listing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.refresh_listing_reports(_listings(spark, tables_dir), store_root(spark, tables_dir))
 
@@ -486,6 +498,10 @@ def amenity_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amenities.amenity_rules(_listings(spark, tables_dir))
 
 
+def amenity_price_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenity_effects.amenity_price_effects(_listings(spark, tables_dir))
+
+
 # --- learned models -----------------------------------------------------------------
 
 

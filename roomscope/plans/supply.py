@@ -58,19 +58,21 @@ FROM latest GROUP BY ALL
 PERCENT = r"0*([0-9]{1,2}(\.[0-9]+)?|100(\.0+)?)%"
 
 
+def percent_value(column: str) -> Column:
+    """The number of a percentage; NULL for other text."""
+    return F.when(F.col(column).rlike(rf"\A{PERCENT}\z"), F.regexp_replace(column, "%", "").try_cast("double"))
+
+
 def host_response_rates(listings: DataFrame) -> DataFrame:
     """Mean response and acceptance rates per host and per city, and how many values are not percentages.
 
     Both scopes come from one scan: the rows are grouped by host and by city
     at once, and each map task sends one partial row per group.
     """
-    def parsed(column: str) -> Column:
-        return F.when(F.col(column).rlike(rf"\A{PERCENT}\z"), F.regexp_replace(column, "%", "").try_cast("double"))
-
     kinds = {"response": "host_response_rate", "acceptance": "host_acceptance_rate"}
     rates = listings.select(
-        "host_id", "city", *[parsed(c).alias(k) for k, c in kinds.items()],
-        *[(F.col(c).isNotNull() & parsed(c).isNull()).cast("long").alias(f"bad_{k}") for k, c in kinds.items()])
+        "host_id", "city", *[percent_value(c).alias(k) for k, c in kinds.items()],
+        *[(F.col(c).isNotNull() & percent_value(c).isNull()).cast("long").alias(f"bad_{k}") for k, c in kinds.items()])
     grouped = rates.groupingSets([["host_id"], ["city"]], "host_id", "city").agg(
         F.grouping("host_id").alias("by_city"), *[F.avg(k).alias(f"{k}_rate") for k in kinds],
         *[F.sum(f"bad_{k}").alias(f"bad_{k}_rates") for k in kinds])

@@ -33,6 +33,9 @@ _ASIDE_NAMES = re.compile(
 _WRITTEN = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre".split())
 #: A tag that the page breaks off in.
 _BROKEN_OFF = re.compile(r"<[/!?a-z][^>]*+\Z", re.I)
+#: How a copyright line begins, and its most words.
+_COPYRIGHT = re.compile(r"\s*(?:(?:©|&copy;|&#169;|&#xa9;|\(c\)|copyright)\s*)+[0-9]{4}", re.I)
+_COPYRIGHT_WORDS = 40
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""",
@@ -137,11 +140,22 @@ def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
     if any(asides):
         for k in _wrappers(tags, parents, found):
             asides[k] = None
-    # By element: the outermost one around it that is not main text (0: none), the innermost block, and the block that holds paragraphs.
-    outer, block, holder = [0], [0], [0]
+    # By element: the innermost block around it.
+    block = [0]
     for k in range(1, len(tags)):
-        outer.append(outer[parents[k]] or (k if asides[k] else 0))
         block.append(block[parents[k]] if tags[k] in _INLINE else k)
+    # A copyright line is no main text in whatever block it stands, if that holds no other blocks and is in no article.
+    looked_at = {block[parents[k]] for k in range(1, len(tags)) if block[k] == k} | {0}
+    for element, _, text, _ in found:
+        k = block[element]
+        if k not in looked_at and text.strip():
+            looked_at.add(k)
+            if not within[k] and _COPYRIGHT.match(text) and len(text.split()) <= _COPYRIGHT_WORDS:
+                asides[k] = "aside:copyright"
+    # By element: the outermost one around it that is not main text (0: none), and the block that holds paragraphs.
+    outer, holder = [0], [0]
+    for k in range(1, len(tags)):
+        outer.append(outer[parents[k]] or (k if asides[k] else 0))
         holder.append(holder[parents[k]] if tags[k] in _INLINE or tags[k] in _TEXT_BLOCKS else k)
     first: dict[int, int] = {}
     last: dict[int, int] = {}

@@ -32,3 +32,12 @@ def test_article_parts_stay_whatever_they_are_called():
     assert main_text(page, {}) == "Title of all these words One two three. Four five. Six seven eight nine ten."
     assert main_text('<p>One two three four.</p><img src="data:AAAA', {}) == "One two three four."
     assert main_text("<p>1 < 2 and 3 > 2, so 4 < 5", {}) == "1 < 2 and 3 > 2, so 4 < 5"
+
+
+def test_copyright_lines_are_left_out():
+    # Made-up pages whose blocks have names that say nothing.
+    text = "<p>First part of it here.</p><p>Copyright law changed in 2020.</p>"
+    for line in ("<div class='x1'>© 2024 Some Firm. All rights reserved.</div>", "<p>Copyright &copy; 2024 <a>Some Firm</a></p>", "<div>(c) 2024</div>"):
+        for page in (f"<div>{text}</div>{line}", f"<body>{text}{line}</body>", f"<article>{text}</article>{line}"):
+            assert main_text(page, {}) == "First part of it here. Copyright law changed in 2020."
+    assert main_text("<article><p>© 2024 is how such a line begins.</p></article>", {}) == "© 2024 is how such a line begins."

@@ -59,6 +59,14 @@ def test_crowded_bands_keep_their_links(spark):
     assert sorted(map(tuple, found)) == [(k, 0) for k in range(400)]
 
 
+def test_alike_sets_make_links_by_set_not_by_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similar_sets, "run_folder", lambda *_: str(tmp_path))
+    rows = [(k, [f"w{n}" for n in range(200)] + [f"own{k}"]) for k in range(48)]
+    found = similar_sets.similar_groups(spark.createDataFrame(rows, "id long, words array<string>"), "id", "words", 0.8).collect()
+    assert sorted(map(tuple, found)) == [(k, 0) for k in range(48)]
+    assert all(spark.read.parquet(str(x)).count() <= similar_sets.BANDS * len(rows) for x in tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_price_index_is_least_squares(spark, folder):
     tables = os.path.join(data_root(), folder)

@@ -38,6 +38,7 @@ LEAST_CHANCE, LEAST_CREDIT = 0.9, 0.01
 #: Lengths of the word beginnings that weights are learned for, besides whole words.
 STEMS = (4, 5, 6, 7)
 _REPEATED_SIGN = re.compile(r"([@$])\1\1")
+_THRICE = re.compile(r"(.)\1\1")
 _PLAIN = re.compile(r"(?!.*(.)\1\1)[^\W\d_]*")
 #: Stands for a space within a run of short words.
 _GAP = "\x1f"
@@ -96,7 +97,7 @@ class Restorer:
     def restore(self, word: str) -> str:
         """The likeliest plain word behind ``word``, in lower case; a plain word is returned as it is."""
         word = _trimmed(word.lower())
-        if _PLAIN.fullmatch(word) or not any(map(str.isalpha, word)):
+        if word.isalpha() and not _THRICE.search(word) or _PLAIN.fullmatch(word) or not any(map(str.isalpha, word)):
             return word
         return self._cheapest(next(reading for at, reading in self._readings(word) if at == len(word)))[1]
 
@@ -189,15 +190,31 @@ def parts(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)]
 
 
-def _letters(words: Counter) -> pa.RecordBatch:
+def _letters(words: dict[bytes, int]) -> pa.RecordBatch:
     """Counts of three letters in a row in plain words."""
-    grams = Counter()
+    plain, counts = [], []
     for word, count in words.items():
         word = _trimmed(word.decode("utf-8", "replace").lower())
         if _PLAIN.fullmatch(word):
-            for k in range(len(word) + 1):
-                grams[f"  {word} "[k: k + 3]] += count
-    return pa.RecordBatch.from_pydict({"gram": pa.array(list(grams), pa.string()), "count": pa.array(list(grams.values()), pa.int64())})
+            plain.append(f"  {word} ")
+            counts.append(count)
+    sizes = np.fromiter(map(len, plain), np.int64, len(plain))
+    signs = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4").astype(np.int64)
+    starts = np.ones(len(signs), bool)
+    starts[np.cumsum(sizes) - 1] = starts[np.cumsum(sizes) - 2] = False
+    at = np.flatnonzero(starts)
+    grams, which = np.unique(signs[at] << 42 | signs[at + 1] << 21 | signs[at + 2], return_inverse=True)
+    total = np.bincount(which, np.repeat(np.array(counts, np.float64), sizes - 2), len(grams)).astype(np.int64)
+    letters = np.stack([grams >> 42, grams >> 21 & 0x1FFFFF, grams & 0x1FFFFF], axis=1).astype("<u4").tobytes().decode("utf-32-le")
+    return pa.RecordBatch.from_pydict({
+        "gram": pa.array([letters[k: k + 3] for k in range(0, len(letters), 3)], pa.string()), "count": pa.array(total, pa.int64())})
+
+
+def _letters_by_slice(words: Counter) -> Iterator[pa.RecordBatch]:
+    """The same for some words at a time, which takes less memory."""
+    found = list(words.items())
+    for start in range(0, len(found), 20_000):
+        yield _letters(dict(found[start: start + 20_000]))
 
 
 def _pieces(word: str) -> set[str]:
@@ -217,15 +234,27 @@ class ToxicWords:
         self.name, self.restorer, self.chances, self.ordinary = uuid.uuid4().hex, restorer, chances, ordinary
         self.whole = {w for w in chances if len(w) >= STEMS[0] and not w.endswith("*")}
         self.begun = {w[:n] for w in self.whole for n in range(1, len(w))}
+        self.openings = {w[:STEMS[0]] for w in chances}
         self.further = {x for w in self.whole for x in _pieces(w[1:]) | {w[1:]}}
 
     def evidence(self, words: list[bytes]) -> np.ndarray:
         """For each word, log(1 - chance) of the most telling part, and whether a telling word may begin with it or go on with it."""
-        get, gap = self.chances.get, _GAP.encode()
-        known_by = [self.restorer.parts(w) for w in words]
-        plain = ["" if gap in w else x[0] for w, x in zip(words, known_by)]
-        highest = np.array([max([get(x, 0.0) for x in known], default=0.0) for known in known_by], np.float64)
-        return np.column_stack([np.log1p(-highest), [x in self.begun for x in plain], [x in self.further for x in plain]])
+        found = np.zeros((len(words), 3))
+        openings, begun, further = self.openings, self.begun, self.further
+        for k, word in enumerate(words):
+            text = word.decode("utf-8", "replace")
+            if _GAP in text:
+                plain = self.restorer.joined(text)
+            else:
+                plain = (self.restorer.restore(text),)
+                if plain[0] in begun:
+                    found[k, 1] = 1
+                if plain[0] in further:
+                    found[k, 2] = 1
+            for x in plain:
+                if x[:STEMS[0]] in openings:  # most words share no beginning with a telling one
+                    found[k, 0] = min(found[k, 0], *(np.log1p(-self.chances.get(part, 0.0)) for part in parts(x)))
+        return found
 
     def broken_up(self, words: list[bytes]) -> str | None:
         """The telling word that the first of ``words`` spells together with the next ones."""
@@ -262,9 +291,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             for x in batch.column(0):
                 words.update((x.as_py() or b"").split())
             if len(words) > COUNTED:
-                yield _letters(words)
+                yield from _letters_by_slice(words)
                 words.clear()
-        yield _letters(words)
+        yield from _letters_by_slice(words)
 
     grams = stored(docs.select(F.col(text).cast("binary")).mapInArrow(trigrams, "gram string, count long").groupBy("gram").agg(
         F.sum("count").alias("count")), "letters")

@@ -327,6 +327,16 @@ def test_toxic_words_are_found_between_free_word_breaks(spark):
     assert {tests[r["doc_id"]] for r in found if r["score"] >= 0.7} == set(tests[:11])
 
 
+def test_letters_are_counted_by_word():
+    words = Counter({b"some": 3, "\u00fcber".encode(): 2, b"Some,": 1, b"a": 4, b"soooo": 5, b"x1": 6})
+    wanted = Counter()
+    for word, count in (("some", 4), ("\u00fcber", 2), ("a", 4)):
+        for k in range(len(word) + 1):
+            wanted[f"  {word} "[k: k + 3]] += count
+    (found,) = toxicity._letters_by_slice(words)
+    assert dict(zip(*(x.to_pylist() for x in found.columns))) == wanted
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(6)
     plain = ["river", "stone", "cloud", "paper", "window", "garden"]

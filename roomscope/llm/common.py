@@ -6,6 +6,7 @@ from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +78,17 @@ def kept(name: str, make: Callable[[], object]) -> object:
     operator don't stay in memory while another runs.
     """
     if name not in _KEPT:
-        _KEPT.clear()
+        give_up()
         _KEPT[name] = make()
     return _KEPT[name]
 
 
+def give_up() -> None:
+    """Free what this Python process keeps; operators that keep nothing call it before they start."""
+    _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def word_table(model: str, compute: Callable[[list[bytes]], np.ndarray]) -> WordTable:
     """The table that this Python process keeps for ``model``."""
     return kept(model, lambda: WordTable(compute))

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from bisect import bisect_left, insort
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +15,32 @@ from pyspark.sql import functions as F
 from roomscope.llm.common import kept, stored
 
 #: Words whose ids a Python worker keeps; others are encoded again when they return.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 #: Bytes of text that a worker encodes at a time, about; a text is never split.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
+#: Distinct words that are encoded together.
+WORDS_AT_ONCE = 2_000
 #: Parts that the pieces of one length are ranked in, so that a common length is no single task's work.
 PARTS = 64
 _MARK = "\x01"
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word in lower case and the sign at its end, if both surely get their ids apart from each other."""
-    low = word.lower()
-    if not word.isascii() and ("Σ" in word or len(low) != len(word) or not unicodedata.is_normalized("NFC", word)):
-        return word, ""
-    return (low[:-1], low[-1]) if low[-1] in ".,;:|" and low[-2:-1].isalpha() else (low, "")
+def _lower(words: pa.Array) -> pa.Array:
+    """Words in lower case, if that surely doesn't change their ids.
+
+    Before some accents it would, as "ǰ" is one character and "J̌" is two; and special tokens such as <|endoftext|> have a case.
+    """
+    plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<|"))
+    return pc.if_else(plain, pc.ascii_lower(words), words)
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that ignores case, drops white space and sets words and signs apart.
+    """Token ids of whole texts for a tokenizer that ignores case, drops white space and sets words apart.
 
     The ids of a text are then those of its words in turn.  The distinct words
-    of a batch of texts are looked up once, by their stems, which differ less
-    than words do; stems not yet seen are encoded together, with a mark between them.
+    of some texts are looked up once; those not yet seen are encoded together,
+    with a mark between them.  Known words and their ids are held in two
+    columns, which take a few bytes a word.
     """
 
     def __init__(self, path: str):
@@ -46,42 +48,52 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(_MARK)[0]
-        self.stems: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, stems: set[str]) -> None:
-        plain = [w for w in stems if _MARK not in w]
-        self.stems.update((w, self._encode(w).tobytes()) for w in stems if _MARK in w)
-        for start in range(0, len(plain), 2_000):
-            some = plain[start: start + 2_000]
-            ids = self._encode(f" {_MARK} ".join(some))
-            ends = np.flatnonzero(ids == self.mark)
-            raw, bounds = ids.tobytes(), [-1, *ends.tolist(), len(ids)]
-            self.stems.update((w, raw[4 * a + 4: 4 * b]) for w, a, b in zip(some, bounds, bounds[1:]))
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word as little-endian unsigned 32-bit numbers."""
-        split = [_stem(w.decode("utf-8", "replace")) if w else ("", "") for w in words]
-        if len(self.stems) > KEPT_WORDS:
-            self.stems = {"": b""}
-        known = self.stems
-        self._learn({part for pair in split for part in pair if part not in known})
-        return [known[stem] + known[end] if end else known[stem] for stem, end in split]
+    def _learn(self, words: pa.Array) -> None:
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = [w.decode("utf-8", "replace") for w in words.slice(start, WORDS_AT_ONCE).to_pylist()]
+            if any(_MARK in w for w in some):
+                each = [self._encode(w) for w in some]
+                ids += each
+                sizes.append(np.array([len(x) for x in each]))
+            else:
+                found = self._encode(f" {_MARK} ".join(some))
+                marks = found == self.mark
+                ids.append(found[~marks])
+                sizes.append(np.diff(np.flatnonzero(marks), prepend=-1, append=len(found)) - 1)
+        found = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, found])
+
+    def _places(self, words: pa.Array) -> pa.Array:
+        """Where each of these distinct words is among the known ones."""
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+        known, at = len(self.words), pc.index_in(words, value_set=self.words)
+        new = at.is_null()
+        self._learn(words.filter(new))
+        at = at.fill_null(0).to_numpy().copy()
+        at[new.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
+        return pa.array(at)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): the ids of all texts in turn, and where those of each text end; ``texts`` are bytes, none of them NULL."""
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        last = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
         coded = words.flatten().dictionary_encode()
-        known = self._ids(coded.dictionary.view(pa.binary()).to_pylist())
-        at = coded.indices.to_numpy()
-        bounds = np.zeros(len(known) + 1, np.int32)
-        np.cumsum(np.fromiter(map(len, known), np.int32, len(known)) // 4, out=bounds[1:])
-        table = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(known), "<u4")))
-        ends = np.zeros(len(at) + 1, np.int64)
-        np.cumsum(np.diff(bounds)[at], out=ends[1:])
-        return table.take(coded.indices).flatten().to_numpy(), ends[np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]
+        del words
+        lower = _lower(coded.dictionary).dictionary_encode()
+        which = self._places(lower.dictionary.view(pa.binary())).take(lower.indices).take(coded.indices)
+        ends = np.zeros(len(which) + 1, np.int64)
+        np.cumsum(self.ids.value_lengths().take(which).to_numpy(), out=ends[1:])
+        return self.ids.take(which).flatten().to_numpy(), ends[last]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -112,6 +124,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at + first)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, part, sums))],
                     [key, "piece", "start", "length", "ids_crc32"])
+                del ids, raw
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select(key, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     schema = rows.select(key).schema

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.operators.components import connected_components
-from roomscope.llm.common import stored
+from roomscope.llm.common import give_up, stored
 
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\x0b\x0c\r", bytes(range(97, 123)) + b" " * 5)
 #: Children of an index node.
@@ -44,6 +44,7 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """(key, fingerprint): each document's fingerprint as a signed 64-bit number."""
     def hashed(batches):
+        give_up()
         for batch in batches:
             found = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [key, "fingerprint"])

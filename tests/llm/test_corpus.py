@@ -1,10 +1,12 @@
 """Corpus operators against brute-force versions, exact round trips and held-out accuracy on small made-up rows."""
 
+import gc
 import math
 import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations, product
@@ -15,7 +17,7 @@ import pytest
 import xxhash
 
 from roomscope.llm import (
-    exact_dedup, exact_search, language_id, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity)
+    common, exact_dedup, exact_search, language_id, main_text, mixing, ngram_lm, packing, quality, simhash, toxicity)
 from tests.oracle import duck_rows, spark_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, digest int, size string"
@@ -208,6 +210,39 @@ def test_stems_do_not_change_ids():
     assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_capitals_do_not_make_special_tokens():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "<|ENDOFTEXT|> <|endoftext|> J\u030c j\u030c END"
+    ids, _ = packing.WordEncoder(path).encode(pa.array([text.encode()]))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_take_little_memory():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(4)
+    words = {"".join(draw.choices("aeioulnrst", k=8)) for _ in range(50_000)}  # made up for the test
+    texts = pa.array([" ".join(words).encode()])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * len(words)
+
+
+def test_what_a_process_keeps_can_be_given_up():
+    first = common.kept("words", list)
+    assert common.kept("words", list) is first
+    common.give_up()
+    assert common.kept("words", list) is not first
+    common.give_up()
+
+
 def test_mixture_meets_targets(spark):
     from pyspark.sql import functions as F
 

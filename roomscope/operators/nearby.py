nearby_competition: find near listings with less work per pair

Symptom: CPU time of nearby_competition grows faster than the number of listings, as areas fill up and each listing has more neighbours.
Evidence: On 340,002 current listings, 149 of 207 CPU seconds went into comparing positions: a full distance for every pair, and a row passed on to a later sum for every near pair.
Fix: Compare haversines with a fixed limit after a test of latitudes, and sum near positions in the step that joins them.
Effect: at 1 GB of input CPU 834 -> 889 s, shuffle 1.03 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 373 -> 273 MB; at 6 GB of input CPU 12559 -> 7798 s, shuffle 11.89 -> 11.89 GB, spill 1.10 -> 1.18 GB, read 3.04 -> 3.04 GB, longest task 190 -> 116 s, peak JVM execution memory of a task 1212 -> 1212 MB; with hot keys, at 1 GB of input CPU 1042 -> 831 s, shuffle 1.03 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 63 -> 27 s, peak JVM execution memory of a task 373 -> 273 MB.

@@ -33,11 +33,16 @@ def _gaps(farthest: bool) -> Column:
     return total
 
 
-def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column, radius: float) -> Column:
-    """Distance of two positions in degrees on a sphere."""
-    half = [F.sin(F.radians(b - a) / 2) for a, b in ((lat_a, lat_b), (lon_a, lon_b))]
-    chord = half[0] * half[0] + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half[1] * half[1]
-    return 2 * radius * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+def within(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column, angle: float) -> Column:
+    """Whether two positions in degrees are at most ``angle`` (radians) apart, as seen from the centre of the sphere.
+
+    Latitudes alone rule out many pairs.  For the others haversines are compared,
+    which grow with the distance, so no pair needs the distance itself.
+    """
+    lat, lon = (F.sin(F.radians(b - a) / 2) for a, b in ((lat_a, lat_b), (lon_a, lon_b)))
+    haversine = lat * lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * lon * lon
+    return (F.abs(lat_b - lat_a) <= math.degrees(angle) * (1 + 1e-9)) & (
+        F.least(haversine, F.lit(1.0)) <= math.sin(min(angle, math.pi) / 2) ** 2)
 
 
 def sums_within(points: DataFrame, lat: str, lon: str, sums: list[str], distance: float, radius: float) -> DataFrame:
@@ -86,7 +91,7 @@ def sums_within(points: DataFrame, lat: str, lon: str, sums: list[str], distance
         whole = both.where("kind = 'whole'").groupBy("a_cell").agg(*[F.sum(s).alias(s) for s in sums])
         found.append(own.select("_lat", "_lon", "a_cell").join(whole, "a_cell").select("_lat", "_lon", *sums))
         others = positions.select(F.col("_lat").alias("lat_b"), F.col("_lon").alias("lon_b"), *sums, _cell(level, side).alias("b_cell"))
-        near = great_circle(F.col("_lat"), F.col("_lon"), F.col("lat_b"), F.col("lon_b"), radius) <= distance
+        near = within(F.col("_lat"), F.col("_lon"), F.col("lat_b"), F.col("lon_b"), side)
         found.append(own.select("_lat", "_lon", "a_cell").join(both.where("kind = 'compared'").select("a_cell", "b_cell"), "a_cell").join(
             others, "b_cell").where(near).select("_lat", "_lon", *sums))
         split = both.where("kind = 'split'")
@@ -97,6 +102,8 @@ def sums_within(points: DataFrame, lat: str, lon: str, sums: list[str], distance
             inner.select(F.col("cell").alias("b_inner"), F.col("outer").alias("b_cell")), "b_cell").select(
             F.col("a_inner").alias("a_cell"), F.col("b_inner").alias("b_cell"))
         level += 1
+    # Each part is summed where its pairs are found, so that no near pair is passed on as a row of its own.
+    found = [part.groupBy("_lat", "_lon").agg(*[F.sum(s).alias(s) for s in sums]) for part in found]
     totals = found[0]
     for part in found[1:]:
         totals = totals.unionByName(part)

@@ -43,6 +43,28 @@ def test_sums_within_split_cells_poles_and_date_line(spark, monkeypatch):
     assert found == {k: sum(2**j % 97 for j, b in enumerate(places) if near(a, b)) for k, a in enumerate(places)}
 
 
+def test_within_at_poles_date_line_and_across_the_sphere(spark):
+    degree = math.radians(1)
+    cases = [((0, 0, 0.999999, 0), degree, True), ((0, 0, 1.000001, 0), degree, False), ((0, 179.5, 0, -179.6), degree, True),
+             ((0, 179.5, 0, -179.4), degree, False), ((89.6, 0, 89.7, 180), degree, True), ((89.4, 0, 89.5, 180), degree, False),
+             ((60, 0, 60, 1.99), degree, True), ((60, 0, 60, 2.01), degree, False), ((5, 5, 5, 5), 0.0, True),
+             ((90, 0, -90, 0), math.pi, True), ((10, 20, -10, -160), 4.0, True), ((10, 20, -10, -160), 3.1, False)]
+    rows = spark.createDataFrame([(k, *map(float, c[0])) for k, c in enumerate(cases)], "k int, a double, b double, c double, d double")
+    for k, (_, angle, near) in enumerate(cases):
+        test = nearby.within(*map(F.col, "abcd"), angle)
+        assert rows.where(F.col("k") == k).select(test).first()[0] is near, cases[k]
+        assert "ASIN" not in str(test).upper()
+
+
+def test_missing_prices_and_positions_and_repeated_rows(spark):
+    rows = [("a", "1", 1.0, 1.0, 5.0), ("a", "1", 1.0, 1.0, 5.0), ("b", "1", 1.001, 1.0, None), ("c", "1", None, 1.0, 3.0),
+            ("d", "1", 1.0, 1.0, 8.0), ("d", "2", 1.0, 1.001, 7.0)]
+    listings = spark.createDataFrame(rows, "id string, scrape_id string, latitude float, longitude float, price float")
+    found = sorted(tuple(r) for r in competition.nearby_competition(listings).collect())
+    assert found == [("a", 2, 7.0), ("b", 2, 6.0), ("c", None, None), ("d", 2, 5.0)]
+    assert competition.nearby_competition(listings.where("false")).count() == 0
+
+
 def test_prices_too_large_for_exact_sums(spark):
     rows = [("a", "1", 1.0, 1.0, 5.0), ("b", "1", 1.0, 1.0, 1e30), ("c", "1", 1.0, 1.0, None), ("d", "1", 95.0, 1.0, 3.0)]
     listings = spark.createDataFrame(rows, "id string, scrape_id string, latitude float, longitude float, price float")
